@@ -202,7 +202,12 @@ def page_selector(
             rows.append(parsed if parsed is not None else {k: None for k in PARSED_PAGE_TYPE.names})
         return pd.DataFrame(rows, columns=PARSED_PAGE_TYPE.names)
 
+    # Declared non-deterministic so that the optimizer never copies the call
+    # into a pushed-down filter or a collapsed projection: each page is
+    # parsed exactly once, however many fields the plan reads.
+    parse_once = select_page.asNondeterministic()
+
     def apply(html_col: Column) -> Column:
-        return select_page(html_col)
+        return parse_once(html_col)
 
     return apply
