@@ -229,3 +229,47 @@ def document_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = store.select("category", corpus_text(F.col("article")).alias("text"))
     return corpus.length_quantiles(corpus.tokenize(docs, drop_empty=True), "category")
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# Java's \s is [ \t\n\x0B\f\r]; a split drops trailing empty tokens, and an
+# empty text gives one empty token.
+
+_JOINED_SQL = "coalesce(array_to_string(list_filter(article, lambda x: x IS NOT NULL), ''), '')"
+_TEXT_SQL = f"regexp_replace(lower({_JOINED_SQL}), '[.,!?\\n]', ' ', 'g')"
+_TRIMMED_SQL = "regexp_replace(t, '[ \\t\\n\\x0B\\f\\r]+$', '')"
+_TOKENS_SQL = (
+    f"CASE WHEN t = '' THEN [''] WHEN {_TRIMMED_SQL} = '' THEN CAST([] AS VARCHAR[]) "
+    f"ELSE regexp_split_to_array({_TRIMMED_SQL}, '[ \\t\\n\\x0B\\f\\r]') END"
+)
+
+JOIN_PARAGRAPHS_SQL = f"SELECT _id, {_JOINED_SQL} AS joined FROM article_store"
+
+NORMALIZE_TEXT_SQL = f"SELECT _id, {_TEXT_SQL} AS text FROM article_store"
+
+TO_CORPUS_SQL = f"SELECT _id AS doc_id, {_TEXT_SQL} AS text FROM article_store"
+
+TOKENIZE_SQL = f"SELECT doc_id, {_TOKENS_SQL} AS tokens FROM (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store)"
+
+REMOVE_STOP_WORDS_SQL = f"""
+WITH stop AS (SELECT list(word) AS words FROM stop_words),
+tok AS ({TOKENIZE_SQL})
+SELECT doc_id, list_filter(tokens, lambda x: NOT list_contains(stop.words, lower(x))) AS tokens FROM tok, stop
+"""
+
+CORPUS_VOCABULARY_SQL = f"""
+WITH docs AS (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store WHERE category = 'asia'),
+words AS (SELECT doc_id, unnest({_TOKENS_SQL}) AS word FROM docs)
+SELECT word, count(*) AS n_occurrences, count(DISTINCT doc_id) AS n_docs FROM words WHERE word <> '' GROUP BY word
+"""
+
+TOP_TERMS_PER_CATEGORY_SQL = f"""
+WITH stop AS (SELECT list(word) AS words FROM stop_words),
+docs AS (SELECT category, {_TEXT_SQL} AS t FROM article_store),
+terms AS (SELECT category, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS term
+          FROM docs, stop),
+counts AS (SELECT category, term, count(*) AS n FROM terms WHERE term <> '' GROUP BY category, term)
+SELECT category, rank, term, n FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY n DESC, term ASC) AS INTEGER) AS rank FROM counts)
+WHERE rank <= 10
+"""

@@ -187,3 +187,36 @@ def incremental_crawl_append(
     new = accepted.join(existing.select("link").distinct(), "link", "left_anti").checkpoint()
     store_io.append_articles(new, target)
     return new.select(*ARTICLE_FIELDS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+READ_PAGES_SQL = "SELECT page_id, url, fetched_at, http_status, content_type, html FROM site_pages"
+
+URL_CATEGORY_SQL = """
+SELECT page_id, url, CASE WHEN len(string_split(url, '/')) >= 2 THEN string_split(url, '/')[-2] END AS category
+FROM site_pages
+"""
+
+LATEST_PAGE_PER_URL_SQL = """
+SELECT url, page_id, fetched_at, html, n_fetches FROM (
+  SELECT *, count(*) OVER (PARTITION BY url) AS n_fetches,
+         row_number() OVER (PARTITION BY url
+                            ORDER BY (http_status = 200 AND html IS NOT NULL) DESC, fetched_at DESC, page_id DESC) AS rn
+  FROM site_pages)
+WHERE rn = 1 AND http_status = 200 AND html IS NOT NULL
+"""
+
+FETCH_FAILURES_SQL = """
+WITH f AS (SELECT *, NOT (http_status = 200 AND html IS NOT NULL) AS failed FROM site_pages),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM f),
+last_fail AS (SELECT url, fetched_at AS ft, page_id AS pid FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM f WHERE failed)
+  WHERE rn = 1)
+SELECT a.url, a.n_failed, r.http_status AS last_status,
+       EXISTS (SELECT 1 FROM f s WHERE s.url = a.url AND NOT s.failed
+               AND (s.fetched_at > lf.ft OR (s.fetched_at = lf.ft AND s.page_id > lf.pid))) AS recovered
+FROM (SELECT url, count(*) FILTER (WHERE failed) AS n_failed FROM f GROUP BY url HAVING count(*) FILTER (WHERE failed) > 0) a
+JOIN ranked r ON r.url = a.url AND r.rn = 1
+JOIN last_fail lf ON lf.url = a.url
+"""

@@ -135,3 +135,66 @@ def merge_by_link(store: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(won, F.lit("topic")).otherwise(F.lit("store")).alias("source"),
     )
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above whose result SQL can state directly.
+
+FILTER_CATEGORY_SQL = "SELECT _id, link, category FROM article_store WHERE category = 'asia'"
+
+READ_ARTICLES_SQL = (
+    "SELECT _id, link, category, title, author, date, article FROM article_store WHERE category = 'asia'"
+)
+
+WRITE_ARTICLES_SQL = "SELECT _id, link, category, title, author, date, article FROM article_store"
+
+TAG_SOURCE_SQL = (
+    "SELECT _id, link, category, title, author, date, article, 'ledgerbot' AS spider FROM article_store"
+)
+
+_MISSING_FIELDS_SQL = """
+SELECT _id, list_filter([
+    CASE WHEN link IS NULL OR link = '' THEN 'link' END,
+    CASE WHEN category IS NULL OR category = '' THEN 'category' END,
+    CASE WHEN title IS NULL OR title = '' THEN 'title' END,
+    CASE WHEN author IS NULL OR author = '' THEN 'author' END,
+    CASE WHEN date IS NULL OR date = '' THEN 'date' END,
+    CASE WHEN article IS NULL OR len(article) = 0 THEN 'article' END
+  ], lambda x: x IS NOT NULL) AS missing
+FROM article_store
+"""
+
+VALIDATE_ARTICLES_SQL = f"SELECT _id, len(missing) = 0 AS valid, missing FROM ({_MISSING_FIELDS_SQL})"
+
+REJECTED_ARTICLE_COUNTS_SQL = f"""
+WITH m AS ({_MISSING_FIELDS_SQL})
+SELECT f.field, (SELECT count(*) FROM m WHERE CASE WHEN f.field = 'any' THEN len(missing) > 0
+                                               ELSE list_contains(missing, f.field) END) AS n_missing
+FROM (VALUES ('link'), ('category'), ('title'), ('author'), ('date'), ('article'), ('any')) AS f(field)
+"""
+
+CATEGORY_ARTICLE_COUNTS_SQL = """
+SELECT category, count(*) AS n_rows, count(DISTINCT link) AS n_links FROM article_store GROUP BY category
+"""
+
+ARTICLES_PER_PUBLICATION_DAY_SQL = """
+SELECT day, count(*) AS n_rows, count(DISTINCT link) AS n_links FROM (
+  SELECT link, CASE
+    WHEN regexp_full_match(date, '(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{1,2}, [0-9]{4}')
+      THEN CAST(try_strptime(date, '%B %d, %Y') AS DATE)
+    WHEN regexp_full_match(date, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4}')
+      THEN CAST(try_strptime(date, '%b %d, %Y') AS DATE)
+    WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE)
+  END AS day
+  FROM article_store)
+GROUP BY day
+"""
+
+DEDUPE_STORE_BY_LINK_SQL = """
+SELECT _id, link, category, title, author, date, article, n_copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY link) AS n_copies,
+         row_number() OVER (PARTITION BY link ORDER BY _id DESC) AS rn
+  FROM article_store)
+WHERE rn = 1
+"""

@@ -23,3 +23,22 @@ def quarantine_messages(spark: SparkSession, tables_dir: str, target: str | None
 
 def most_updated_links(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     return ops.most_updated_links(read_message_log(spark, tables_dir), top)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the message-log jobs that need no JSON decoding.
+
+READ_MESSAGES_SQL = "SELECT msg_offset, msg_timestamp, msg_key, msg_value FROM news_topic"
+
+ARCHIVE_RAW_MESSAGES_SQL = """
+SELECT msg_offset, topic_partition, msg_timestamp, msg_key, msg_value,
+       CAST(timezone('UTC', msg_timestamp) AS DATE) AS day
+FROM news_topic
+"""
+
+STREAM_DEDUPE_MESSAGES_SQL = """
+SELECT msg_offset, msg_timestamp, msg_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_value ORDER BY msg_offset) AS rn
+  FROM news_topic WHERE msg_value IS NOT NULL)
+WHERE rn = 1
+"""
