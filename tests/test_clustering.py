@@ -81,3 +81,15 @@ def test_cluster_jobs_on_the_table(spark, sf001, workdir):
     for r in feats:
         s = sum(x * x for x in r.features)
         assert s == 0 or math.isclose(s, 1.0, rel_tol=1e-9)
+
+
+def test_one_distinct_vector_gives_one_cluster_that_saves(spark, workdir):
+    # Invented articles that all clean to the same text.
+    rows = [(f"{i:024x}", f"http://w/asia/{i}.html", "asia", "t", "a", "d", ["Same text."]) for i in range(4)]
+    docs = spark.createDataFrame(rows, STORED_ARTICLE_SCHEMA).select(F.col("_id").alias("doc_id"), "article")
+    model = clustering.fit_cluster_model(docs, ["the"], k=10)
+    assert {r.prediction for r in model.transform(docs).collect()} == {0}
+    models.save_model(model, workdir + "/single")
+    reloaded = models.load_model(workdir + "/single")
+    assert len(clustering.model_centers(reloaded)) == 1
+    assert {r.prediction for r in reloaded.transform(docs).collect()} == {0}
