@@ -204,6 +204,19 @@ def load_model(spark: SparkSession, tables_dir: str, model_path: str | None = No
     return model.transform(docs).select("doc_id", F.col("prediction").cast("int").alias("prediction"))
 
 
+def category_topic_sizes(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """How the saved topic model spreads every stored category over its topics.
+
+    One row per category (byte for byte, null included) and predicted topic:
+    ``category``, ``prediction`` and ``n_docs``. Shows which categories the
+    model trained on one category separates well and which collapse into a
+    single topic.
+    """
+    labels = load_model(spark, tables_dir, model_path)
+    cats = read_store(spark, tables_dir).select(F.col("_id").alias("doc_id"), "category")
+    return labels.join(cats, "doc_id").groupBy("category", "prediction").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
 def corpus_vocabulary(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
     docs = corpus.to_corpus(read_store(spark, tables_dir, category))
     return corpus.corpus_vocabulary(corpus.tokenize(docs, drop_empty=True))

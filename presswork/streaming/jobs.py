@@ -98,10 +98,13 @@ def archive_raw_messages(
     return spark.read.schema(schema).parquet(f"{target}/data")
 
 
-def quarantine_stream(
+def stream_quarantine_messages(
     spark: SparkSession, tables_dir: str, target: str | None = None, source: LogSource | None = None
 ) -> DataFrame:
-    """Set unusable messages aside in their own table, with the first reason that applies."""
+    """Set unusable messages aside in their own table as they arrive, with the first reason that applies.
+
+    Reasons, in order: ``null_value``, ``corrupt``, ``no_link`` (null or '').
+    """
     target = _target(spark, target, "quarantine")
     stream = (source or table_log_source(tables_dir)).read(spark)
     bad = with_decoded(stream).withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -94,7 +93,7 @@ def test_category_counts_equal_batch(spark, sf001, workdir, log):
 
 
 def test_quarantine_stream_equals_batch(spark, sf001, workdir, log):
-    out = _run_twice(jobs.quarantine_stream, spark, sf001, workdir)
+    out = _run_twice(jobs.stream_quarantine_messages, spark, sf001, workdir)
     cols = ["msg_offset", "reason"]
     assert _rows(out, cols) == _rows(ops.quarantine_messages(log), cols)
 
