@@ -76,8 +76,12 @@ def corpus_vocabulary(tokens: DataFrame) -> DataFrame:
 
 
 def term_counts(terms: DataFrame, group_cols: list[str], terms_col: str = "terms") -> DataFrame:
-    """Occurrences of each non-empty term per group, repeats included."""
-    exploded = terms.select(*group_cols, F.explode(terms_col).alias("term")).where(F.col("term") != "")
+    """Occurrences of each non-empty term per group, repeats included.
+
+    ``explode_outer`` keeps Spark from inferring a ``size(terms) > 0`` filter,
+    which would run tokenization a second time for every document.
+    """
+    exploded = terms.select(*group_cols, F.explode_outer(terms_col).alias("term")).where(F.col("term") != "")
     return exploded.groupBy(*group_cols, "term").agg(F.count(F.lit(1)).alias("n"))
 
 

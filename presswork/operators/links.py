@@ -57,7 +57,10 @@ class ArchiveGraph:
         self.pages = pages
         self.base_url = base_url
         self.domain = domain
-        self.latest = latest_success_ids(pages)
+        # Every hop and the final has-page check read this key table, so it
+        # is aggregated once and checkpointed to the shared checkpoint folder
+        # instead of being recomputed (scan + shuffle) per use.
+        self.latest = latest_success_ids(pages).checkpoint()
 
     def pages_of(self, urls: DataFrame) -> DataFrame:
         """``(page_id, url, html)`` of the latest successful fetch of each URL in ``urls``."""
@@ -86,14 +89,16 @@ def walk_archive(
     seed_pattern: str = DEFAULT_SEED_PATTERN,
     base_url: str = DEFAULT_BASE_URL,
     domain: str = DEFAULT_ALLOWED_DOMAIN,
+    graph: ArchiveGraph | None = None,
 ) -> DataFrame:
     """Two hops from the seed indexes: listings (hop 1), then articles (hop 2).
 
     Both hops apply the domain filter and visit each URL once. Returns
     ``(url, hop, has_page)``, with the smaller hop for a URL reached twice.
     """
-    graph = ArchiveGraph(pages, base_url, domain)
-    hop1 = graph.hop(seed_urls(pages, seeds, seed_pattern), "index")
+    graph = graph or ArchiveGraph(pages, base_url, domain)
+    # The listing frontier feeds both the result and the second hop.
+    hop1 = graph.hop(seed_urls(pages, seeds, seed_pattern), "index").checkpoint()
     hop2 = graph.hop(hop1, "headline")
     reached = (
         hop1.withColumn("hop", F.lit(1))
@@ -154,8 +159,7 @@ def repeated_listing_links(pages: DataFrame, domain: str = DEFAULT_ALLOWED_DOMAI
     Links come from each URL's latest successful fetch only, so a refetched
     listing does not count twice.
     """
-    graph = ArchiveGraph(pages, domain=domain)
-    latest = graph.latest.join(pages.select("page_id", "html"), "page_id")
+    latest = latest_success_ids(pages).join(pages.select("page_id", "html"), "page_id")
     links = filter_domains(headline_links(parse_pages(latest)), domain)
     per_page = links.groupBy("url", "page_id").agg(F.count(F.lit(1)).alias("n"))
     return (

@@ -115,8 +115,8 @@ def repeated_listing_links(spark: SparkSession, tables_dir: str, domain: str = D
 def extraction_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reached article pages whose meta tags are absent or empty."""
     pages = read_pages(spark, tables_dir)
-    walk = links.walk_archive(pages)
     graph = links.ArchiveGraph(pages)
+    walk = links.walk_archive(pages, graph=graph)
     reached = graph.parsed(walk.where(F.col("hop") == 2))
     return extract.extraction_failures(reached)
 
@@ -127,9 +127,9 @@ def crawled_records(pages: DataFrame, seeds: list[str] | None = None) -> tuple[D
     ``link`` is the reached URL; the page is its latest successful fetch.
     ``unreached`` lists reached URLs that have no stored page.
     """
-    walk = links.walk_archive(pages, seeds)
-    articles = walk.where(F.col("hop") == 2)
     graph = links.ArchiveGraph(pages)
+    walk = links.walk_archive(pages, seeds, graph=graph)
+    articles = walk.where(F.col("hop") == 2)
     records = extract.extract_articles(graph.parsed(articles.where("has_page")))
     unreached = walk.where(~F.col("has_page")).select("url", "hop")
     return records.select(*ARTICLE_FIELDS), unreached

@@ -89,10 +89,15 @@ def read_messages(
 def archive_raw_messages(
     spark: SparkSession, tables_dir: str, target: str | None = None, source: LogSource | None = None
 ) -> DataFrame:
-    """Land every raw message, unchanged, in a table partitioned by UTC arrival day."""
+    """Land every raw message, unchanged, in a table partitioned by UTC arrival day.
+
+    Rows are clustered by day before the sink, so each micro-batch writes one
+    file per day it touches (not one per task and day), and different days
+    are written in parallel.
+    """
     target = _target(spark, target, "raw-archive")
     stream = (source or table_log_source(tables_dir)).read(spark)
-    out = stream.withColumn("day", utc_day(F.col("msg_timestamp")))
+    out = stream.withColumn("day", utc_day(F.col("msg_timestamp"))).repartition("day")
     await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint", partition_cols=("day",)))
     schema = T.StructType(MESSAGE_LOG_SCHEMA.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(f"{target}/data")
