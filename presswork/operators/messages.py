@@ -65,16 +65,21 @@ def bad_message_reason():
     )
 
 
+def value_digest(value):
+    """SHA-256 of a message value, as 32 bytes."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def first_occurrences(log: DataFrame) -> DataFrame:
     """Each distinct non-null ``msg_value`` at its smallest offset.
 
-    Grouping is on a 256-bit digest of the value, so the shuffle key stays
-    small however long the message is; partial aggregation collapses
-    redeliveries before the shuffle.
+    Grouping is on the 32-byte SHA-256 digest of the value, so the shuffle
+    key stays small however long the message is; partial aggregation
+    collapses redeliveries before the shuffle.
     """
     return (
         log.where(F.col("msg_value").isNotNull())
-        .groupBy(F.sha2(F.col("msg_value"), 256).alias("value_digest"))
+        .groupBy(value_digest(F.col("msg_value")).alias("value_digest"))
         .agg(F.min(F.struct("msg_offset", "msg_timestamp", "msg_value")).alias("m"))
         .select("value_digest", "m.msg_offset", "m.msg_timestamp", "m.msg_value")
     )
@@ -105,7 +110,7 @@ def most_updated_links(log: DataFrame, top: int = 20) -> DataFrame:
     no task ever sorts all links.
     """
     msgs = usable_messages(with_decoded(log))
-    per_value = msgs.groupBy("link", F.sha2(F.col("msg_value"), 256).alias("value_digest")).agg(
+    per_value = msgs.groupBy("link", value_digest(F.col("msg_value")).alias("value_digest")).agg(
         F.count(F.lit(1)).alias("n"), F.min("msg_timestamp").alias("lo"), F.max("msg_timestamp").alias("hi")
     )
     per_link = per_value.groupBy("link").agg(

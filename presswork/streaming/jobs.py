@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from presswork.config import DEFAULT_CATEGORY, DEFAULT_SPIDER, new_work_dir, table_path
 from presswork.functions.dates import utc_day
 from presswork.operators import clustering, features
+from presswork.operators.joins import broadcast_if_small
 from presswork.operators.extract import extract_articles, parse_pages
 from presswork.operators.messages import (
     bad_message_reason,
@@ -211,7 +212,7 @@ def stream_pages_to_topic(
 
 _VALUE_LOG = T.StructType(
     [
-        T.StructField("value_digest", T.StringType()),
+        T.StructField("value_digest", T.BinaryType()),
         T.StructField("msg_offset", T.LongType()),
         T.StructField("msg_timestamp", T.TimestampType()),
         T.StructField("msg_value", T.StringType()),
@@ -219,6 +220,20 @@ _VALUE_LOG = T.StructType(
 )
 
 
+def _not_seen_before(spark: SparkSession, firsts: DataFrame, log_path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows of ``firsts`` whose digest no earlier batch of the log holds.
+
+    The history is only scanned (one 32-byte column), never shuffled: it is
+    semi-joined with this batch's digests, which are broadcast when their
+    count proves them small (a micro-batch is bounded by the source's
+    per-trigger limit), and the few matches are then removed from the batch.
+    """
+    history = read_batch_log(spark, log_path, schema, before=batch_id).select("value_digest")
+    keys = broadcast_if_small(firsts.select("value_digest"))
+    seen_here = history.join(keys, "value_digest", "left_semi")
+    return firsts.join(seen_here, "value_digest", "left_anti")
+
+
 def stream_dedupe_messages(
     spark: SparkSession, tables_dir: str, target: str | None = None, source: LogSource | None = None
 ) -> DataFrame:
@@ -234,9 +249,11 @@ def stream_dedupe_messages(
     log_path = f"{target}/passed"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batch_log(spark, log_path, _VALUE_LOG, before=batch_id).select("value_digest")
-        fresh = first_occurrences(batch).join(seen, "value_digest", "left_anti")
-        write_batch(fresh, log_path, batch_id)
+        firsts = first_occurrences(batch).persist()
+        try:
+            write_batch(_not_seen_before(spark, firsts, log_path, _VALUE_LOG, batch_id), log_path, batch_id)
+        finally:
+            firsts.unpersist()
 
     stream = (source or table_log_source(tables_dir)).read(spark)
     query = (
@@ -250,7 +267,7 @@ def stream_dedupe_messages(
 
 
 _UPDATE_LOG = T.StructType(
-    [T.StructField("value_digest", T.StringType()), T.StructField("msg_offset", T.LongType())]
+    [T.StructField("value_digest", T.BinaryType()), T.StructField("msg_offset", T.LongType())]
     + ARTICLE_SCHEMA.fields
 )
 _QUARANTINE_LOG = T.StructType(
@@ -292,8 +309,8 @@ def topic_to_store_ingest(
             decoded = with_decoded(batch).withColumn("reason", bad_message_reason())
             bad = decoded.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "msg_value")
             write_batch(bad, quarantine_path, batch_id)
-            seen = read_batch_log(spark, updates_path, _UPDATE_LOG, before=batch_id).select("value_digest")
-            fresh = first_occurrences(batch).join(seen, "value_digest", "left_anti")
+            firsts = first_occurrences(batch)
+            fresh = _not_seen_before(spark, firsts, updates_path, _UPDATE_LOG, batch_id)
             good = with_decoded(fresh).where(bad_message_reason().isNull())
             best = good.groupBy("link").agg(F.max(F.struct("msg_offset", "value_digest", *ARTICLE_FIELDS)).alias("u"))
             write_batch(best.select("u.value_digest", "u.msg_offset", *[f"u.{c}" for c in ARTICLE_FIELDS]), updates_path, batch_id)
