@@ -93,3 +93,11 @@ def test_one_distinct_vector_gives_one_cluster_that_saves(spark, workdir):
     reloaded = models.load_model(workdir + "/single")
     assert len(clustering.model_centers(reloaded)) == 1
     assert {r.prediction for r in reloaded.transform(docs).collect()} == {0}
+
+
+def test_large_centre_sets_use_the_vectorised_path(spark, monkeypatch):
+    pts = spark.createDataFrame([("a", [0.5, 0.0]), ("b", [1.5, 0.0]), ("c", [1.0, 0.0])], "doc_id string, features array<double>")
+    expected = {r.doc_id: (r.cluster_id, r.distance) for r in clustering.assign_to_centers(pts, CENTERS).collect()}
+    monkeypatch.setattr(clustering, "MAX_EXPRESSION_TERMS", 1)
+    got = {r.doc_id: (r.cluster_id, round(r.distance, 12)) for r in clustering.assign_to_centers(pts, CENTERS).collect()}
+    assert got == {k: (c, round(d, 12)) for k, (c, d) in expected.items()}
