@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.schemas import MESSAGE_LOG_SCHEMA
+from presswork.sources.tables import read_file_stream
 
 ENVELOPE_SCHEMA = "key string, value string, id string"
 
@@ -117,23 +118,3 @@ def read_message_stream(
             F.col("value").cast("string").alias("msg_value"),
         )
     return read_file_stream(spark, fmt, location, MESSAGE_LOG_SCHEMA, options)
-
-
-def read_file_stream(spark: SparkSession, fmt: str, location: str, schema, options: dict[str, str] | None = None) -> DataFrame:
-    """Stream a landing folder with a declared schema; a file path streams just that file."""
-    options = dict(options or {})
-    folder, name = _split_file(spark, location)
-    reader = spark.readStream.format(fmt).schema(schema).options(**options)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
-    return reader.load(folder)
-
-
-def _split_file(spark: SparkSession, location: str) -> tuple[str, str | None]:
-    """``(folder, file name)`` when ``location`` is a single file, else ``(location, None)``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and fs.getFileStatus(path).isFile():
-        return path.getParent().toString(), path.getName()
-    return location, None

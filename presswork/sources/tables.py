@@ -29,11 +29,39 @@ def read_table(
     return reader.load(location) if location else reader.load()
 
 
+def read_file_stream(spark: SparkSession, fmt: str, location: str, schema, options: dict[str, str] | None = None) -> DataFrame:
+    """Stream a landing folder with a declared schema; a file path streams just that file."""
+    options = dict(options or {})
+    folder, name = _split_file(spark, location)
+    reader = spark.readStream.format(fmt).schema(schema).options(**options)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    return reader.load(folder)
+
+
+def _split_file(spark: SparkSession, location: str) -> tuple[str, str | None]:
+    """``(folder, file name)`` when ``location`` is a single file, else ``(location, None)``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return path.getParent().toString(), path.getName()
+    return location, None
+
+
 def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All fetches, failed ones and refetches included."""
     return read_table(spark, table_path(tables_dir, "site_pages"), schemas.PAGE_SCHEMA)
 
 
+def read_pages_stream(spark: SparkSession, landing: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Newly landed fetched pages as a stream, with the same declared page schema.
+
+    ``landing`` is a folder of page files, or one file inside such a folder.
+    """
+    return read_file_stream(spark, fmt, landing, schemas.PAGE_SCHEMA, options)
+
+
 def read_store(spark: SparkSession, tables_dir: str, category: str | None = None) -> DataFrame:
     """The stored article collection, optionally one category (pushed to the scan)."""
     df = read_table(spark, table_path(tables_dir, "article_store"), schemas.STORED_ARTICLE_SCHEMA)

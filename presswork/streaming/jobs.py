@@ -33,10 +33,23 @@ from presswork.operators.messages import (
 )
 from presswork.operators.messages import encode_messages
 from presswork.operators.pages import is_success
-from presswork.schemas import ARTICLE_FIELDS, ARTICLE_SCHEMA, MESSAGE_LOG_SCHEMA, MESSAGE_VALUE_SCHEMA, PAGE_SCHEMA
+from presswork.schemas import (
+    ARTICLE_FIELDS,
+    ARTICLE_SCHEMA,
+    MESSAGE_LOG_SCHEMA,
+    MESSAGE_VALUE_SCHEMA,
+    STORED_ARTICLE_SCHEMA,
+)
 from presswork.sources import messages as msg_io
 from presswork.sources import models
-from presswork.sources.tables import read_centers, read_stop_words, read_store, stop_word_list
+from presswork.sources.tables import (
+    read_centers,
+    read_file_stream,
+    read_pages_stream,
+    read_stop_words,
+    read_store,
+    stop_word_list,
+)
 from presswork.streaming.sinks import (
     BATCH_COL,
     await_stream,
@@ -197,17 +210,44 @@ def stream_pages_to_topic(
     """
     target = _target(spark, target, "pages-to-topic")
     location = location or f"{target}/topic"
-    pages = msg_io.read_file_stream(spark, "parquet", landing or table_path(tables_dir, "site_pages"), PAGE_SCHEMA)
+    pages = read_pages_stream(spark, landing or table_path(tables_dir, "site_pages"))
     records = extract_articles(parse_pages(pages.where(is_success())))
     messages = encode_messages(records, spider, keep=("page_id",))
     query = msg_io.publish_stream(messages, fmt, location, f"{target}/checkpoint", options, id_col="page_id")
     await_stream(query)
     if fmt != "text":
-        return messages.sparkSession.createDataFrame([], "page_id long, msg_key string, msg_value string")
+        return spark.createDataFrame([], "page_id long, msg_key string, msg_value string")
     back = msg_io.read_published(spark, location, id_col="page_id")
     return back.select(F.col("page_id").cast("long").alias("page_id"), "msg_key", "msg_value")
 
 
+def publish_articles_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    landing: str | None = None,
+    fmt: str = "text",
+    location: str | None = None,
+    options: dict[str, str] | None = None,
+    spider: str = DEFAULT_SPIDER,
+    target: str | None = None,
+) -> DataFrame:
+    """Publish newly landed article records as keyless JSON messages, each exactly once.
+
+    ``landing`` is a folder of stored-article files (default: the article
+    table). Messages are read back with the ``_id`` of their row.
+    """
+    target = _target(spark, target, "publish-stream")
+    location = location or f"{target}/topic"
+    records = read_file_stream(
+        spark, "parquet", landing or table_path(tables_dir, "article_store"), STORED_ARTICLE_SCHEMA
+    )
+    messages = encode_messages(records, spider, keep=("_id",))
+    await_stream(msg_io.publish_stream(messages, fmt, location, f"{target}/checkpoint", options, id_col="_id"))
+    if fmt != "text":
+        return spark.createDataFrame([], "_id string, msg_key string, msg_value string")
+    return msg_io.read_published(spark, location, id_col="_id")
+
+
 # -- streams with memory across batches -------------------------------------
 
 _VALUE_LOG = T.StructType(

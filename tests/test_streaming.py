@@ -128,3 +128,41 @@ def test_pages_to_topic_restart(spark, sf001, workdir):
     assert sorted(r.page_id for r in out.collect()) == sorted(r.page_id for r in expected.collect())
     decoded = ops.decode_messages(out.withColumnRenamed("page_id", "msg_offset"))
     assert decoded.where("corrupt").count() == 0
+
+
+def test_pages_stream_equals_batch(spark, sf001, workdir):
+    from presswork.sources.tables import read_pages, read_pages_stream
+    from presswork.streaming.sinks import await_stream, start_file_sink
+
+    stream = read_pages_stream(spark, os.path.join(sf001, "site_pages.parquet"))
+    await_stream(start_file_sink(stream, os.path.join(workdir, "p"), os.path.join(workdir, "cp")))
+    back = spark.read.parquet(os.path.join(workdir, "p"))
+    cols = ["page_id", "url", "fetched_at", "http_status", "content_type", "html"]
+    assert _rows(back, cols) == _rows(read_pages(spark, sf001), cols)
+
+
+def test_publish_stream_sends_each_row_once(spark, sf001, workdir):
+    from presswork.plans import store
+
+    table = pq.read_table(os.path.join(sf001, "article_store.parquet"))
+    landing = os.path.join(workdir, "articles")
+    os.makedirs(landing)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "a.parquet"))
+    target = os.path.join(workdir, "out")
+    jobs.publish_articles_stream(spark, sf001, landing=landing, target=target)
+    pq.write_table(table.slice(half), os.path.join(landing, "b.parquet"))
+    streamed = jobs.publish_articles_stream(spark, sf001, landing=landing, target=target)
+    batch = store.publish_articles(spark, sf001)
+    assert _rows(streamed, ["_id", "msg_value"]) == _rows(batch, ["_id", "msg_value"])
+
+
+def test_store_reads_the_same_from_json(spark, sf001, workdir):
+    from presswork.plans import store
+
+    store.read_articles(spark, sf001, category=None).write.json(os.path.join(workdir, "json"))
+    from presswork.sources.articles import read_articles
+
+    again = read_articles(spark, os.path.join(workdir, "json"), "asia", fmt="json")
+    cols = ["_id", "link", "category", "title", "author", "date", "article"]
+    assert _rows(again, cols) == _rows(store.read_articles(spark, sf001), cols)
