@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Producer name written into every published message.
 DEFAULT_SPIDER = "ledgerbot"
@@ -47,11 +47,10 @@ def work_root(spark: SparkSession) -> str:
     an unset folder is an error, because a machine-local folder is not
     visible to other executors.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
@@ -59,11 +58,16 @@ def work_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder that all executors share"
         )
     root = tempfile.mkdtemp(prefix="presswork-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` (eagerly) to the shared checkpoint folder, cutting its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder below :func:`work_root` for one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

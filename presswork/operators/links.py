@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.config import DEFAULT_ALLOWED_DOMAIN, DEFAULT_BASE_URL, DEFAULT_SEED_PATTERN
+from presswork.config import DEFAULT_ALLOWED_DOMAIN, DEFAULT_BASE_URL, DEFAULT_SEED_PATTERN, checkpoint
 from presswork.functions.text import host_allowed
 from presswork.operators.extract import headline_links, index_links, parse_pages
 from presswork.operators.pages import latest_success_ids
@@ -60,7 +60,7 @@ class ArchiveGraph:
         # Every hop and the final has-page check read this key table, so it
         # is aggregated once and checkpointed to the shared checkpoint folder
         # instead of being recomputed (scan + shuffle) per use.
-        self.latest = latest_success_ids(pages).checkpoint()
+        self.latest = checkpoint(latest_success_ids(pages))
 
     def pages_of(self, urls: DataFrame) -> DataFrame:
         """``(page_id, url, html)`` of the latest successful fetch of each URL in ``urls``."""
@@ -98,7 +98,7 @@ def walk_archive(
     """
     graph = graph or ArchiveGraph(pages, base_url, domain)
     # The listing frontier feeds both the result and the second hop.
-    hop1 = graph.hop(seed_urls(pages, seeds, seed_pattern), "index").checkpoint()
+    hop1 = checkpoint(graph.hop(seed_urls(pages, seeds, seed_pattern), "index"))
     hop2 = graph.hop(hop1, "headline")
     reached = (
         hop1.withColumn("hop", F.lit(1))
@@ -125,7 +125,7 @@ def archive_reachability(
     only the current round.
     """
     graph = ArchiveGraph(pages, base_url, domain)
-    frontier = seed_urls(pages, seeds, seed_pattern).withColumn("depth", F.lit(0)).checkpoint()
+    frontier = checkpoint(seed_urls(pages, seeds, seed_pattern).withColumn("depth", F.lit(0)))
     levels = [frontier]
     depth = 0
     while True:
@@ -135,7 +135,7 @@ def archive_reachability(
             index_links(parsed, base_url).unionByName(headline_links(parsed)), domain
         ).select("url").distinct()
         visited = reduce(DataFrame.unionByName, levels).select("url")
-        frontier = links.join(visited, "url", "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
+        frontier = checkpoint(links.join(visited, "url", "left_anti").withColumn("depth", F.lit(depth)))
         if frontier.isEmpty():
             break
         levels.append(frontier)

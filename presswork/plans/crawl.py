@@ -16,6 +16,7 @@ from presswork.config import (
     DEFAULT_BASE_URL,
     DEFAULT_SEED_PATTERN,
     DEFAULT_SPIDER,
+    checkpoint,
     new_work_dir,
 )
 from presswork.functions.text import url_category
@@ -147,7 +148,7 @@ def crawl_archive_to_store(
     """
     target = target or new_work_dir(spark, "crawl")
     records, unreached = crawled_records(read_pages(spark, tables_dir), seeds)
-    records = records.checkpoint()
+    records = checkpoint(records)
     accepted, rejected = split_valid(records)
     store_io.append_articles(accepted, f"{target}/articles")
     rejected.write.mode("append").parquet(f"{target}/rejected")
@@ -184,7 +185,7 @@ def incremental_crawl_append(
     existing = existing if existing is not None else read_store(spark, tables_dir)
     records, _ = crawled_records(read_pages(spark, tables_dir))
     accepted, _ = split_valid(records)
-    new = accepted.join(existing.select("link").distinct(), "link", "left_anti").checkpoint()
+    new = checkpoint(accepted.join(existing.select("link").distinct(), "link", "left_anti"))
     store_io.append_articles(new, target)
     return new.select(*ARTICLE_FIELDS)
 
