@@ -59,11 +59,6 @@ def host_allowed(url: Column, domain: str) -> Column:
     return F.coalesce((host != "") & ((host == d) | host.endswith("." + d)), F.lit(False))
 
 
-def is_missing(c: Column) -> Column:
-    """A record field is missing when it is null, '' or an empty array."""
-    return c.isNull() | (c.cast("string") == "")
-
-
 def _is_missing_field(name: str) -> Column:
     c = F.col(name)
     if name == "article":

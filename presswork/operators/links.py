@@ -37,14 +37,30 @@ def all_links(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     return idx.unionByName(hl).select("page_id", "kind", "pos", "url")
 
 
-def seed_urls(pages: DataFrame, seeds: list[str] | None = None, pattern: str = DEFAULT_SEED_PATTERN) -> DataFrame:
-    """Seed URLs: the given list, or every fetched URL matching ``pattern``."""
+def seed_urls(
+    pages: DataFrame, seeds: list[str] | DataFrame | None = None, pattern: str = DEFAULT_SEED_PATTERN
+) -> DataFrame:
+    """Seed URLs: the given list or ``url`` DataFrame, or every fetched URL matching ``pattern``."""
+    if isinstance(seeds, DataFrame):
+        return seeds.select("url").distinct()
     if seeds is not None:
         spark = pages.sparkSession
         return spark.createDataFrame([(s,) for s in seeds], "url string").distinct()
     return pages.select("url").where(F.col("url").rlike(pattern)).distinct()
 
 
+def year_index_seeds(
+    spark,
+    first_year: int,
+    last_year: int,
+    base_url: str = DEFAULT_BASE_URL,
+    template: str = "%s/years/%d/index.html",
+) -> DataFrame:
+    """Seed URLs for a range of archive years, ``first_year`` to ``last_year`` inclusive."""
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    return years.select(F.format_string(template, F.lit(base_url), F.col("year")).alias("url"))
+
+
 class ArchiveGraph:
     """Latest-fetch lookup over a pages table, shared by the walks below."""
 

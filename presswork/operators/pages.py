@@ -31,15 +31,6 @@ def latest_success_ids(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_success_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """``(url, page_id, html)`` of the latest successful fetch, for ``urls`` or all URLs."""
-    ids = latest_success_ids(pages)
-    if urls is not None:
-        ids = ids.join(urls.select("url").distinct(), "url", "left_semi")
-    bodies = pages.select("page_id", "html")
-    return ids.join(bodies, "page_id").select("url", "page_id", "html")
-
-
 def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """Latest successful fetch of every URL that has one, with its fetch count."""
     latest = F.max(F.when(is_success(), F.struct("fetched_at", "page_id", "html")))

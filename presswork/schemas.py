@@ -67,5 +67,3 @@ PROBE_SENTENCES_SCHEMA = T.StructType(
         T.StructField("tokens", T.ArrayType(T.StringType())),
     ]
 )
-
-CORPUS_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("text", T.StringType())])

@@ -310,13 +310,6 @@ _UPDATE_LOG = T.StructType(
     [T.StructField("value_digest", T.BinaryType()), T.StructField("msg_offset", T.LongType())]
     + ARTICLE_SCHEMA.fields
 )
-_QUARANTINE_LOG = T.StructType(
-    [
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("msg_value", T.StringType()),
-    ]
-)
 
 
 def read_article_upserts(spark: SparkSession, path: str) -> DataFrame:
