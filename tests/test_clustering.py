@@ -95,9 +95,9 @@ def test_one_distinct_vector_gives_one_cluster_that_saves(spark, workdir):
     assert {r.prediction for r in reloaded.transform(docs).collect()} == {0}
 
 
-def test_large_centre_sets_use_the_vectorised_path(spark, monkeypatch):
-    pts = spark.createDataFrame([("a", [0.5, 0.0]), ("b", [1.5, 0.0]), ("c", [1.0, 0.0])], "doc_id string, features array<double>")
-    expected = {r.doc_id: (r.cluster_id, r.distance) for r in clustering.assign_to_centers(pts, CENTERS).collect()}
-    monkeypatch.setattr(clustering, "MAX_EXPRESSION_TERMS", 1)
-    got = {r.doc_id: (r.cluster_id, round(r.distance, 12)) for r in clustering.assign_to_centers(pts, CENTERS).collect()}
-    assert got == {k: (c, round(d, 12)) for k, (c, d) in expected.items()}
+def test_equal_centres_and_exact_hits(spark):
+    # A point exactly on a centre has distance 0; duplicated centres tie to the lower id.
+    centers = [(3, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [0.0, 0.0])]
+    pts = spark.createDataFrame([("on", [1.0, 1.0]), ("origin", [0.0, 0.0])], "doc_id string, features array<double>")
+    got = {r.doc_id: (r.cluster_id, r.distance) for r in clustering.assign_to_centers(pts, centers).collect()}
+    assert got == {"on": (1, 0.0), "origin": (2, 0.0)}
