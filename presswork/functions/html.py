@@ -13,8 +13,8 @@ standard library's ``html.parser`` that returns one struct per page:
 
 Tree building follows the browser rules that matter here: void elements never
 open, an opening ``<p>`` (or block element) closes an open ``<p>`` with its
-inline children, a new ``<li>`` closes the open one, end tags close up to
-their element, and script, style and comment content is ignored. Entities are
+inline children, a new ``<li>`` or ``<a>`` closes the open one, end tags
+close up to their element, and script, style and comment content is ignored. Entities are
 decoded in text and attribute values.
 """
 
@@ -118,6 +118,15 @@ class PageParser(HTMLParser):
             if tag in ("ul", "ol") or tag in PARAGRAPH_SCOPE_BOUNDARIES:
                 return
 
+    def _close_open_anchor(self) -> None:
+        for i in range(len(self.stack) - 1, -1, -1):
+            tag = self.stack[i][0]
+            if tag == "a":
+                del self.stack[i:]
+                return
+            if tag in ("li", "ul", "ol", "p", "div") or tag in PARAGRAPH_SCOPE_BOUNDARIES:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._flush()
         attributes: dict[str, str | None] = {}
@@ -127,6 +136,8 @@ class PageParser(HTMLParser):
             self._close_open_paragraph()
         elif tag == "li":
             self._close_open_list_item()
+        elif tag == "a":
+            self._close_open_anchor()
         if tag == "a":
             self._match_link(attributes.get("href"))
         elif tag == "meta":

@@ -89,3 +89,8 @@ def test_selector_parses_each_page_once(spark):
     assert [r.pos for r in links] == [0, 1]
     lenient = extract.extract_articles(parsed, strict=False).where(F.col("page_id") == 1).collect()
     assert lenient[0].title is None
+
+
+def test_unclosed_items_and_anchors():
+    html = '<ul id="headlines"><li><a href="/1">one<li><a href="/2">two<a href="/3">three</ul>'
+    assert parse_page(html)["headline_hrefs"] == ["/1", "/2", "/3"]
