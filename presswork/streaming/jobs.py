@@ -20,27 +20,26 @@ from pyspark.sql import types as T
 from presswork.config import DEFAULT_CATEGORY, DEFAULT_SPIDER, new_work_dir, table_path
 from presswork.functions.dates import utc_day
 from presswork.operators import clustering, features
-from presswork.operators.joins import broadcast_if_small
 from presswork.operators.extract import extract_articles, parse_pages
 from presswork.operators.messages import (
     bad_message_reason,
     decode_messages,
-    first_occurrences,
     latest_update_per_link,
     quarantine_reason,
     usable_messages,
+    value_digest,
     with_decoded,
 )
 from presswork.operators.messages import encode_messages
 from presswork.operators.pages import is_success
 from presswork.schemas import (
     ARTICLE_FIELDS,
-    ARTICLE_SCHEMA,
     MESSAGE_LOG_SCHEMA,
     MESSAGE_VALUE_SCHEMA,
     STORED_ARTICLE_SCHEMA,
 )
 from presswork.sources import messages as msg_io
+from presswork.sources.articles import write_snapshot
 from presswork.sources import models
 from presswork.sources.tables import (
     read_centers,
@@ -250,28 +249,54 @@ def publish_articles_stream(
 
 # -- streams with memory across batches -------------------------------------
 
-_VALUE_LOG = T.StructType(
+# Batch log of the first-offset state: per value digest, the smallest offset
+# seen so far, as updated by each micro-batch.
+_FIRST_LOG = T.StructType(
+    [T.StructField("value_digest", T.BinaryType()), T.StructField("msg_offset", T.LongType())]
+)
+_LANDED = T.StructType(
     [
-        T.StructField("value_digest", T.BinaryType()),
         T.StructField("msg_offset", T.LongType()),
         T.StructField("msg_timestamp", T.TimestampType()),
         T.StructField("msg_value", T.StringType()),
     ]
 )
+_QUARANTINED = T.StructType(
+    [
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("msg_value", T.StringType()),
+    ]
+)
 
 
-def _not_seen_before(spark: SparkSession, firsts: DataFrame, log_path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows of ``firsts`` whose digest no earlier batch of the log holds.
+def _start_first_offsets(stream: DataFrame, log_path: str, checkpoint: str):
+    """Keep the smallest offset of every distinct message value in Spark's state store.
 
-    The history is only scanned (one 32-byte column), never shuffled: it is
-    semi-joined with this batch's digests, which are broadcast when their
-    count proves them small (a micro-batch is bounded by the source's
-    per-trigger limit), and the few matches are then removed from the batch.
+    The state is keyed by the value's 32-byte digest and holds one offset, so
+    it never stores message bodies. Each micro-batch costs lookups for its own
+    keys only; partial aggregation collapses a much-redelivered value before
+    the shuffle. The keys each micro-batch touched, with their current
+    smallest offset, are appended to a batch log.
     """
-    history = read_batch_log(spark, log_path, schema, before=batch_id).select("value_digest")
-    keys = broadcast_if_small(firsts.select("value_digest"))
-    seen_here = history.join(keys, "value_digest", "left_semi")
-    return firsts.join(seen_here, "value_digest", "left_anti")
+    firsts = (
+        stream.where(F.col("msg_value").isNotNull())
+        .groupBy(value_digest(F.col("msg_value")).alias("value_digest"))
+        .agg(F.min("msg_offset").alias("msg_offset"))
+    )
+    return (
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_first_offsets(spark: SparkSession, log_path: str) -> DataFrame:
+    """``(value_digest, msg_offset)``: the smallest offset of each distinct value so far."""
+    log = read_batch_log(spark, log_path, _FIRST_LOG)
+    return log.groupBy("value_digest").agg(F.min("msg_offset").alias("msg_offset"))
 
 
 def stream_dedupe_messages(
@@ -279,47 +304,39 @@ def stream_dedupe_messages(
 ) -> DataFrame:
     """Pass each distinct non-null message value once, at its smallest offset.
 
-    Per micro-batch: collapse repeats inside the batch (partial aggregation
-    on a value digest), drop digests already passed by earlier batches (anti
-    join against the batch log, which is the set of values seen), and append
-    the rest. No time limit applies, so a redelivery weeks later is still
-    caught.
+    Two checkpointed streams read the log: one lands raw messages exactly
+    once (``landed``), one keeps the set of values already seen, with their
+    first offsets, in Spark's state store (``first_offsets``). No time limit
+    applies, so a redelivery arriving much later is still recognised. The
+    passed messages are the first offsets joined with the landed messages,
+    written as a new snapshot of ``passed``.
     """
     target = _target(spark, target, "dedupe")
-    log_path = f"{target}/passed"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_occurrences(batch).persist()
-        try:
-            write_batch(_not_seen_before(spark, firsts, log_path, _VALUE_LOG, batch_id), log_path, batch_id)
-        finally:
-            firsts.unpersist()
-
-    stream = (source or table_log_source(tables_dir)).read(spark)
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{target}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    log = source or table_log_source(tables_dir)
+    landing = start_file_sink(
+        log.read(spark).select("msg_offset", "msg_timestamp", "msg_value"),
+        f"{target}/landed",
+        f"{target}/checkpoints/landed",
     )
-    await_stream(query)
-    return read_batch_log(spark, log_path, _VALUE_LOG).select("msg_offset", "msg_timestamp", "msg_value")
+    firsts = _start_first_offsets(log.read(spark), f"{target}/first_offsets", f"{target}/checkpoints/first_offsets")
+    await_stream(landing)
+    await_stream(firsts)
+    landed = spark.read.schema(_LANDED).parquet(f"{target}/landed")
+    passed = read_first_offsets(spark, f"{target}/first_offsets").join(landed, "msg_offset")
+    version = write_snapshot(passed.select("msg_offset", "msg_timestamp", "msg_value"), f"{target}/passed")
+    return spark.read.parquet(version)
 
 
-_UPDATE_LOG = T.StructType(
-    [T.StructField("value_digest", T.BinaryType()), T.StructField("msg_offset", T.LongType())]
-    + ARTICLE_SCHEMA.fields
-)
+def read_article_upserts(spark: SparkSession, target: str) -> DataFrame:
+    """The article table kept by :func:`topic_to_store_ingest`, resolved by link from its logs.
 
-
-def read_article_upserts(spark: SparkSession, path: str) -> DataFrame:
-    """The article table kept by :func:`topic_to_store_ingest`, resolved by link.
-
-    The table is log-structured: each micro-batch appends its winning
-    updates, and reading keeps, per link, the update with the greatest offset.
+    Each value counts at its first offset; per link the good value with the
+    greatest such offset wins.
     """
-    updates = read_batch_log(spark, path, _UPDATE_LOG)
-    return latest_update_per_link(updates)
+    landed = read_batch_log(spark, f"{target}/landed", _LANDED).select("msg_offset", "msg_value")
+    firsts = read_first_offsets(spark, f"{target}/first_offsets").join(landed, "msg_offset")
+    good = with_decoded(firsts).where(bad_message_reason().isNull())
+    return latest_update_per_link(good)
 
 
 def topic_to_store_ingest(
@@ -327,38 +344,43 @@ def topic_to_store_ingest(
 ) -> DataFrame:
     """Decode the log, quarantine bad messages and upsert valid articles by link.
 
-    A value counts at its first offset: values already applied by an earlier
-    batch are dropped, so a redelivery never overrides a newer version.
-    Bad messages (null, corrupt, or missing a field) go to ``quarantine``
-    with their reason.
+    One stream lands every raw message and writes bad ones (null, corrupt, or
+    missing a field) with their reason to ``quarantine``; another keeps each
+    value's first offset in Spark's state store. A redelivered value keeps its
+    first offset, so it never overrides a newer version. The resolved article
+    table (latest good value per link) is written as a new snapshot of
+    ``articles``; a failed run leaves the previous snapshot current.
     """
     target = _target(spark, target, "ingest")
-    updates_path = f"{target}/articles"
-    quarantine_path = f"{target}/quarantine"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            write_batch(batch.select("msg_offset", "msg_timestamp", "msg_value"), f"{target}/landed", batch_id)
             decoded = with_decoded(batch).withColumn("reason", bad_message_reason())
             bad = decoded.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "msg_value")
-            write_batch(bad, quarantine_path, batch_id)
-            firsts = first_occurrences(batch)
-            fresh = _not_seen_before(spark, firsts, updates_path, _UPDATE_LOG, batch_id)
-            good = with_decoded(fresh).where(bad_message_reason().isNull())
-            best = good.groupBy("link").agg(F.max(F.struct("msg_offset", "value_digest", *ARTICLE_FIELDS)).alias("u"))
-            write_batch(best.select("u.value_digest", "u.msg_offset", *[f"u.{c}" for c in ARTICLE_FIELDS]), updates_path, batch_id)
+            write_batch(bad, f"{target}/quarantine", batch_id)
         finally:
             batch.unpersist()
 
-    stream = (source or table_log_source(tables_dir)).read(spark)
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{target}/checkpoint")
+    log = source or table_log_source(tables_dir)
+    landing = (
+        log.read(spark)
+        .writeStream.foreachBatch(land)
+        .option("checkpointLocation", f"{target}/checkpoints/landed")
         .trigger(availableNow=True)
         .start()
     )
-    await_stream(query)
-    return read_article_upserts(spark, updates_path).select(*ARTICLE_FIELDS, "msg_offset")
+    firsts = _start_first_offsets(log.read(spark), f"{target}/first_offsets", f"{target}/checkpoints/first_offsets")
+    await_stream(landing)
+    await_stream(firsts)
+    version = write_snapshot(read_article_upserts(spark, target), f"{target}/articles")
+    return spark.read.parquet(version).select(*ARTICLE_FIELDS, "msg_offset")
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Bad messages set aside by :func:`topic_to_store_ingest`, with their reasons."""
+    return read_batch_log(spark, f"{target}/quarantine", _QUARANTINED).drop(BATCH_COL)
 
 
 _COUNT_LOG = T.StructType(
