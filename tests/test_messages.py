@@ -21,6 +21,7 @@ def _log(spark, values):
 
 
 def test_decode_flags_malformed_values(spark):
+    # Deliberately malformed message values, made up for the test.
     values = [
         "{bad",
         '{"title":"t","article":"s"}',
@@ -37,6 +38,7 @@ def test_decode_flags_malformed_values(spark):
 
 
 def test_quarantine_reasons_in_order(spark):
+    # Made-up unusable messages, one per reason.
     values = [None, "{bad", '{"link":""}', '{"title":"x"}', '{"link":"http://x/a/b.html"}']
     got = [(r.msg_offset, r.reason) for r in messages.quarantine_messages(_log(spark, values)).orderBy("msg_offset").collect()]
     assert got == [(0, "null_value"), (1, "corrupt"), (2, "no_link"), (3, "no_link")]
@@ -66,6 +68,7 @@ def test_encode_then_decode_round_trips(spark, rows):
 
 
 def test_first_occurrence_and_latest_update(spark):
+    # Made-up article messages: a value, a newer version, and a redelivery.
     v1 = json.dumps({"link": "L", "category": "c", "title": "t", "author": "a", "date": "d", "article": ["x"]})
     v2 = json.dumps({"link": "L", "category": "c", "title": "t2", "author": "a", "date": "d", "article": ["y"]})
     log = _log(spark, [v1, v2, v1, None])

@@ -20,6 +20,7 @@ def _article(i, category, author, paragraphs):
     return (str(i), f"http://www.news.example/{category}/{i}.html", category, f"Title {i}", author, "July 1, 2015", paragraphs)
 
 
+# Made-up stored articles, with an empty, a null and a mixed-case row.
 ROWS = [
     _article(1, "asia", "By A. WRITER", ["Advertisement", "Trade rose, then fell.", "The bank\nwaits!"]),
     _article(2, "asia", "By B. WRITER", ["Bank trade: trade?"]),
