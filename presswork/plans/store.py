@@ -16,6 +16,7 @@ from presswork.operators.messages import latest_update_per_link, good_updates
 from presswork.schemas import ARTICLE_FIELDS
 from presswork.sources import articles as store_io
 from presswork.sources.tables import read_message_log, read_store
+from presswork.plans.topic import TOPIC_TO_STORE_INGEST_SQL
 
 
 def read_articles(
@@ -198,3 +199,17 @@ SELECT _id, link, category, title, author, date, article, n_copies FROM (
   FROM article_store)
 WHERE rn = 1
 """
+
+MERGE_ARTICLES_BY_LINK_SQL = f"""
+WITH store AS ({DEDUPE_STORE_BY_LINK_SQL}),
+upd AS (SELECT * FROM ({TOPIC_TO_STORE_INGEST_SQL}))
+SELECT coalesce(u.link, s.link) AS link,
+       CASE WHEN u.link IS NOT NULL THEN u.category ELSE s.category END AS category,
+       CASE WHEN u.link IS NOT NULL THEN u.title ELSE s.title END AS title,
+       CASE WHEN u.link IS NOT NULL THEN u.author ELSE s.author END AS author,
+       CASE WHEN u.link IS NOT NULL THEN u.date ELSE s.date END AS date,
+       CASE WHEN u.link IS NOT NULL THEN u.article ELSE s.article END AS article,
+       s._id, u.msg_offset,
+       CASE WHEN u.link IS NOT NULL THEN 'topic' ELSE 'store' END AS source
+FROM store s FULL OUTER JOIN upd u ON s.link = u.link
+"""

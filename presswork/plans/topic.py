@@ -42,3 +42,71 @@ SELECT msg_offset, msg_timestamp, msg_value FROM (
   FROM news_topic WHERE msg_value IS NOT NULL)
 WHERE rn = 1
 """
+
+# Decoding in DuckDB: a value is usable JSON when it parses as an object; a
+# field of the wrong JSON type is null and makes the row corrupt.
+_STRING_FIELDS = ["link", "category", "title", "author", "date", "spider"]
+_FIELD_SQL = ",\n  ".join(
+    f"CASE WHEN json_type(j, '$.{f}') = 'VARCHAR' THEN j ->> '$.{f}' END AS {f}"
+    for f in _STRING_FIELDS
+)
+_WRONG_TYPE_SQL = " OR ".join(
+    f"coalesce(json_type(j, '$.{f}') NOT IN ('VARCHAR', 'NULL'), false)" for f in _STRING_FIELDS
+)
+DECODED_MESSAGES_SQL = f"""
+WITH v AS (
+  SELECT *, CASE WHEN coalesce(json_valid(msg_value), false) THEN msg_value END AS parsed FROM news_topic),
+m AS (
+  SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS j FROM v)
+SELECT msg_offset, msg_timestamp, msg_value,
+  {_FIELD_SQL},
+  CASE WHEN json_type(j, '$.article') = 'ARRAY' THEN CAST(json_extract(j, '$.article') AS VARCHAR[]) END AS article,
+  msg_value IS NOT NULL AND (j IS NULL OR {_WRONG_TYPE_SQL}
+      OR coalesce(json_type(j, '$.article') NOT IN ('ARRAY', 'NULL'), false)) AS corrupt
+FROM m
+"""
+
+DECODE_MESSAGES_SQL = f"""
+SELECT msg_offset, link, category, title, author, date, article, spider, corrupt FROM ({DECODED_MESSAGES_SQL})
+"""
+
+QUARANTINE_MESSAGES_SQL = f"""
+SELECT msg_offset, reason, msg_value FROM (
+  SELECT msg_offset, msg_value,
+         CASE WHEN msg_value IS NULL THEN 'null_value'
+              WHEN corrupt THEN 'corrupt'
+              WHEN link IS NULL OR link = '' THEN 'no_link' END AS reason
+  FROM ({DECODED_MESSAGES_SQL}))
+WHERE reason IS NOT NULL
+"""
+
+MOST_UPDATED_LINKS_SQL = f"""
+WITH usable AS (SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE msg_value IS NOT NULL AND NOT corrupt AND link IS NOT NULL),
+per_link AS (SELECT link, count(*) AS n_messages, count(DISTINCT msg_value) AS n_versions,
+                    min(msg_timestamp) AS first_ts, max(msg_timestamp) AS last_ts
+             FROM usable GROUP BY link)
+SELECT rank, link, n_messages, n_versions, first_ts, last_ts FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY n_messages DESC, link ASC) AS INTEGER) AS rank FROM per_link)
+WHERE rank <= 20
+"""
+
+STREAM_CATEGORY_COUNTS_SQL = f"""
+SELECT category, count(*) AS n_messages, count(DISTINCT link) AS n_links
+FROM ({DECODED_MESSAGES_SQL})
+WHERE msg_value IS NOT NULL AND NOT corrupt AND category IS NOT NULL
+GROUP BY category
+"""
+
+_GOOD_FIRSTS_SQL = f"""
+SELECT * FROM ({DECODED_MESSAGES_SQL}) d
+WHERE msg_value IS NOT NULL AND NOT corrupt
+  AND msg_offset = (SELECT min(o.msg_offset) FROM news_topic o WHERE o.msg_value = d.msg_value)
+  AND coalesce(link, '') <> '' AND coalesce(category, '') <> '' AND coalesce(title, '') <> ''
+  AND coalesce(author, '') <> '' AND coalesce(date, '') <> '' AND coalesce(len(article), 0) > 0
+"""
+
+TOPIC_TO_STORE_INGEST_SQL = f"""
+SELECT link, category, title, author, date, article, msg_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY link ORDER BY msg_offset DESC) AS rn FROM ({_GOOD_FIRSTS_SQL}))
+WHERE rn = 1
+"""
