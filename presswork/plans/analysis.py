@@ -286,3 +286,5 @@ SELECT category, rank, term, n FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY n DESC, term ASC) AS INTEGER) AS rank FROM counts)
 WHERE rank <= 10
 """
+
+WRITE_CORPUS_TEXT_SQL = f"SELECT '(' || _id || ',' || {_TEXT_SQL} || ')' AS line FROM article_store WHERE category = 'asia'"
