@@ -288,3 +288,122 @@ WHERE rank <= 10
 """
 
 WRITE_CORPUS_TEXT_SQL = f"SELECT '(' || _id || ',' || {_TEXT_SQL} || ')' AS line FROM article_store WHERE category = 'asia'"
+
+
+# MurmurHash3 (x86, 32-bit) of each word's UTF-8 bytes with seed 42, in
+# DuckDB SQL over 64-bit integers kept below 2**32. Constants of the hash:
+# block multipliers 0xcc9e2d51 and 0x1b873593, block addend 0xe6546b64,
+# finaliser multipliers 0x85ebca6b and 0xc2b2ae35.
+_MOD32 = 4294967296
+
+
+def _mul32(a: str, b) -> str:
+    return f"CAST((CAST({a} AS HUGEINT) * CAST({b} AS HUGEINT)) % {_MOD32} AS BIGINT)"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"((({x}) << {r}) & 4294967295 | (({x}) >> {32 - r}))"
+
+
+def _xor(a: str, b: str) -> str:
+    return f"xor(CAST({a} AS BIGINT), CAST({b} AS BIGINT))"
+
+
+def _mix_block(k: str) -> str:
+    return _mul32(_rotl32(_mul32(k, 3432918353), 15), 461845907)
+
+
+def _byte(i: str) -> str:
+    digits = "'0123456789ABCDEF'"
+    return (
+        f"((instr({digits}, substr(hx, 2 * ({i}) + 1, 1)) - 1) * 16"
+        f" + (instr({digits}, substr(hx, 2 * ({i}) + 2, 1)) - 1))"
+    )
+
+
+def _block(j: str) -> str:
+    return " + ".join(f"{_byte(f'4 * ({j}) + {t}')} * {256 ** t}" for t in range(4))
+
+
+_TAIL_SQL = " + ".join(
+    f"CASE WHEN 4 * (nb // 4) + {t} < nb THEN {_byte(f'4 * (nb // 4) + {t}')} * {256 ** t} ELSE 0 END" for t in range(3)
+)
+_STEP_SQL = f"CAST((CAST({_rotl32(_xor('h', _mix_block('k')), 13)} AS HUGEINT) * 5 + 3864292196) % {_MOD32} AS BIGINT)"
+_BODY_SQL = f"list_reduce(list_transform(range(nb // 4), lambda j: {_block('j')}), lambda h, k: {_STEP_SQL}, CAST(42 AS BIGINT))"
+
+
+def _bucket_sql(words: str, buckets: int = 20) -> str:
+    """CTE chain mapping each ``word`` of CTE ``words`` to its hash bucket."""
+    return f"""
+mh_n AS (SELECT word, hex(encode(word)) AS hx, CAST(length(hex(encode(word))) / 2 AS BIGINT) AS nb FROM {words}),
+mh_b AS (SELECT word, nb, {_BODY_SQL} AS h0, {_TAIL_SQL} AS tw FROM mh_n),
+mh_t AS (SELECT word, nb, CASE WHEN nb % 4 > 0 THEN {_xor('h0', _mix_block('tw'))} ELSE h0 END AS h1 FROM mh_b),
+mh_1 AS (SELECT word, {_xor('h1', 'nb')} AS h FROM mh_t),
+mh_2 AS (SELECT word, {_mul32(_xor('h', 'h >> 16'), 2246822507)} AS h FROM mh_1),
+mh_3 AS (SELECT word, {_mul32(_xor('h', 'h >> 13'), 3266489909)} AS h FROM mh_2),
+mh_4 AS (SELECT word, {_xor('h', 'h >> 16')} AS h FROM mh_3),
+buckets AS (SELECT word, CAST(((CASE WHEN h >= 2147483648 THEN h - {_MOD32} ELSE h END) % {buckets} + {buckets}) % {buckets} AS INTEGER) AS bucket
+            FROM mh_4)"""
+
+
+def _terms_sql(where: str) -> str:
+    return f"""
+stop AS (SELECT list(word) AS words FROM stop_words),
+docs AS (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store {where}),
+terms AS (SELECT doc_id, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
+          FROM docs, stop),
+words AS (SELECT DISTINCT word FROM terms),{_bucket_sql('words')},
+tf AS (SELECT doc_id, bucket, CAST(count(*) AS DOUBLE) AS tf FROM terms JOIN buckets USING (word) GROUP BY doc_id, bucket)"""
+
+
+HASHED_TF_SQL = f"WITH {_terms_sql('')} SELECT doc_id, bucket, tf FROM tf"
+
+_ASIA_FEATURES_SQL = f"""{_terms_sql("WHERE category = 'asia'")},
+n AS (SELECT count(*) AS n_docs FROM docs),
+df AS (SELECT bucket, count(*) AS df FROM tf GROUP BY bucket),
+tfidf AS (SELECT tf.doc_id, tf.bucket, tf.tf, tf.tf * ln((n.n_docs + 1.0) / (df.df + 1.0)) AS tfidf
+          FROM tf JOIN df USING (bucket), n),
+norms AS (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS norm FROM tfidf GROUP BY doc_id),
+weights AS (SELECT doc_id, bucket, tf, tfidf, CASE WHEN norm > 0 THEN tfidf / norm ELSE 0.0 END AS weight
+            FROM tfidf JOIN norms USING (doc_id)),
+dense AS (SELECT d.doc_id, list(coalesce(w.weight, 0.0) ORDER BY b.bucket) AS features
+          FROM docs d CROSS JOIN (SELECT CAST(range AS INTEGER) AS bucket FROM range(20)) b
+          LEFT JOIN weights w ON w.doc_id = d.doc_id AND w.bucket = b.bucket
+          GROUP BY d.doc_id)"""
+
+DOCUMENT_FREQUENCY_SQL = f"""
+WITH {_ASIA_FEATURES_SQL}
+SELECT b.bucket, CAST(coalesce(df.df, 0) AS BIGINT) AS df,
+       ln((n.n_docs + 1.0) / (coalesce(df.df, 0) + 1.0)) AS idf, n.n_docs
+FROM (SELECT CAST(range AS INTEGER) AS bucket FROM range(20)) b LEFT JOIN df USING (bucket), n
+"""
+
+TF_IDF_SQL = f"WITH {_ASIA_FEATURES_SQL} SELECT doc_id, bucket, tf, tfidf FROM tfidf"
+
+NORMALIZE_VECTORS_SQL = f"WITH {_ASIA_FEATURES_SQL} SELECT doc_id, bucket, weight FROM weights"
+
+DOCUMENT_FEATURES_SQL = f"WITH {_ASIA_FEATURES_SQL} SELECT doc_id, features FROM dense"
+
+_ASSIGNED_SQL = f"""{_ASIA_FEATURES_SQL},
+dist AS (SELECT dense.doc_id, c.cluster_id, list_distance(dense.features, c.center) AS distance
+         FROM dense CROSS JOIN cluster_centers c),
+assigned AS (SELECT doc_id, cluster_id, distance FROM (
+               SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY distance, cluster_id) AS rn FROM dist)
+             WHERE rn = 1)"""
+
+ASSIGN_CLUSTERS_SQL = f"WITH {_ASSIGNED_SQL} SELECT doc_id, cluster_id, distance FROM assigned"
+
+CLUSTER_SIZES_GIVEN_CENTERS_SQL = f"""
+WITH {_ASSIGNED_SQL}
+SELECT c.cluster_id, count(a.doc_id) AS n_docs
+FROM cluster_centers c LEFT JOIN assigned a ON a.cluster_id = c.cluster_id GROUP BY c.cluster_id
+"""
+
+CLUSTER_TOP_TERMS_SQL = f"""
+WITH {_ASSIGNED_SQL},
+counts AS (SELECT a.cluster_id, t.word AS term, count(*) AS n
+           FROM terms t JOIN assigned a USING (doc_id) WHERE t.word <> '' GROUP BY a.cluster_id, t.word)
+SELECT cluster_id, rank, term, n FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY cluster_id ORDER BY n DESC, term ASC) AS INTEGER) AS rank FROM counts)
+WHERE rank <= 10
+"""
