@@ -332,7 +332,7 @@ _STEP_SQL = f"CAST((CAST({_rotl32(_xor('h', _mix_block('k')), 13)} AS HUGEINT) *
 _BODY_SQL = f"list_reduce(list_transform(range(nb // 4), lambda j: {_block('j')}), lambda h, k: {_STEP_SQL}, CAST(42 AS BIGINT))"
 
 
-def _bucket_sql(words: str, buckets: int = 20) -> str:
+def bucket_sql(words: str, buckets: int = 20) -> str:
     """CTE chain mapping each ``word`` of CTE ``words`` to its hash bucket."""
     return f"""
 mh_n AS (SELECT word, hex(encode(word)) AS hx, CAST(length(hex(encode(word))) / 2 AS BIGINT) AS nb FROM {words}),
@@ -352,7 +352,7 @@ stop AS (SELECT list(word) AS words FROM stop_words),
 docs AS (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store {where}),
 terms AS (SELECT doc_id, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
           FROM docs, stop),
-words AS (SELECT DISTINCT word FROM terms),{_bucket_sql('words')},
+words AS (SELECT DISTINCT word FROM terms),{bucket_sql('words')},
 tf AS (SELECT doc_id, bucket, CAST(count(*) AS DOUBLE) AS tf FROM terms JOIN buckets USING (word) GROUP BY doc_id, bucket)"""
 
 

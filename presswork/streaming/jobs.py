@@ -476,3 +476,44 @@ _PREVIEW_SCHEMA = T.StructType(
     + MESSAGE_VALUE_SCHEMA.fields
     + [T.StructField("corrupt", T.BooleanType())]
 )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# scoring messages against the saved centres: message terms hashed into 20
+# buckets, weighted by document frequencies of the stored 'asia' corpus,
+# scaled to unit length and assigned to the nearest centre.
+def _score_with_centers_sql() -> str:
+    from presswork.plans.analysis import _TEXT_SQL, _TOKENS_SQL, bucket_sql
+    from presswork.plans.topic import DECODED_MESSAGES_SQL
+
+    return f"""
+WITH stop AS (SELECT list(word) AS words FROM stop_words),
+store_docs AS (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store WHERE category = 'asia'),
+store_terms AS (SELECT doc_id, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
+                FROM store_docs, stop),
+msgs AS (SELECT msg_offset, link, {_TEXT_SQL} AS t FROM ({DECODED_MESSAGES_SQL})
+         WHERE msg_value IS NOT NULL AND NOT corrupt AND link IS NOT NULL),
+msg_terms AS (SELECT msg_offset, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
+              FROM msgs, stop),
+words AS (SELECT word FROM store_terms UNION SELECT word FROM msg_terms),{bucket_sql('words')},
+n AS (SELECT count(*) AS n_docs FROM store_docs),
+df AS (SELECT bucket, count(DISTINCT doc_id) AS df FROM store_terms JOIN buckets USING (word) GROUP BY bucket),
+tf AS (SELECT msg_offset, bucket, count(*) AS tf FROM msg_terms JOIN buckets USING (word) GROUP BY msg_offset, bucket),
+tfidf AS (SELECT tf.msg_offset, tf.bucket, tf.tf * ln((n.n_docs + 1.0) / (coalesce(df.df, 0) + 1.0)) AS tfidf
+          FROM tf LEFT JOIN df USING (bucket), n),
+norms AS (SELECT msg_offset, sqrt(sum(tfidf * tfidf)) AS norm FROM tfidf GROUP BY msg_offset),
+weights AS (SELECT msg_offset, bucket, CASE WHEN norm > 0 THEN tfidf / norm ELSE 0.0 END AS weight
+            FROM tfidf JOIN norms USING (msg_offset)),
+dense AS (SELECT m.msg_offset, m.link, list(coalesce(w.weight, 0.0) ORDER BY b.bucket) AS features
+          FROM msgs m CROSS JOIN (SELECT CAST(range AS INTEGER) AS bucket FROM range(20)) b
+          LEFT JOIN weights w ON w.msg_offset = m.msg_offset AND w.bucket = b.bucket
+          GROUP BY m.msg_offset, m.link),
+dist AS (SELECT dense.msg_offset, dense.link, c.cluster_id, list_distance(dense.features, c.center) AS distance
+         FROM dense CROSS JOIN cluster_centers c)
+SELECT msg_offset, link, cluster_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_offset ORDER BY distance, cluster_id) AS rn FROM dist)
+WHERE rn = 1
+"""
+
+
+SCORE_TOPIC_STREAM_WITH_CENTERS_SQL = _score_with_centers_sql()
