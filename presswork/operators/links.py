@@ -31,10 +31,24 @@ def distinct_links(allowed: DataFrame) -> DataFrame:
 
 
 def all_links(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Index links (kind 'index') and headline links (kind 'headline') of parsed pages."""
-    idx = index_links(parsed, base_url).withColumn("kind", F.lit("index"))
-    hl = headline_links(parsed).withColumn("kind", F.lit("headline"))
-    return idx.unionByName(hl).select("page_id", "kind", "pos", "url")
+    """Index links (kind 'index') and headline links (kind 'headline') of parsed pages.
+
+    Both kinds come out of one pass over the parsed pages (one ``explode`` of
+    a combined array), so each page is parsed once.
+    """
+
+    def entries(field: str, kind: str, prefix: str | None) -> F.Column:
+        return F.transform(
+            F.col(f"p.{field}"),
+            lambda href, pos: F.struct(
+                F.lit(kind).alias("kind"),
+                pos.cast("int").alias("pos"),
+                (F.concat(F.lit(prefix), href) if prefix is not None else href).alias("url"),
+            ),
+        )
+
+    both = F.concat(entries("index_hrefs", "index", base_url), entries("headline_hrefs", "headline", None))
+    return parsed.select("page_id", F.explode(both).alias("e")).select("page_id", "e.kind", "e.pos", "e.url")
 
 
 def seed_urls(
@@ -146,10 +160,7 @@ def archive_reachability(
     depth = 0
     while True:
         depth += 1
-        parsed = graph.parsed(frontier)
-        links = filter_domains(
-            index_links(parsed, base_url).unionByName(headline_links(parsed)), domain
-        ).select("url").distinct()
+        links = filter_domains(all_links(graph.parsed(frontier), base_url), domain).select("url").distinct()
         visited = reduce(DataFrame.unionByName, levels).select("url")
         frontier = checkpoint(links.join(visited, "url", "left_anti").withColumn("depth", F.lit(depth)))
         if frontier.isEmpty():
