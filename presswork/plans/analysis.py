@@ -7,6 +7,8 @@ matched exactly at the source.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,9 +140,14 @@ def cluster_top_terms(
     return corpus.top_terms(counts, "cluster_id", top)
 
 
-def default_model_path(spark: SparkSession, category: str = DEFAULT_CATEGORY) -> str:
-    """Where the cluster model of ``category`` lives in this session's work folder."""
-    return f"{work_root(spark)}/models/cluster-{category}"
+def default_model_path(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY) -> str:
+    """Where the cluster model of ``category`` trained on ``tables_dir`` lives in the work folder.
+
+    The path is keyed by the tables folder and the category, so models
+    trained on different data never stand in for each other.
+    """
+    key = hashlib.sha1(f"{tables_dir.rstrip('/')}|{category}".encode("utf-8")).hexdigest()[:16]
+    return f"{work_root(spark)}/models/cluster-{key}"
 
 
 def train_cluster_model_job(
@@ -155,7 +162,7 @@ def train_cluster_model_job(
     """Fit the cluster model on one category, save it (replacing an older one), label the documents."""
     docs = _documents(spark, tables_dir, category)
     model = clustering.fit_cluster_model(docs, _stop_words(spark, tables_dir), k, seed, num_features)
-    models.save_model(model, model_path or default_model_path(spark, category))
+    models.save_model(model, model_path or default_model_path(spark, tables_dir, category))
     return model.transform(docs).select("doc_id", F.col("prediction").cast("int").alias("prediction"))
 
 
@@ -196,7 +203,7 @@ def load_model(spark: SparkSession, tables_dir: str, model_path: str | None = No
     first if this session has none yet. An explicit path must hold a model.
     """
     if model_path is None:
-        model_path = default_model_path(spark)
+        model_path = default_model_path(spark, tables_dir)
         if not models.model_exists(spark, model_path):
             train_cluster_model_job(spark, tables_dir, model_path)
     model = models.load_model(model_path)

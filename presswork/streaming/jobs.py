@@ -151,7 +151,7 @@ def score_topic_stream(
     from presswork.plans.analysis import default_model_path, train_cluster_model_job
 
     if model_path is None:
-        model_path = default_model_path(spark)
+        model_path = default_model_path(spark, tables_dir)
         if not models.model_exists(spark, model_path):
             train_cluster_model_job(spark, tables_dir, model_path)
     model = models.load_model(model_path)
