@@ -256,20 +256,20 @@ def document_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 # empty text gives one empty token.
 
 _JOINED_SQL = "coalesce(array_to_string(list_filter(article, lambda x: x IS NOT NULL), ''), '')"
-_TEXT_SQL = f"regexp_replace(lower({_JOINED_SQL}), '[.,!?\\n]', ' ', 'g')"
+CLEAN_TEXT_SQL = f"regexp_replace(lower({_JOINED_SQL}), '[.,!?\\n]', ' ', 'g')"
 _TRIMMED_SQL = "regexp_replace(t, '[ \\t\\n\\x0B\\f\\r]+$', '')"
-_TOKENS_SQL = (
+TOKENS_SQL = (
     f"CASE WHEN t = '' THEN [''] WHEN {_TRIMMED_SQL} = '' THEN CAST([] AS VARCHAR[]) "
     f"ELSE regexp_split_to_array({_TRIMMED_SQL}, '[ \\t\\n\\x0B\\f\\r]') END"
 )
 
 JOIN_PARAGRAPHS_SQL = f"SELECT _id, {_JOINED_SQL} AS joined FROM article_store"
 
-NORMALIZE_TEXT_SQL = f"SELECT _id, {_TEXT_SQL} AS text FROM article_store"
+NORMALIZE_TEXT_SQL = f"SELECT _id, {CLEAN_TEXT_SQL} AS text FROM article_store"
 
-TO_CORPUS_SQL = f"SELECT _id AS doc_id, {_TEXT_SQL} AS text FROM article_store"
+TO_CORPUS_SQL = f"SELECT _id AS doc_id, {CLEAN_TEXT_SQL} AS text FROM article_store"
 
-TOKENIZE_SQL = f"SELECT doc_id, {_TOKENS_SQL} AS tokens FROM (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store)"
+TOKENIZE_SQL = f"SELECT doc_id, {TOKENS_SQL} AS tokens FROM (SELECT _id AS doc_id, {CLEAN_TEXT_SQL} AS t FROM article_store)"
 
 REMOVE_STOP_WORDS_SQL = f"""
 WITH stop AS (SELECT list(word) AS words FROM stop_words),
@@ -278,15 +278,15 @@ SELECT doc_id, list_filter(tokens, lambda x: NOT list_contains(stop.words, lower
 """
 
 CORPUS_VOCABULARY_SQL = f"""
-WITH docs AS (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store WHERE category = 'asia'),
-words AS (SELECT doc_id, unnest({_TOKENS_SQL}) AS word FROM docs)
+WITH docs AS (SELECT _id AS doc_id, {CLEAN_TEXT_SQL} AS t FROM article_store WHERE category = 'asia'),
+words AS (SELECT doc_id, unnest({TOKENS_SQL}) AS word FROM docs)
 SELECT word, count(*) AS n_occurrences, count(DISTINCT doc_id) AS n_docs FROM words WHERE word <> '' GROUP BY word
 """
 
 TOP_TERMS_PER_CATEGORY_SQL = f"""
 WITH stop AS (SELECT list(word) AS words FROM stop_words),
-docs AS (SELECT category, {_TEXT_SQL} AS t FROM article_store),
-terms AS (SELECT category, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS term
+docs AS (SELECT category, {CLEAN_TEXT_SQL} AS t FROM article_store),
+terms AS (SELECT category, unnest(list_filter({TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS term
           FROM docs, stop),
 counts AS (SELECT category, term, count(*) AS n FROM terms WHERE term <> '' GROUP BY category, term)
 SELECT category, rank, term, n FROM (
@@ -294,7 +294,7 @@ SELECT category, rank, term, n FROM (
 WHERE rank <= 10
 """
 
-WRITE_CORPUS_TEXT_SQL = f"SELECT '(' || _id || ',' || {_TEXT_SQL} || ')' AS line FROM article_store WHERE category = 'asia'"
+WRITE_CORPUS_TEXT_SQL = f"SELECT '(' || _id || ',' || {CLEAN_TEXT_SQL} || ')' AS line FROM article_store WHERE category = 'asia'"
 
 
 # MurmurHash3 (x86, 32-bit) of each word's UTF-8 bytes with seed 42, in
@@ -356,8 +356,8 @@ buckets AS (SELECT word, CAST(((CASE WHEN h >= 2147483648 THEN h - {_MOD32} ELSE
 def _terms_sql(where: str) -> str:
     return f"""
 stop AS (SELECT list(word) AS words FROM stop_words),
-docs AS (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store {where}),
-terms AS (SELECT doc_id, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
+docs AS (SELECT _id AS doc_id, {CLEAN_TEXT_SQL} AS t FROM article_store {where}),
+terms AS (SELECT doc_id, unnest(list_filter({TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
           FROM docs, stop),
 words AS (SELECT DISTINCT word FROM terms),{bucket_sql('words')},
 tf AS (SELECT doc_id, bucket, CAST(count(*) AS DOUBLE) AS tf FROM terms JOIN buckets USING (word) GROUP BY doc_id, bucket)"""

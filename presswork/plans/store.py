@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from presswork.config import DEFAULT_CATEGORY, DEFAULT_SPIDER, new_work_dir, table_path
 from presswork.operators import articles as ops
+from presswork.operators.corpus import to_corpus
 from presswork.operators.messages import encode_messages as encode_records
-from presswork.operators.messages import latest_update_per_link, good_updates
+from presswork.operators.messages import good_updates, latest_update_per_link
+from presswork.plans.topic import TOPIC_TO_STORE_INGEST_SQL
 from presswork.schemas import ARTICLE_FIELDS
 from presswork.sources import articles as store_io
+from presswork.sources import messages as msg_io
 from presswork.sources.tables import read_message_log, read_store
-from presswork.plans.topic import TOPIC_TO_STORE_INGEST_SQL
 
 
 def read_articles(
@@ -87,8 +89,6 @@ def publish_articles(
     ``_id`` of its row; the id travels beside the message, like a header, and
     is not part of the value.
     """
-    from presswork.sources import messages as msg_io
-
     location = location or new_work_dir(spark, "published")
     messages = encode_records(read_store(spark, tables_dir), spider, keep=("_id",))
     msg_io.publish(messages, fmt, location, options, id_col="_id")
@@ -99,8 +99,6 @@ def write_corpus_text(
     spark: SparkSession, tables_dir: str, location: str | None = None, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Dump one category's corpus as '(id,text)' lines and read them back."""
-    from presswork.operators.corpus import to_corpus
-
     location = location or new_work_dir(spark, "corpus-text")
     corpus = to_corpus(read_store(spark, tables_dir, category))
     store_io.write_corpus_lines(corpus, location)

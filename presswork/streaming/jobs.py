@@ -24,14 +24,16 @@ from presswork.operators.extract import extract_articles, parse_pages
 from presswork.operators.messages import (
     bad_message_reason,
     decode_messages,
+    encode_messages,
     latest_update_per_link,
     quarantine_reason,
     usable_messages,
     value_digest,
     with_decoded,
 )
-from presswork.operators.messages import encode_messages
 from presswork.operators.pages import is_success
+from presswork.plans.analysis import CLEAN_TEXT_SQL, TOKENS_SQL, bucket_sql, default_model_path, train_cluster_model_job
+from presswork.plans.topic import DECODED_MESSAGES_SQL
 from presswork.schemas import (
     ARTICLE_FIELDS,
     MESSAGE_LOG_SCHEMA,
@@ -39,8 +41,8 @@ from presswork.schemas import (
     STORED_ARTICLE_SCHEMA,
 )
 from presswork.sources import messages as msg_io
-from presswork.sources.articles import write_snapshot
 from presswork.sources import models
+from presswork.sources.articles import write_snapshot
 from presswork.sources.tables import (
     read_centers,
     read_file_stream,
@@ -148,8 +150,6 @@ def score_topic_stream(
     so stream scoring equals batch scoring. With no ``model_path`` the
     session's default model is used, trained first if missing.
     """
-    from presswork.plans.analysis import default_model_path, train_cluster_model_job
-
     if model_path is None:
         model_path = default_model_path(spark, tables_dir)
         if not models.model_exists(spark, model_path):
@@ -483,17 +483,14 @@ _PREVIEW_SCHEMA = T.StructType(
 # buckets, weighted by document frequencies of the stored 'asia' corpus,
 # scaled to unit length and assigned to the nearest centre.
 def _score_with_centers_sql() -> str:
-    from presswork.plans.analysis import _TEXT_SQL, _TOKENS_SQL, bucket_sql
-    from presswork.plans.topic import DECODED_MESSAGES_SQL
-
     return f"""
 WITH stop AS (SELECT list(word) AS words FROM stop_words),
-store_docs AS (SELECT _id AS doc_id, {_TEXT_SQL} AS t FROM article_store WHERE category = 'asia'),
-store_terms AS (SELECT doc_id, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
+store_docs AS (SELECT _id AS doc_id, {CLEAN_TEXT_SQL} AS t FROM article_store WHERE category = 'asia'),
+store_terms AS (SELECT doc_id, unnest(list_filter({TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
                 FROM store_docs, stop),
-msgs AS (SELECT msg_offset, link, {_TEXT_SQL} AS t FROM ({DECODED_MESSAGES_SQL})
+msgs AS (SELECT msg_offset, link, {CLEAN_TEXT_SQL} AS t FROM ({DECODED_MESSAGES_SQL})
          WHERE msg_value IS NOT NULL AND NOT corrupt AND link IS NOT NULL),
-msg_terms AS (SELECT msg_offset, unnest(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
+msg_terms AS (SELECT msg_offset, unnest(list_filter({TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS word
               FROM msgs, stop),
 words AS (SELECT word FROM store_terms UNION SELECT word FROM msg_terms),{bucket_sql('words')},
 n AS (SELECT count(*) AS n_docs FROM store_docs),
