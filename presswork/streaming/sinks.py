@@ -7,8 +7,8 @@ and readers of the folder see only committed files.
 Results that depend on earlier batches (de-duplication, upserts, running
 counts) go through ``foreachBatch`` into a *batch log*: a Parquet table
 partitioned by ``batch_id``. A micro-batch replayed after a failure carries
-the same id and overwrites only its own partition (dynamic partition
-overwrite), so every batch lands exactly once.
+the same id; if its folder already committed the replay writes nothing, so
+every batch lands once and no file is ever overwritten.
 """
 
 from __future__ import annotations
@@ -27,14 +27,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of the log at ``path``."""
-    (
-        df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL, *partition_cols)
-        .parquet(path)
-    )
+    """Write one micro-batch's rows as the folder ``batch_id=<id>`` of the log at ``path``.
+
+    A micro-batch whose folder already committed (Spark's job commit wrote
+    ``_SUCCESS``) was landed by an earlier attempt, so a replay writes
+    nothing; otherwise the rows are appended. Nothing is ever overwritten or
+    deleted.
+    """
+    dest = f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}"
+    if path_exists(df.sparkSession, f"{dest}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(dest)
 
 
 def read_batch_log(
