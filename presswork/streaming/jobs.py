@@ -106,13 +106,13 @@ def archive_raw_messages(
 ) -> DataFrame:
     """Land every raw message, unchanged, in a table partitioned by UTC arrival day.
 
-    Rows are clustered by day before the sink, so each micro-batch writes one
-    file per day it touches (not one per task and day), and different days
-    are written in parallel.
+    Each task writes the rows it read, with no shuffle, so a day that carries
+    most of the traffic is spread over all writer tasks. A micro-batch writes
+    at most one file per task and day it touches.
     """
     target = _target(spark, target, "raw-archive")
     stream = (source or table_log_source(tables_dir)).read(spark)
-    out = stream.withColumn("day", utc_day(F.col("msg_timestamp"))).repartition("day")
+    out = stream.withColumn("day", utc_day(F.col("msg_timestamp")))
     await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint", partition_cols=("day",)))
     schema = T.StructType(MESSAGE_LOG_SCHEMA.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(f"{target}/data")
