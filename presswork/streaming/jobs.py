@@ -106,13 +106,15 @@ def archive_raw_messages(
 ) -> DataFrame:
     """Land every raw message, unchanged, in a table partitioned by UTC arrival day.
 
-    Each task writes the rows it read, with no shuffle, so a day that carries
-    most of the traffic is spread over all writer tasks. A micro-batch writes
-    at most one file per task and day it touches.
+    Each micro-batch is range-partitioned by ``(day, msg_offset)`` before the
+    sink: every writer task covers a contiguous run of days, so a batch
+    writes about one file per day (plus one per task), and a day carrying
+    most of the traffic is split by offset across several tasks instead of
+    landing on one.
     """
     target = _target(spark, target, "raw-archive")
     stream = (source or table_log_source(tables_dir)).read(spark)
-    out = stream.withColumn("day", utc_day(F.col("msg_timestamp")))
+    out = stream.withColumn("day", utc_day(F.col("msg_timestamp"))).repartitionByRange("day", "msg_offset")
     await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint", partition_cols=("day",)))
     schema = T.StructType(MESSAGE_LOG_SCHEMA.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(f"{target}/data")
