@@ -54,7 +54,7 @@ def test_paragraph_text_nodes():
     assert parse_page(ARTICLE)["paragraphs"] == ["Advertisement", "Trade ", " rose & fell.", "Tail"]
 
 
-def test_paragraph_rules_from_the_contract_example():
+def test_paragraph_rules_example():
     html = "<p>Trade <a>talks</a> rose &amp; fell.</p><p></p><p><b>Bold<br><p>Tail</p>"
     assert parse_page(html)["paragraphs"] == ["Trade ", " rose & fell.", "Tail"]
 
