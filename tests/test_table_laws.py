@@ -85,3 +85,17 @@ def test_console_preview_shows_first_rows_of_each_batch(spark, sf001, workdir):
     assert 0 < len(offsets) <= 10
     all_offsets = sorted(r.msg_offset for r in spark.read.parquet(f"{sf001}/news_topic.parquet").select("msg_offset").collect())
     assert offsets == all_offsets[: len(offsets)]
+
+
+def test_approximate_search_scores_fewer_pairs(spark, sf001):
+    from presswork.operators import embeddings
+    from presswork.sources.tables import read_probe_words, read_word_vectors
+
+    vocab = embeddings.nonzero(read_word_vectors(spark, sf001))
+    probes = read_probe_words(spark, sf001).where(F.col("word").isNotNull())
+    queries = probes.select(F.col("word").alias("qword")).distinct().join(
+        vocab.select(F.col("word").alias("qword"), F.col("vector").alias("qvec")), "qword"
+    )
+    every = embeddings.candidate_pairs(queries, vocab, planes=0, tables=1)
+    assert every == queries.count() * vocab.count()
+    assert embeddings.candidate_pairs(queries, vocab, planes=4, tables=4) < 0.5 * every
