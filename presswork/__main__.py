@@ -80,6 +80,7 @@ JOBS = {
     "read_messages": streams.read_messages,
     "archive_raw_messages": streams.archive_raw_messages,
     "stream_quarantine_messages": streams.stream_quarantine_messages,
+    "publish_articles_stream": streams.publish_articles_stream,
     "stream_dedupe_messages": streams.stream_dedupe_messages,
     "topic_to_store_ingest": streams.topic_to_store_ingest,
     "stream_category_counts": streams.stream_category_counts,
