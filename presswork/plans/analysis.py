@@ -38,29 +38,35 @@ def _stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def join_paragraphs(spark: SparkSession, tables_dir: str, sep: str = "") -> DataFrame:
+    """Each stored article's paragraphs joined in order (no separator by default); null or empty gives ''."""
     return corpus.joined_paragraphs(read_store(spark, tables_dir), sep)
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored article's joined text, lower-cased, with . , ! ? and newlines turned into single spaces."""
     return corpus.normalized_text(read_store(spark, tables_dir))
 
 
 def to_corpus(spark: SparkSession, tables_dir: str, category: str | None = None) -> DataFrame:
+    """The stored articles (optionally one category) as a corpus of document id and cleaned text."""
     return corpus.to_corpus(read_store(spark, tables_dir, category))
 
 
 def tokenize(spark: SparkSession, tables_dir: str, drop_empty: bool = False) -> DataFrame:
+    """Every document's tokens: lower-cased text split at each whitespace character, inner empty tokens kept."""
     docs = corpus.to_corpus(read_store(spark, tables_dir))
     return corpus.tokenize(docs, drop_empty).select("doc_id", "tokens")
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens without the stop words of the stop-word table, ignoring case."""
     docs = corpus.tokenize(corpus.to_corpus(read_store(spark, tables_dir)))
     terms = corpus.remove_stop_words(docs, _stop_words(spark, tables_dir))
     return terms.select("doc_id", F.col("terms").alias("tokens"))
 
 
 def hashed_tf(spark: SparkSession, tables_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """Term counts per document and hash bucket, for every stored article; colliding terms add up."""
     docs = _documents(spark, tables_dir, None)
     counted = features.hashed_counts(docs, _stop_words(spark, tables_dir), num_features)
     return features.hashed_tf(counted)
@@ -75,6 +81,7 @@ def _fitted(spark, tables_dir, category, num_features):
 def document_frequency(
     spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY, num_features: int = DEFAULT_NUM_FEATURES
 ) -> DataFrame:
+    """Documents per hash bucket and its IDF over one category's corpus, for every bucket."""
     _, model = _fitted(spark, tables_dir, category, num_features)
     return features.document_frequency(model)
 
@@ -82,6 +89,7 @@ def document_frequency(
 def tf_idf(
     spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY, num_features: int = DEFAULT_NUM_FEATURES
 ) -> DataFrame:
+    """One category's hashed term counts weighted by inverse document frequency over that category."""
     docs, model = _fitted(spark, tables_dir, category, num_features)
     return features.long_form(model.transform(docs), "doc_id", {"tf": "raw_features", "tfidf": "tfidf"})
 
@@ -89,6 +97,7 @@ def tf_idf(
 def normalize_vectors(
     spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY, num_features: int = DEFAULT_NUM_FEATURES
 ) -> DataFrame:
+    """One category's TF-IDF weights scaled to unit Euclidean length per document."""
     docs, model = _fitted(spark, tables_dir, category, num_features)
     long = features.long_form(model.transform(docs), "doc_id", {"tf": "raw_features", "weight": "features"})
     return long.select("doc_id", "bucket", "weight")
@@ -97,6 +106,7 @@ def normalize_vectors(
 def document_features(
     spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY, num_features: int = DEFAULT_NUM_FEATURES
 ) -> DataFrame:
+    """One category's documents as dense 20-bucket unit TF-IDF vectors, as the cluster model sees them."""
     docs, model = _fitted(spark, tables_dir, category, num_features)
     return features.dense_features(model.transform(docs))
 
@@ -111,6 +121,7 @@ def _assigned(spark, tables_dir, category, num_features):
 def assign_clusters(
     spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY, num_features: int = DEFAULT_NUM_FEATURES
 ) -> DataFrame:
+    """One category's documents with their nearest saved cluster centre and its distance."""
     _, _, centers, points = _assigned(spark, tables_dir, category, num_features)
     return clustering.assign_to_centers(points, centers).select("doc_id", "cluster_id", "distance")
 
@@ -118,6 +129,7 @@ def assign_clusters(
 def cluster_sizes_given_centers(
     spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY, num_features: int = DEFAULT_NUM_FEATURES
 ) -> DataFrame:
+    """Documents of one category per saved cluster centre, 0 for centres that get none."""
     _, _, centers, points = _assigned(spark, tables_dir, category, num_features)
     return clustering.cluster_sizes(clustering.assign_to_centers(points, centers), centers)
 
@@ -225,11 +237,13 @@ def category_topic_sizes(spark: SparkSession, tables_dir: str, model_path: str |
 
 
 def corpus_vocabulary(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Distinct words of one category's corpus with occurrence and document counts."""
     docs = corpus.to_corpus(read_store(spark, tables_dir, category))
     return corpus.corpus_vocabulary(corpus.tokenize(docs, drop_empty=True))
 
 
 def top_terms_per_category(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The most frequent non-stop-word terms of each stored category."""
     store = read_store(spark, tables_dir)
     docs = store.select("category", F.col("_id").alias("doc_id"), F.col("article"))
     docs = docs.select("category", "doc_id", corpus_text(F.col("article")).alias("text"))
@@ -238,6 +252,7 @@ def top_terms_per_category(spark: SparkSession, tables_dir: str, top: int = 10)
 
 
 def approx_distinct_terms_per_category(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct non-stop-word terms per stored category."""
     store = read_store(spark, tables_dir)
     docs = store.select("category", corpus_text(F.col("article")).alias("text"))
     terms = corpus.remove_stop_words(corpus.tokenize(docs), _stop_words(spark, tables_dir))
@@ -245,6 +260,7 @@ def approx_distinct_terms_per_category(spark: SparkSession, tables_dir: str, rsd
 
 
 def document_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of document length in tokens per stored category."""
     store = read_store(spark, tables_dir)
     docs = store.select("category", corpus_text(F.col("article")).alias("text"))
     return corpus.length_quantiles(corpus.tokenize(docs, drop_empty=True), "category")

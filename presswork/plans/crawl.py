@@ -39,46 +39,56 @@ def read_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest successful fetch of every fetched URL, with the URL's fetch count."""
     return page_ops.latest_page_per_url(read_pages(spark, tables_dir))
 
 
 def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs with failed fetches: how many, the latest status and whether a later fetch succeeded."""
     return page_ops.fetch_failures(read_pages(spark, tables_dir))
 
 
 def url_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetch with the category derived from its URL."""
     return read_pages(spark, tables_dir).select("page_id", "url", url_category(F.col("url")).alias("category"))
 
 
 def index_links(spark: SparkSession, tables_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Month-listing links of every successful fetch's year-index block, base URL prepended."""
     return extract.index_links(_parsed_success(spark, tables_dir), base_url)
 
 
 def headline_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article links of every successful fetch's headlines list, as written."""
     return extract.headline_links(_parsed_success(spark, tables_dir))
 
 
 def meta_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, byline and date from the first hdl, byl and dat meta tags of every successful fetch."""
     return extract.meta_fields(_parsed_success(spark, tables_dir))
 
 
 def paragraph_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text nodes directly inside paragraphs of every successful fetch, in page order."""
     return extract.paragraph_texts(_parsed_success(spark, tables_dir))
 
 
 def extract_articles(spark: SparkSession, tables_dir: str, strict: bool = True) -> DataFrame:
+    """One article record per successful fetch that has all three meta tags."""
     return extract.extract_articles(_parsed_success(spark, tables_dir), strict)
 
 
 def filter_domains(
     spark: SparkSession, tables_dir: str, base_url: str = DEFAULT_BASE_URL, domain: str = DEFAULT_ALLOWED_DOMAIN
 ) -> DataFrame:
+    """Index and headline links whose host is the archive domain or one of its subdomains."""
     return links.filter_domains(links.all_links(_parsed_success(spark, tables_dir), base_url), domain)
 
 
 def distinct_links(
     spark: SparkSession, tables_dir: str, base_url: str = DEFAULT_BASE_URL, domain: str = DEFAULT_ALLOWED_DOMAIN
 ) -> DataFrame:
+    """Distinct allowed links with how often each was listed."""
     return links.distinct_links(filter_domains(spark, tables_dir, base_url, domain))
 
 
@@ -90,6 +100,7 @@ def walk_archive(
     base_url: str = DEFAULT_BASE_URL,
     domain: str = DEFAULT_ALLOWED_DOMAIN,
 ) -> DataFrame:
+    """URLs reached from the seed indexes in two hops, with hop and whether a page is stored."""
     return links.walk_archive(read_pages(spark, tables_dir), seeds, seed_pattern, base_url, domain)
 
 
@@ -101,15 +112,18 @@ def archive_reachability(
     base_url: str = DEFAULT_BASE_URL,
     domain: str = DEFAULT_ALLOWED_DOMAIN,
 ) -> DataFrame:
+    """Every URL reachable from the seed indexes at any depth, with its smallest hop count."""
     return links.archive_reachability(read_pages(spark, tables_dir), seeds, seed_pattern, base_url, domain)
 
 
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reached URLs without a successful fetch, with the status of their latest fetch: the next fetch list."""
     pages = read_pages(spark, tables_dir)
     return links.crawl_frontier(links.walk_archive(pages), pages)
 
 
 def repeated_listing_links(spark: SparkSession, tables_dir: str, domain: str = DEFAULT_ALLOWED_DOMAIN) -> DataFrame:
+    """Article links listed two or more times across the current month listings."""
     return links.repeated_listing_links(read_pages(spark, tables_dir), domain)
 
 

@@ -33,34 +33,42 @@ def read_articles(
 
 
 def filter_category(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Stored articles of one category, matched exactly."""
     return ops.filter_category(read_store(spark, tables_dir), category).select("_id", "link", "category")
 
 
 def tag_source(spark: SparkSession, tables_dir: str, spider: str = DEFAULT_SPIDER) -> DataFrame:
+    """Stored articles with the producer's name added."""
     return ops.tag_source(read_store(spark, tables_dir), spider)
 
 
 def validate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stored article is valid, and the names of its missing fields."""
     return ops.validate_articles(read_store(spark, tables_dir)).select("_id", "valid", "missing")
 
 
 def rejected_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored articles missing each required field, and missing any."""
     return ops.rejected_article_counts(read_store(spark, tables_dir))
 
 
 def category_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored articles and distinct links per category, compared byte for byte."""
     return ops.category_article_counts(read_store(spark, tables_dir))
 
 
 def articles_per_publication_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored articles and distinct links per publication day read from the date text."""
     return ops.articles_per_publication_day(read_store(spark, tables_dir))
 
 
 def dedupe_store_by_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest stored version of every link, with how many copies the link has."""
     return ops.dedupe_store_by_link(read_store(spark, tables_dir))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str, spider: str = DEFAULT_SPIDER) -> DataFrame:
+    """Every stored article as a keyless JSON message, shown with its id."""
     return encode_records(read_store(spark, tables_dir), spider, keep=("_id",))
 
 

@@ -22,6 +22,7 @@ def quarantine_messages(spark: SparkSession, tables_dir: str, target: str | None
 
 
 def most_updated_links(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """The links with the most usable messages, with their versions and time range."""
     return ops.most_updated_links(read_message_log(spark, tables_dir), top)
 
 

@@ -430,6 +430,7 @@ def _decoded_usable_any_link(stream: DataFrame) -> DataFrame:
 
 
 def read_category_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current counts per category from the batch log of the running counts."""
     log = read_batch_log(spark, log_path, _COUNT_LOG)
     latest = log.groupBy("category", "link").agg(F.max(F.struct(BATCH_COL, "n")).alias("last"))
     return latest.groupBy("category").agg(
