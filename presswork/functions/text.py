@@ -76,6 +76,7 @@ def missing_fields(fields: list[str] | None = None) -> Column:
 
 
 def any_field_missing(fields: list[str] | None = None) -> Column:
+    """True when any record field is null, '' or an empty array."""
     names = fields or ARTICLE_FIELDS
     out = F.lit(False)
     for n in names:

@@ -22,10 +22,12 @@ def to_corpus(articles: DataFrame, sep: str = "", id_col: str = "_id") -> DataFr
 
 
 def joined_paragraphs(articles: DataFrame, sep: str = "") -> DataFrame:
+    """``(_id, joined)``: each article's paragraphs joined with ``sep``."""
     return articles.select("_id", join_paragraphs(F.col("article"), sep).alias("joined"))
 
 
 def normalized_text(articles: DataFrame, sep: str = "") -> DataFrame:
+    """``(_id, text)``: each article's joined paragraphs, cleaned."""
     return articles.select("_id", normalize_text(join_paragraphs(F.col("article"), sep)).alias("text"))
 
 
@@ -48,10 +50,12 @@ def stop_words_remover(stop_words: list[str], input_col: str = "tokens", output_
 
 
 def tokenize(corpus: DataFrame, drop_empty: bool = False) -> DataFrame:
+    """Add ``tokens`` to a corpus of ``(doc_id, text)``."""
     return tokenizer(drop_empty=drop_empty).transform(corpus)
 
 
 def remove_stop_words(tokens: DataFrame, stop_words: list[str], output_col: str = "terms") -> DataFrame:
+    """Add the stop-word-free ``terms`` (or ``output_col``) to rows with ``tokens``."""
     return stop_words_remover(stop_words, "tokens", output_col).transform(tokens)
 
 

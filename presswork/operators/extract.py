@@ -21,6 +21,7 @@ META_NAMES = ("hdl", "byl", "dat")
 
 
 def successful_fetches(pages: DataFrame) -> DataFrame:
+    """Fetches with status 200 and a body."""
     return pages.where(is_success())
 
 
@@ -52,10 +53,12 @@ def headline_links(parsed: DataFrame) -> DataFrame:
 
 
 def meta_fields(parsed: DataFrame) -> DataFrame:
+    """``(page_id, title, author, date)`` of parsed pages."""
     return parsed.select("page_id", "p.title", "p.author", "p.date")
 
 
 def paragraph_texts(parsed: DataFrame) -> DataFrame:
+    """``(page_id, paragraphs)`` of parsed pages."""
     return parsed.select("page_id", F.col("p.paragraphs").alias("paragraphs"))
 
 

@@ -107,4 +107,5 @@ def write_corpus_lines(corpus: DataFrame, location: str) -> None:
 
 
 def read_corpus_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Read a corpus dump back as ``line`` rows, splitting at newlines only."""
     return spark.read.option("lineSep", "\n").text(location).select(F.col("value").alias("line"))

@@ -57,6 +57,7 @@ def model_versions(spark: SparkSession, path: str) -> list[str]:
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
+    """True when a completely saved model exists below ``path``."""
     return bool(model_versions(spark, path))
 
 

@@ -71,26 +71,32 @@ def read_store(spark: SparkSession, tables_dir: str, category: str | None = None
 
 
 def read_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log table: one row per message."""
     return read_table(spark, table_path(tables_dir, "news_topic"), schemas.MESSAGE_LOG_SCHEMA)
 
 
 def read_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved cluster centres."""
     return read_table(spark, table_path(tables_dir, "cluster_centers"), schemas.CENTERS_SCHEMA)
 
 
 def read_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved word vectors."""
     return read_table(spark, table_path(tables_dir, "word_vectors"), schemas.WORD_VECTORS_SCHEMA)
 
 
 def read_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stop-word list."""
     return read_table(spark, table_path(tables_dir, "stop_words"), schemas.STOP_WORDS_SCHEMA)
 
 
 def read_probe_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words to look up neighbours for."""
     return read_table(spark, table_path(tables_dir, "probe_words"), schemas.PROBE_WORDS_SCHEMA)
 
 
 def read_probe_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token lists to embed."""
     return read_table(spark, table_path(tables_dir, "probe_sentences"), schemas.PROBE_SENTENCES_SCHEMA)
 
 

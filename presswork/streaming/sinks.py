@@ -21,6 +21,7 @@ BATCH_COL = "batch_id"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
