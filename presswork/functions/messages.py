@@ -11,6 +11,7 @@ from presswork.schemas import ARTICLE_FIELDS, MESSAGE_VALUE_SCHEMA
 _CORRUPT = "_corrupt_record"
 _DECODE_SCHEMA = T.StructType(MESSAGE_VALUE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 DECODED_FIELDS = [f.name for f in MESSAGE_VALUE_SCHEMA.fields]
+_STRING_FIELDS = [f for f in DECODED_FIELDS if f != "article"]
 
 
 def encode_value(spider: Column | None = None) -> Column:
@@ -40,5 +41,17 @@ def decode_value(value: Column) -> Column:
     parsed = F.from_json(
         value, _DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
+    # Spark's JSON reader turns a number, boolean or object in a string field
+    # into its text; the value's own JSON types (as a variant) catch those.
+    variant = F.try_parse_json(value)
+    wrong = {
+        f: F.coalesce(~F.schema_of_variant(F.variant_get(variant, f"$.{f}", "variant")).isin("STRING", "VOID"), F.lit(False))
+        for f in _STRING_FIELDS
+    }
     corrupt = value.isNotNull() & (parsed.isNull() | parsed.getField(_CORRUPT).isNotNull())
-    return F.struct(*[parsed.getField(f).alias(f) for f in DECODED_FIELDS], corrupt.alias("corrupt"))
+    for w in wrong.values():
+        corrupt = corrupt | (value.isNotNull() & w)
+    fields = [
+        (F.when(~wrong[f], parsed.getField(f)) if f in wrong else parsed.getField(f)).alias(f) for f in DECODED_FIELDS
+    ]
+    return F.struct(*fields, corrupt.alias("corrupt"))

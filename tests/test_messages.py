@@ -83,3 +83,12 @@ def test_most_updated_links_ranks_by_count_then_link(spark):
     vals.append(vals[0])
     got = [(r.rank, r.link, r.n_messages, r.n_versions) for r in messages.most_updated_links(_log(spark, vals), 2).collect()]
     assert got == [(1, "b", 3, 2), (2, "a", 2, 2)]
+
+
+def test_non_string_values_in_string_fields_are_corrupt(spark):
+    # Made-up values with a number, a boolean and an object where strings belong.
+    values = ['{"title":5,"link":"a"}', '{"author":true}', '{"date":{"d":1}}', '{"title":null,"link":"b"}']
+    got = messages.decode_messages(_log(spark, values)).orderBy("msg_offset").collect()
+    assert [r.corrupt for r in got] == [True, True, True, False]
+    assert got[0].title is None and got[0].link == "a"
+    assert got[3].link == "b"
