@@ -2,8 +2,8 @@
 
 Merging pairs one by one takes quadratic time on long pieces. Here the longest
 vocabulary entry is matched at each position and kept if it may stand next to
-the token before it, that is, if merging the two tokens' bytes by rank gives
-exactly those two tokens. Otherwise a shorter match is tried, or the last token
+the token before it, that is, if no merge across their border comes before the
+merges inside them. Otherwise a shorter match is tried, or the last token
 is taken back. A sequence in which all neighbours are compatible is the one that
 the merges would give, each position is given up at most once, and verdicts on
 pairs are remembered, so the time is linear in the length of the piece.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -28,7 +29,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Text is cut into pieces by this pattern before any bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces and pair verdicts that a worker remembers.
-MEMORY = 1 << 17
+MEMORY = 1 << 18
 
 
 class BytePairs:
@@ -38,6 +39,12 @@ class BytePairs:
         entries = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
+        # The next longest vocabulary entry that each one begins with; -1 for single bytes.
+        self.shorter = {
+            rank: next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), -1)
+            for rank, token in self.tokens.items()
+        }
         # One character per byte, as the automaton works on strings.
         self.matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, rank in self.ranks.items():
@@ -47,52 +54,69 @@ class BytePairs:
         self.compatible = lru_cache(MEMORY)(self._compatible)
         self.encode_piece = lru_cache(MEMORY)(self._encode_piece)
 
-    def merge(self, data: bytes) -> list[int]:
-        """Merge by rank, lowest first; only for the few bytes of two tokens."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+    def _last_merge(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two parts that merging by rank joins last to make this token; None for bytes and for tokens it never makes."""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
             rank, i = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == len(self.ranks):
-                break
+                return None
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
+        return tuple(parts) if len(parts) == 2 else None
 
-    def _compatible(self, left: int, right: int) -> bool:
-        return self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-
-    def _longest(self, text: str, start: int) -> int:
-        return next(self.matcher.iter_long(text, start))[1]
+    @lru_cache(None)
+    def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
+        """What has stood at the token's left (0) or right (1) edge while it was made, each with the rank of the merge that took it in."""
+        parts, until = [(token, len(self.ranks))], token
+        while merged := self._last_merge(until):
+            parts.append((merged[side], self.ranks[until]))
+            until = merged[side]
+        return parts if len(until) == 1 else []
 
-    def _shorter(self, token: int) -> int | None:
-        """The next longest vocabulary entry that ``token`` begins with."""
-        data = self.tokens[token]
-        return next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), None)
+    def _compatible(self, left: int, right: int) -> bool:
+        """Whether merging the two tokens' bytes gives these tokens again.
+
+        It does unless something at the border merges before either side is
+        taken into its own token; of merges of equal rank, the leftmost is first.
+        """
+        befores, afters = self._edge(self.tokens[left], 1), self._edge(self.tokens[right], 0)
+        rank_of, never = self.ranks.get, len(self.ranks)
+        for before, taken_left in befores:
+            for after, taken_right in afters:
+                rank = rank_of(before + after, never)
+                if rank < taken_left and rank <= taken_right and rank != never:
+                    return False
+        return bool(befores and afters)
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode()
         if data in self.ranks:
             return (self.ranks[data],)
-        text, found, at = data.decode("latin-1"), [], 0
-        given_up = bytearray(len(data) + 1)
-        token = self._longest(text, 0)
-        while at < len(data):
-            end = at + len(self.tokens[token])
-            if not given_up[end] and (not found or self.compatible(found[-1], token)):
+        sizes, shorter, compatible = self.sizes, self.shorter, self.compatible
+        text, match = data.decode("latin-1"), self.matcher.iter_long
+        # Longest matches one after the other; places that lie between them are looked up when they are needed.
+        longest = {end + 1 - sizes[token]: token for end, token in match(text)}
+        found, at, last = [], 0, len(data)
+        given_up = bytearray(last + 1)
+        token = longest[0]
+        while True:
+            end = at + sizes[token]
+            if not given_up[end] and (not found or compatible(found[-1], token)):
                 found.append(token)
+                if end == last:
+                    return tuple(found)
                 at = end
-                token = self._longest(text, at) if at < len(data) else token
-            elif (shorter := self._shorter(token)) is not None:
-                token = shorter
+                token = longest[at] if at in longest else next(match(text, at))[1]
+            elif (token_before := shorter[token]) >= 0:
+                token = token_before
             else:
                 given_up[at] = 1
                 token = found.pop()
-                at -= len(self.tokens[token])
-        return tuple(found)
+                at -= sizes[token]
 
     def encode(self, text: str) -> list[int]:
         """Token ids of the whole text; strings of special tokens are ordinary text."""
-        encode = self.encode_piece
-        return [token for piece in self.pieces(text) for token in encode(piece)]
+        return list(chain.from_iterable(map(self.encode_piece, self.pieces(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
