@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presswork.config import checkpoint, new_work_dir
+from presswork.config import new_work_dir
+from presswork.llm.stored import stored
 from presswork.llm.words import read_table
 from presswork.operators.joins import broadcast_if_small
 
@@ -52,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, compression: str = COMPRESSION)
         .filter("pages > 1")
         .drop("pages")
     )
-    joined = sized.join(broadcast_if_small(checkpoint(repeated)), "digest", "left")
+    joined = sized.join(broadcast_if_small(stored(repeated)), "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.col("first").isNotNull())
 
     def header(name: str, value) -> F.Column:
@@ -112,11 +113,11 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def follow_links(candidates: DataFrame, first: int) -> DataFrame:
     """The rows of ``(file, at, next)`` that are reached from place ``first`` of their file."""
-    nodes = checkpoint(candidates.select("file", "at", "next", (F.col("at") == first).alias("reached")))
+    nodes = stored(candidates.select("file", "at", "next", (F.col("at") == first).alias("reached")))
     while nodes.filter("reached and next is not null").limit(1).count():
         ahead = nodes.select("file", F.col("at").alias("next"), F.col("next").alias("after"))
         marked = nodes.filter("reached").select("file", F.col("next").alias("at"), F.lit(True).alias("now"))
-        nodes = checkpoint(
+        nodes = stored(
             nodes.join(marked, ["file", "at"], "left")
             .join(ahead, ["file", "next"], "left")
             .select("file", "at", F.col("after").alias("next"), (F.col("reached") | F.coalesce("now", F.lit(False))).alias("reached"))
@@ -136,7 +137,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     parsed = chunks.select(*split, F.col("value").cast("binary")).mapInArrow(_candidates, _CANDIDATE)
 
     # A split starts where those before it end.
-    narrow = checkpoint(parsed.select("file", "block", "at", "size", "next"))
+    narrow = stored(parsed.select("file", "block", "at", "size", "next"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = narrow.groupBy("file", "block").agg(F.sum("size").alias("size")).select(
         "file", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start")
@@ -144,7 +145,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     placed = narrow.join(starts, ["file", "block"]).select(
         "file", "block", F.col("at").alias("in_split"), (F.col("start") + F.col("at")).alias("at"), (F.col("start") + F.col("next")).alias("next")
     )
-    placed = checkpoint(placed)
+    placed = stored(placed)
     records = follow_links(placed, len(MAGIC)).withColumn("record", F.col("at"))
 
     # What lies between one record and the next belongs to the first, magic lines included.
