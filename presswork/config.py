@@ -9,6 +9,7 @@ laptop runs work without configuration.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -53,7 +54,7 @@ def work_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that all executors share"
         )

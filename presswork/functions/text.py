@@ -24,9 +24,14 @@ def join_paragraphs(article: Column, sep: str = "") -> Column:
     return F.coalesce(F.array_join(article, sep), F.lit(""))
 
 
+def lower_each(text: Column) -> Column:
+    """Lower-case character by character: a capital sigma gives the same letter at the end of a word as elsewhere."""
+    return F.lower(F.translate(text, "Σ", "σ"))
+
+
 def normalize_text(text: Column) -> Column:
     """Lower-case, then replace each . , ! ? and newline with exactly one space."""
-    return F.regexp_replace(F.lower(text), CLEAN_PUNCTUATION, " ")
+    return F.regexp_replace(lower_each(text), CLEAN_PUNCTUATION, " ")
 
 
 def corpus_text(article: Column, sep: str = "") -> Column:

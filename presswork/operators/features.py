@@ -29,9 +29,9 @@ def cleaning_stage(sep: str = "") -> SQLTransformer:
     pattern = CLEAN_PUNCTUATION.replace("\n", "\\n")
     return SQLTransformer(
         statement=(
-            "SELECT *, regexp_replace(lower(coalesce(array_join(article, '"
+            "SELECT *, regexp_replace(lower(translate(coalesce(array_join(article, '"
             + sep_sql
-            + "'), '')), '"
+            + "'), ''), 'Σ', 'σ')), '"
             + pattern
             + "', ' ') AS text FROM __THIS__"
         )

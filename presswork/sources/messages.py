@@ -20,7 +20,7 @@ ENVELOPE_SCHEMA = "key string, value string, id string"
 def _kafka_frame(messages: DataFrame, id_col: str | None) -> DataFrame:
     cols = [F.col("msg_key").cast("string").alias("key"), F.col("msg_value").alias("value")]
     if id_col:
-        header = F.struct(F.lit("id").alias("key"), F.col(id_col).cast("binary").alias("value"))
+        header = F.struct(F.lit("id").alias("key"), F.col(id_col).cast("string").cast("binary").alias("value"))
         cols.append(F.array(header).alias("headers"))
     return messages.select(*cols)
 

@@ -100,14 +100,7 @@ def read_probe_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "probe_sentences"), schemas.PROBE_SENTENCES_SCHEMA)
 
 
-# A stop list is a model parameter that Spark ML keeps on the driver; refuse
-# anything that is not plainly a word list.
-MAX_STOP_WORDS = 100_000
-
-
 def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """Collect a stop-word table (checked to be small) into a Python list."""
-    rows = stop_words.where(F.col("word").isNotNull()).select("word").limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list holds more than {MAX_STOP_WORDS} words")
+    """The whole stop list; Spark ML keeps it on the driver as a parameter of the model."""
+    rows = stop_words.where(F.col("word").isNotNull()).select("word").distinct().collect()
     return sorted({r["word"] for r in rows})
