@@ -18,6 +18,7 @@ from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,7 @@ class BytePairs:
         entries = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.by_rank = pa.array([self.tokens.get(rank) for rank in range(max(self.tokens) + 1)], pa.large_binary())
         self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
         # The next longest vocabulary entry that each one begins with; -1 for single bytes.
         self.shorter = {
@@ -118,8 +120,10 @@ class BytePairs:
         """Token ids of the whole text; strings of special tokens are ordinary text."""
         return list(chain.from_iterable(map(self.encode_piece, self.pieces(text))))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of token ids; none for a null."""
+        tokens = pa.LargeListArray.from_arrays(lists.offsets.cast(pa.int64()), self.by_rank.take(lists.values))
+        return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
 
 @lru_cache(2)
@@ -144,7 +148,8 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
         own = _loaded(vocabulary.value)
         return pa.array((own.encode(t.as_py() or "") for t in texts), pa.list_(pa.int32()))
 
-    return ids(text)
+    # Declared non-deterministic so that the optimizer never copies the call: each text is encoded once.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: Broadcast) -> Column:
@@ -152,8 +157,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("binary")
     def data(lists: pa.Array) -> pa.Array:
-        own = _loaded(vocabulary.value)
-        return pa.array((own.decode(x.values.to_pylist() if x.is_valid else []) for x in lists), pa.binary())
+        return _loaded(vocabulary.value).decode(lists)
 
     return data(ids)
 

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from llm.rows import documents
@@ -37,7 +38,7 @@ def test_ids_equal_rank_merges_on_random_text(lines, reference):
 def test_long_pieces_and_edges(lines, reference, text):
     own = byte_pairs.BytePairs(lines)
     assert own.encode(text) == reference.encode_ordinary(text)
-    assert own.decode(own.encode(text)) == text.encode()
+    assert own.decode(pa.array([own.encode(text), None, [0]], pa.list_(pa.int32()))).to_pylist() == [text.encode(), b"", own.tokens[0]]
 
 
 def test_documents_round_trip(spark, reference, odd):
@@ -51,6 +52,11 @@ def test_documents_round_trip(spark, reference, odd):
     assert sorted(tuple(r) for r in got) == sorted((r.doc_id, *digests(r.text or "")) for r in rows)
 
 
+def test_each_text_is_encoded_once(spark, odd):
+    plan = byte_pairs.document_tokens(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ids(text") == 1
+
+
 def test_nulls_and_empty_table(spark):
     vocabulary = byte_pairs.share_vocabulary(spark)
     rows = byte_pairs.encode_documents(documents(spark, [None, "", "a"], ids=[None, 2, 2]), vocabulary).collect()
