@@ -20,7 +20,10 @@ decoded in text and attribute values.
 
 from __future__ import annotations
 
+import re
 import sys
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -46,6 +49,10 @@ PARAGRAPH_SCOPE_BOUNDARIES = frozenset(
 )
 RAW_TEXT_ELEMENTS = frozenset(["script", "style"])
 
+# An attribute with a value inside a start tag, and a named entity inside such a value.
+ATTRIBUTE = re.compile(r"""([^\s/>"'=]+)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""")
+NAMED_ENTITY = re.compile(r"&([A-Za-z][A-Za-z0-9]*)([;=]?)")
+
 # Python workers receive this module's code by value, so executors need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,6 +69,21 @@ PARSED_PAGE_TYPE = T.StructType(
 )
 
 
+def decode_attribute(value: str) -> str:
+    """Decode the entities of an attribute value.
+
+    Unlike in text, a named entity without its semicolon stays as written when
+    a letter, digit or ``=`` follows: ``?a=1&copy=2`` is a query string.
+    """
+
+    def keep_or_escape(entity: re.Match) -> str:
+        name, end = entity.groups()
+        known = end != "=" and name + end in html5
+        return entity[0] if known else "&amp;" + entity[0][1:]
+
+    return unescape(NAMED_ENTITY.sub(keep_or_escape, value))
+
+
 class PageParser(HTMLParser):
     """Single-pass extraction of links, meta tags and paragraph text."""
 
@@ -130,6 +152,10 @@ class PageParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._flush()
         attributes: dict[str, str | None] = {}
+        source = self.get_starttag_text() or ""
+        if "&" in source:
+            for name, value in ATTRIBUTE.findall(source):
+                attributes.setdefault(name.lower(), decode_attribute(value.strip(value[0]) if value[0] in "\"'" else value))
         for name, value in attrs:
             attributes.setdefault(name, value)
         if tag in CLOSES_PARAGRAPH:

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from presswork.schemas import ARTICLE_FIELDS, MESSAGE_VALUE_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(MESSAGE_VALUE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 DECODED_FIELDS = [f.name for f in MESSAGE_VALUE_SCHEMA.fields]
-_STRING_FIELDS = [f for f in DECODED_FIELDS if f != "article"]
 
 
 def encode_value(spider: Column | None = None) -> Column:
@@ -31,27 +27,32 @@ def null_key() -> Column:
     return F.lit(None).cast("string")
 
 
-def decode_value(value: Column) -> Column:
-    """Parse a message value into a struct of the article fields plus ``corrupt``.
+def parse_value(value: Column) -> Column:
+    """The JSON values of a message's known fields, as ``array<struct<variant...>>``.
 
-    Unparseable text gives null fields; a wrongly typed field is null while
-    the others are kept; both set ``corrupt``. A null value gives null fields
-    with ``corrupt`` false.
+    The value is parsed as the first item of an array whose second item is
+    null, so text after the object, a second object or a cut one leaves
+    something other than these two items; :func:`decoded_fields` checks that.
     """
-    parsed = F.from_json(
-        value, _DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    # Spark's JSON reader turns a number, boolean or object in a string field
-    # into its text; the value's own JSON types (as a variant) catch those.
-    variant = F.try_parse_json(value)
-    wrong = {
-        f: F.coalesce(~F.schema_of_variant(F.variant_get(variant, f"$.{f}", "variant")).isin("STRING", "VOID"), F.lit(False))
-        for f in _STRING_FIELDS
-    }
-    corrupt = value.isNotNull() & (parsed.isNull() | parsed.getField(_CORRUPT).isNotNull())
-    for w in wrong.values():
-        corrupt = corrupt | (value.isNotNull() & w)
-    fields = [
-        (F.when(~wrong[f], parsed.getField(f)) if f in wrong else parsed.getField(f)).alias(f) for f in DECODED_FIELDS
-    ]
-    return F.struct(*fields, corrupt.alias("corrupt"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = "array<struct<" + ", ".join(f"{f}: variant" for f in DECODED_FIELDS) + ">>"
+    return F.from_json(F.concat(F.lit("["), value, F.lit("\n,null]")), items, strict)
+
+
+def decoded_fields(value: Column, parsed: Column) -> list[Column]:
+    """The article fields, ``spider`` and ``corrupt`` from :func:`parse_value`'s result.
+
+    Text that is not one JSON object gives null fields; a wrongly typed field
+    is null while the others are kept; both set ``corrupt``. A null value
+    gives null fields with ``corrupt`` false.
+    """
+    one_object = F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1)).isNull(), F.lit(False))
+    fields, valid = [], one_object
+    for field in MESSAGE_VALUE_SCHEMA.fields:
+        found = F.get(parsed, F.lit(0)).getField(field.name)
+        kinds = ["ARRAY<STRING>", "ARRAY<VOID>"] if field.name == "article" else ["STRING"]
+        right = F.coalesce(F.schema_of_variant(found).isin("VOID", *kinds), F.lit(True))
+        valid = valid & right
+        typed = F.try_variant_get(found, "$", field.dataType.simpleString())
+        fields.append(F.when(one_object & right, typed).alias(field.name))
+    return [*fields, (value.isNotNull() & ~valid).alias("corrupt")]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork.config import DEFAULT_SPIDER
-from presswork.functions.messages import DECODED_FIELDS, decode_value, encode_value, null_key
+from presswork.functions.messages import DECODED_FIELDS, decoded_fields, encode_value, null_key, parse_value
 from presswork.functions.text import any_field_missing
 from presswork.schemas import ARTICLE_FIELDS
 
@@ -26,14 +26,19 @@ def encode_messages(records: DataFrame, spider: str | None = DEFAULT_SPIDER, kee
 
 def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Article fields, ``spider`` and ``corrupt`` decoded from each ``msg_value``."""
-    decoded = log.select(*keep, decode_value(F.col("msg_value")).alias("d"))
-    return decoded.select(*keep, *[F.col(f"d.{f}").alias(f) for f in DECODED_FIELDS], F.col("d.corrupt").alias("corrupt"))
+    return with_decoded(log).select(*keep, *DECODED_FIELDS, "corrupt")
 
 
 def with_decoded(log: DataFrame) -> DataFrame:
-    """The log's own columns plus the decoded fields and ``corrupt``."""
-    d = decode_value(F.col("msg_value"))
-    return log.select("*", *[d[f].alias(f) for f in DECODED_FIELDS], d["corrupt"].alias("corrupt"))
+    """The log's own columns plus the decoded fields and ``corrupt``.
+
+    The optimizer copies plain expressions into every filter and field that
+    reads them, but never a generator: exploding an array of one element keeps
+    it to one parse per message.
+    """
+    value = F.col("msg_value")
+    parsed = log.select("*", F.explode(F.array(parse_value(value))).alias("_parsed"))
+    return parsed.select(*log.columns, *decoded_fields(value, F.col("_parsed")))
 
 
 def quarantine_reason(null_value: str = "null_value", corrupt: str = "corrupt", no_link: str = "no_link"):

@@ -101,3 +101,10 @@ def test_equal_centres_and_exact_hits(spark):
     pts = spark.createDataFrame([("on", [1.0, 1.0]), ("origin", [0.0, 0.0])], "doc_id string, features array<double>")
     got = {r.doc_id: (r.cluster_id, r.distance) for r in clustering.assign_to_centers(pts, centers).collect()}
     assert got == {"on": (1, 0.0), "origin": (2, 0.0)}
+
+
+def test_any_number_of_centres(spark):
+    centers = spark.range(5_000).selectExpr("cast(id as int) cluster_id", "array(cast(id div 2 as double), 0D) center")
+    points = spark.createDataFrame([([0.1, 0.0],), ([2_400.2, 1.0],), ([9_999.0, 0.0],)], "features array<double>")
+    got = clustering.assign_to_centers(points, clustering.collect_centers(centers)).collect()
+    assert [r.cluster_id for r in got] == [0, 4_800, 4_998]

@@ -94,3 +94,8 @@ def test_selector_parses_each_page_once(spark):
 def test_unclosed_items_and_anchors():
     html = '<ul id="headlines"><li><a href="/1">one<li><a href="/2">two<a href="/3">three</ul>'
     assert parse_page(html)["headline_hrefs"] == ["/1", "/2", "/3"]
+
+
+def test_entities_in_attributes_need_their_semicolon_before_letters_and_equals_signs():
+    page = '<ul id="headlines"><li><a href="/x?a=1&section=asia&copy=2&amp;region=b&#38;c=3&lt">x</a></li></ul>'
+    assert parse_page(page)["headline_hrefs"] == ["/x?a=1&section=asia&copy=2&region=b&c=3<"]

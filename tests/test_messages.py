@@ -92,3 +92,32 @@ def test_non_string_values_in_string_fields_are_corrupt(spark):
     assert [r.corrupt for r in got] == [True, True, True, False]
     assert got[0].title is None and got[0].link == "a"
     assert got[3].link == "b"
+
+
+def test_only_one_strict_json_object_is_valid(spark):
+    # Deliberately malformed message values, made up for the test.
+    bad = [
+        "{'link':'a'}",
+        '{"link":"a"} trailing',
+        '{"link":"a"}{"link":"b"}',
+        '{"link":"a"},{"link":"b"}',
+        '{"link":"a"}] trailing',
+        '{"link":"a","x":NaN}',
+        '{"link":"a","article":[1,2]}',
+        '{"link":5,"title":"t"}',
+        '{"link":"a"',
+        "",
+        "null",
+        '"a"',
+    ]
+    good = ['{"link":"a","article":[]}', ' {"link":"a","article":[null]} ', '{"link":null,"article":null}', "{}"]
+    got = messages.decode_messages(_log(spark, bad + good)).orderBy("msg_offset").collect()
+    assert [r.corrupt for r in got] == [True] * len(bad) + [False] * len(good)
+    assert (got[6].link, got[6].article) == ("a", None)
+    assert (got[7].link, got[7].title) == (None, "t")
+    assert [r.article for r in got[-4:]] == [[], [None], None, None]
+
+
+def test_each_value_is_parsed_once(spark):
+    plan = messages.quarantine_messages(_log(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
