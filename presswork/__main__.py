@@ -32,6 +32,7 @@ JOBS = {
     "archive_reachability": crawl.archive_reachability,
     "crawl_frontier": crawl.crawl_frontier,
     "repeated_listing_links": crawl.repeated_listing_links,
+    "stale_listings": crawl.stale_listings,
     "meta_fields": crawl.meta_fields,
     "paragraph_texts": crawl.paragraph_texts,
     "extract_articles": crawl.extract_articles,
@@ -65,6 +66,7 @@ JOBS = {
     "assign_clusters": analysis.assign_clusters,
     "cluster_sizes_given_centers": analysis.cluster_sizes_given_centers,
     "cluster_top_terms": analysis.cluster_top_terms,
+    "cluster_model_agreement": analysis.cluster_model_agreement,
     "train_cluster_model_job": analysis.train_cluster_model_job,
     "cluster_category_sizes": analysis.cluster_category_sizes,
     "fit_kmeans": analysis.fit_kmeans,
@@ -86,6 +88,7 @@ JOBS = {
     "stream_category_counts": streams.stream_category_counts,
     "score_topic_stream": streams.score_topic_stream,
     "score_topic_stream_with_centers": streams.score_topic_stream_with_centers,
+    "stream_topic_counts": streams.stream_topic_counts,
     "stream_pages_to_topic": streams.stream_pages_to_topic,
     "stream_console_preview": streams.stream_console_preview,
     "similar_words": vectors.similar_words,

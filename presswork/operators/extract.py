@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.config import DEFAULT_BASE_URL
-from presswork.functions.html import page_selector
+from presswork.functions.html import PARSED_PAGE_TYPE, page_selector
 from presswork.functions.text import url_category
 from presswork.operators.pages import is_success
 
@@ -36,6 +36,23 @@ def parse_pages(
     return pages.select(*keep, selector(F.col("html")).alias("p"))
 
 
+# Fields of the parsed struct that a link walk reads.
+LINK_FIELDS = ("index_hrefs", "headline_hrefs")
+ALL_FIELDS = tuple(PARSED_PAGE_TYPE.names)
+
+
+def latest_parsed(pages: DataFrame, fields: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
+    """``(url, fetched_at, page_id, p)`` of each URL's latest successful fetch, ``p`` holding only ``fields``.
+
+    Pages are parsed where they are read: only keys and the wanted fields are
+    shuffled, never page bodies, and a URL fetched very often costs one row
+    per input partition.
+    """
+    parsed = parse_pages(successful_fetches(pages), keep=("url", "fetched_at", "page_id"))
+    wanted = F.struct(*[F.col(f"p.{f}").alias(f) for f in fields]).alias("p")
+    return parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", wanted)).alias("k")).select("url", "k.*")
+
+
 def _links(parsed: DataFrame, field: str, prefix: str | None) -> DataFrame:
     exploded = parsed.select("page_id", F.posexplode(F.col(f"p.{field}")).alias("pos", "href"))
     url = F.concat(F.lit(prefix), F.col("href")) if prefix is not None else F.col("href")

@@ -2,22 +2,19 @@
 
 The archive is a link graph: year indexes link to month listings, listings
 link to articles. Walking it is a series of semi joins between the frontier
-of URLs and each URL's latest successful fetch, then a parse of only the
-pages reached. Keys (url, page_id) are shuffled; page bodies join in by
-``page_id`` only for pages that are actually parsed.
+of URLs and the links of each URL's latest successful fetch. Pages are parsed
+once, where they are read; their bodies are never shuffled.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.config import DEFAULT_ALLOWED_DOMAIN, DEFAULT_BASE_URL, DEFAULT_SEED_PATTERN, checkpoint
+from presswork.config import DEFAULT_ALLOWED_DOMAIN, DEFAULT_BASE_URL, DEFAULT_SEED_PATTERN, checkpoint, new_work_dir
+from presswork.functions.dates import publication_day, utc_day
 from presswork.functions.text import host_allowed
-from presswork.operators.extract import headline_links, index_links, parse_pages
-from presswork.operators.pages import latest_success_ids
+from presswork.operators.extract import ALL_FIELDS, LINK_FIELDS, headline_links, index_links, latest_parsed
 
 
 def filter_domains(links: DataFrame, domain: str = DEFAULT_ALLOWED_DOMAIN) -> DataFrame:
@@ -76,29 +73,31 @@ def year_index_seeds(
 
 
 class ArchiveGraph:
-    """Latest-fetch lookup over a pages table, shared by the walks below."""
+    """The latest successful fetch of every URL, parsed once and shared by the walks below.
+
+    The parsed pages are written to the session's work folder as Parquet, so
+    each hop reads only the link columns that it follows. ``fields`` names
+    what is kept of a page: all that extraction needs, or only its links.
+    """
 
     def __init__(
         self,
         pages: DataFrame,
         base_url: str = DEFAULT_BASE_URL,
         domain: str = DEFAULT_ALLOWED_DOMAIN,
+        fields: tuple[str, ...] = ALL_FIELDS,
     ):
-        self.pages = pages
         self.base_url = base_url
         self.domain = domain
-        # Every hop and the final has-page check read this key table, so it
-        # is aggregated once and checkpointed to the shared checkpoint folder
-        # instead of being recomputed (scan + shuffle) per use.
-        self.latest = checkpoint(latest_success_ids(pages))
-
-    def pages_of(self, urls: DataFrame) -> DataFrame:
-        """``(page_id, url, html)`` of the latest successful fetch of each URL in ``urls``."""
-        ids = self.latest.join(urls.select("url"), "url", "left_semi")
-        return ids.join(self.pages.select("page_id", "html"), "page_id")
+        spark = pages.sparkSession
+        folder = new_work_dir(spark, "archive-graph")
+        latest = latest_parsed(pages, fields)
+        latest.write.parquet(folder)
+        self.latest = spark.read.schema(latest.schema).parquet(folder)
 
     def parsed(self, urls: DataFrame) -> DataFrame:
-        return parse_pages(self.pages_of(urls))
+        """``(url, fetched_at, page_id, p)`` of those ``urls`` that have a page."""
+        return self.latest.join(urls.select("url"), "url", "left_semi")
 
     def hop(self, urls: DataFrame, kind: str) -> DataFrame:
         """Distinct allowed URLs linked from the pages of ``urls``."""
@@ -126,7 +125,7 @@ def walk_archive(
     Both hops apply the domain filter and visit each URL once. Returns
     ``(url, hop, has_page)``, with the smaller hop for a URL reached twice.
     """
-    graph = graph or ArchiveGraph(pages, base_url, domain)
+    graph = graph or ArchiveGraph(pages, base_url, domain, LINK_FIELDS)
     # The listing frontier feeds both the result and the second hop.
     hop1 = checkpoint(graph.hop(seed_urls(pages, seeds, seed_pattern), "index"))
     hop2 = graph.hop(hop1, "headline")
@@ -148,26 +147,24 @@ def archive_reachability(
 ) -> DataFrame:
     """Breadth-first search over index and headline links, to any depth.
 
-    Each round parses the pages of the URLs first reached in the previous
-    round and keeps the allowed links not reached before. Rounds stop when one
-    adds nothing. Every level is checkpointed to the session's checkpoint
-    folder, so lineage stays one level deep and a lost executor recomputes
-    only the current round.
+    Each round follows the links of the URLs first reached in the previous
+    round and keeps the allowed ones not reached before. Rounds stop when one
+    adds nothing. Every level is appended to one table in the work folder, so
+    a lost executor recomputes only the current round.
     """
-    graph = ArchiveGraph(pages, base_url, domain)
-    frontier = checkpoint(seed_urls(pages, seeds, seed_pattern).withColumn("depth", F.lit(0)))
-    levels = [frontier]
-    depth = 0
+    graph = ArchiveGraph(pages, base_url, domain, LINK_FIELDS)
+    spark = pages.sparkSession
+    folder = new_work_dir(spark, "reached")
+    frontier, depth = seed_urls(pages, seeds, seed_pattern), 0
     while True:
-        depth += 1
-        links = filter_domains(all_links(graph.parsed(frontier), base_url), domain).select("url").distinct()
-        visited = reduce(DataFrame.unionByName, levels).select("url")
-        frontier = checkpoint(links.join(visited, "url", "left_anti").withColumn("depth", F.lit(depth)))
+        frontier.write.parquet(f"{folder}/depth={depth}")
+        reached = spark.read.schema("url string, depth int").parquet(folder)
+        frontier = reached.where(F.col("depth") == depth)
         if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    reached = reduce(DataFrame.unionByName, levels)
-    return graph.with_has_page(reached).select("url", F.col("depth").cast("int").alias("depth"), "has_page")
+            return graph.with_has_page(reached).select("url", "depth", "has_page")
+        links = filter_domains(all_links(graph.parsed(frontier), base_url), domain).select("url").distinct()
+        frontier = links.join(reached.select("url"), "url", "left_anti")
+        depth += 1
 
 
 def crawl_frontier(walk: DataFrame, pages: DataFrame) -> DataFrame:
@@ -186,11 +183,31 @@ def repeated_listing_links(pages: DataFrame, domain: str = DEFAULT_ALLOWED_DOMAI
     Links come from each URL's latest successful fetch only, so a refetched
     listing does not count twice.
     """
-    latest = latest_success_ids(pages).join(pages.select("page_id", "html"), "page_id")
-    links = filter_domains(headline_links(parse_pages(latest)), domain)
+    links = filter_domains(headline_links(latest_parsed(pages, LINK_FIELDS)), domain)
     per_page = links.groupBy("url", "page_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_page.groupBy("url")
         .agg(F.sum("n").alias("n_listed"), F.count(F.lit(1)).alias("n_pages"))
         .where(F.col("n_listed") >= 2)
     )
+
+
+def stale_listings(
+    pages: DataFrame,
+    seeds: list[str] | None = None,
+    seed_pattern: str = DEFAULT_SEED_PATTERN,
+    base_url: str = DEFAULT_BASE_URL,
+    domain: str = DEFAULT_ALLOWED_DOMAIN,
+) -> DataFrame:
+    """Month listings fetched on an earlier UTC day than their newest article came out.
+
+    ``newest_day`` is the latest publication day on the linked articles' own
+    pages; articles without a page or a readable date do not count.
+    """
+    graph = ArchiveGraph(pages, base_url, domain, (*LINK_FIELDS, "date"))
+    listings = graph.parsed(graph.hop(seed_urls(pages, seeds, seed_pattern), "index"))
+    linked = filter_domains(headline_links(listings), domain).distinct().select("page_id", "url")
+    days = graph.latest.select("url", publication_day(F.col("p.date")).alias("day")).where("day is not null")
+    newest = linked.join(days, "url").groupBy("page_id").agg(F.max("day").alias("newest_day"))
+    dated = listings.select("page_id", "url", "fetched_at").join(newest, "page_id")
+    return dated.where(utc_day(F.col("fetched_at")) < F.col("newest_day")).select("url", "fetched_at", "newest_day")

@@ -16,21 +16,6 @@ def is_success() -> Column:
     return (F.col("http_status") == 200) & F.col("html").isNotNull()
 
 
-def latest_success_ids(pages: DataFrame) -> DataFrame:
-    """``(url, page_id)`` of each URL's latest successful fetch.
-
-    Only keys are shuffled; page bodies stay in the scan until a job joins the
-    ids it actually needs.
-    """
-    latest = F.max(F.struct("fetched_at", "page_id"))
-    return (
-        pages.where(is_success())
-        .groupBy("url")
-        .agg(latest.alias("k"))
-        .select("url", F.col("k.page_id").alias("page_id"))
-    )
-
-
 def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """Latest successful fetch of every URL that has one, with its fetch count."""
     latest = F.max(F.when(is_success(), F.struct("fetched_at", "page_id", "html")))

@@ -134,6 +134,28 @@ def cluster_sizes_given_centers(
     return clustering.cluster_sizes(clustering.assign_to_centers(points, centers), centers)
 
 
+def cluster_model_agreement(
+    spark: SparkSession,
+    tables_dir: str,
+    category: str = DEFAULT_CATEGORY,
+    old_model: str = "cluster_centers",
+    new_model: str = "retrained_centers",
+    num_features: int = DEFAULT_NUM_FEATURES,
+) -> DataFrame:
+    """Documents of one category per pair of labels that two saved models give them, to track drift.
+
+    Labels of the two models are numbered independently; a model that did
+    not drift gives each old label one new partner.
+    """
+    docs, model = _fitted(spark, tables_dir, category, num_features)
+    points = features.dense_features(model.transform(docs))
+    old, new = (clustering.collect_centers(read_centers(spark, tables_dir, name)) for name in (old_model, new_model))
+    labelled = clustering.assign_to_centers(points, old).select("features", F.col("cluster_id").alias("old_cluster"))
+    labelled = clustering.assign_to_centers(labelled, new, id_type="bigint")
+    pairs = labelled.groupBy("old_cluster", F.col("cluster_id").alias("new_cluster"))
+    return pairs.agg(F.count(F.lit(1)).alias("n_docs"))
+
+
 def cluster_top_terms(
     spark: SparkSession,
     tables_dir: str,
@@ -185,9 +207,10 @@ def cluster_category_sizes(
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit the topic model on one category and count the documents per topic."""
-    labels = train_cluster_model_job(spark, tables_dir, None, category, k, seed)
-    return labels.groupBy(F.col("prediction").alias("cluster")).agg(F.count(F.lit(1)).alias("n_docs"))
+    """Fit the topic model on one category and count the documents per topic; the model is not saved."""
+    docs = _documents(spark, tables_dir, category)
+    labels = clustering.fit_cluster_model(docs, _stop_words(spark, tables_dir), k, seed).transform(docs)
+    return labels.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("n_docs"))
 
 
 def fit_kmeans(

@@ -1,8 +1,8 @@
 """Crawl jobs: walking the stored archive, extracting articles, storing and publishing them.
 
 A crawl here is a Spark job over a table of already fetched pages: the link
-walk is a chain of semi joins, extraction parses only the pages reached, and
-validated records are appended to a category-partitioned article table or
+walk is a chain of semi joins over the links of parsed pages, extraction takes
+the records of the pages reached, and validated records are appended to a category-partitioned article table or
 published as messages.
 """
 
@@ -26,7 +26,7 @@ from presswork.operators.messages import encode_messages
 from presswork.schemas import ARTICLE_FIELDS
 from presswork.sources import articles as store_io
 from presswork.sources import messages as msg_io
-from presswork.sources.tables import read_pages, read_store
+from presswork.sources.tables import path_exists, read_pages, read_store
 
 
 def _parsed_success(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +127,11 @@ def repeated_listing_links(spark: SparkSession, tables_dir: str, domain: str = D
     return links.repeated_listing_links(read_pages(spark, tables_dir), domain)
 
 
+def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month listings fetched before their newest article came out: a refetch list."""
+    return links.stale_listings(read_pages(spark, tables_dir))
+
+
 def extraction_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reached article pages whose meta tags are absent or empty."""
     pages = read_pages(spark, tables_dir)
@@ -183,7 +188,7 @@ def crawl_archive_to_topic(
     records, _ = crawled_records(read_pages(spark, tables_dir))
     messages = encode_messages(records, spider, keep=("link",))
     msg_io.publish(messages, fmt, location, options, id_col="link")
-    return msg_io.read_published(spark, location, id_col="link")
+    return msg_io.read_published(spark, location, id_col="link") if fmt == "text" else messages
 
 
 def incremental_crawl_append(
@@ -192,14 +197,16 @@ def incremental_crawl_append(
     """Append crawled, valid records whose link is not stored yet; return those records.
 
     ``existing`` is the article table to compare against (the stored
-    collection by default); ``target`` is the table appended to. In
-    production both name the same table, so a second run appends nothing.
+    collection by default); ``target`` is the table appended to, whose links
+    count as stored too, so a second run appends nothing.
     """
     target = target or new_work_dir(spark, "crawl-incremental")
-    existing = existing if existing is not None else read_store(spark, tables_dir)
+    existing = (existing if existing is not None else read_store(spark, tables_dir)).select("link")
+    if path_exists(spark, target):
+        existing = existing.union(store_io.read_article_table(spark, target).select("link"))
     records, _ = crawled_records(read_pages(spark, tables_dir))
     accepted, _ = split_valid(records)
-    new = checkpoint(accepted.join(existing.select("link").distinct(), "link", "left_anti"))
+    new = checkpoint(accepted.join(existing, "link", "left_anti"))
     store_io.append_articles(new, target)
     return new.select(*ARTICLE_FIELDS)
 

@@ -27,9 +27,10 @@ def read_articles(
     category: str | None = DEFAULT_CATEGORY,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    location: str | None = None,
 ) -> DataFrame:
-    """Scan the collection with its declared schema, keeping one category at the source."""
-    return store_io.read_articles(spark, table_path(tables_dir, "article_store"), category, fmt, options)
+    """Scan the collection (or the one at ``location``) with its declared schema, keeping one category at the source."""
+    return store_io.read_articles(spark, location or table_path(tables_dir, "article_store"), category, fmt, options)
 
 
 def filter_category(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
@@ -93,14 +94,14 @@ def publish_articles(
 ) -> DataFrame:
     """Send one keyless JSON message per stored row to a topic or a text folder.
 
-    With the text sink the messages are read back, each shown with the
+    With the text sink the messages are read back, otherwise they are returned as sent, each shown with the
     ``_id`` of its row; the id travels beside the message, like a header, and
     is not part of the value.
     """
     location = location or new_work_dir(spark, "published")
     messages = encode_records(read_store(spark, tables_dir), spider, keep=("_id",))
     msg_io.publish(messages, fmt, location, options, id_col="_id")
-    return msg_io.read_published(spark, location, id_col="_id")
+    return msg_io.read_published(spark, location, id_col="_id") if fmt == "text" else messages
 
 
 def write_corpus_text(

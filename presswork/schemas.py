@@ -43,7 +43,7 @@ MESSAGE_VALUE_SCHEMA = T.StructType(ARTICLE_SCHEMA.fields + [T.StructField("spid
 
 CENTERS_SCHEMA = T.StructType(
     [
-        T.StructField("cluster_id", T.IntegerType()),
+        T.StructField("cluster_id", T.LongType()),
         T.StructField("center", T.ArrayType(T.DoubleType())),
     ]
 )

@@ -42,10 +42,15 @@ def read_articles(
 
 
 def append_articles(records: DataFrame, target: str) -> None:
-    """Append records to the category-partitioned table; existing files are never touched."""
+    """Append records to the category-partitioned table; existing files are never touched.
+
+    Records are range-partitioned by category and link first: each category
+    gets few files, and a very large one is split among several tasks.
+    """
     cols = [f.name for f in STORED_ARTICLE_SCHEMA.fields if f.name in records.columns]
     (
         records.select(*cols, F.col("category").alias(PARTITION_COL))
+        .repartitionByRange("category", "link")
         .write.mode("append")
         .partitionBy(PARTITION_COL)
         .parquet(target)
@@ -56,7 +61,8 @@ def read_article_table(spark: SparkSession, location: str, category: str | None
     """Read a table written by :func:`append_articles` (one category prunes to its folder)."""
     df = spark.read.schema(_TABLE_SCHEMA).parquet(location)
     if category is not None:
-        df = df.where((F.col(PARTITION_COL) == F.lit(category)) & (F.col("category") == F.lit(category)))
+        # '' and null share a folder, which reads back as null.
+        df = df.where(F.col(PARTITION_COL).eqNullSafe(F.lit(category or None)) & (F.col("category") == F.lit(category)))
     cols = [c for c in df.columns if c != PARTITION_COL]
     return df.select(*cols)
 

@@ -49,6 +49,13 @@ def _split_file(spark: SparkSession, location: str) -> tuple[str, str | None]:
     return location, None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All fetches, failed ones and refetches included."""
     return read_table(spark, table_path(tables_dir, "site_pages"), schemas.PAGE_SCHEMA)
@@ -75,9 +82,9 @@ def read_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "news_topic"), schemas.MESSAGE_LOG_SCHEMA)
 
 
-def read_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved cluster centres."""
-    return read_table(spark, table_path(tables_dir, "cluster_centers"), schemas.CENTERS_SCHEMA)
+def read_centers(spark: SparkSession, tables_dir: str, name: str = "cluster_centers") -> DataFrame:
+    """The saved cluster centres of the model ``name``."""
+    return read_table(spark, table_path(tables_dir, name), schemas.CENTERS_SCHEMA)
 
 
 def read_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

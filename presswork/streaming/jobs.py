@@ -70,6 +70,9 @@ class LogSource:
     servers: str | None = None
     starting_offsets: str = "latest"
     options: dict[str, str] = field(default_factory=dict)
+    # How often to read: by default once, until the available input is processed.
+    # With {"processingTime": "2 seconds"} a job keeps running until it is stopped.
+    trigger: dict = field(default_factory=lambda: {"availableNow": True})
 
     def read(self, spark: SparkSession) -> DataFrame:
         return msg_io.read_message_stream(
@@ -94,9 +97,10 @@ def read_messages(
 ) -> DataFrame:
     """Land ``(msg_offset, msg_timestamp, msg_key, msg_value)`` of every message, exactly once."""
     target = _target(spark, target, "messages")
-    stream = (source or table_log_source(tables_dir)).read(spark)
+    log = source or table_log_source(tables_dir)
+    stream = log.read(spark)
     out = stream.select("msg_offset", "msg_timestamp", "msg_key", "msg_value")
-    await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint"))
+    await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint", trigger=log.trigger))
     schema = T.StructType([f for f in MESSAGE_LOG_SCHEMA.fields if f.name != "topic_partition"])
     return spark.read.schema(schema).parquet(f"{target}/data")
 
@@ -113,9 +117,10 @@ def archive_raw_messages(
     landing on one.
     """
     target = _target(spark, target, "raw-archive")
-    stream = (source or table_log_source(tables_dir)).read(spark)
+    log = source or table_log_source(tables_dir)
+    stream = log.read(spark)
     out = stream.withColumn("day", utc_day(F.col("msg_timestamp"))).repartitionByRange("day", "msg_offset")
-    await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint", partition_cols=("day",)))
+    await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint", trigger=log.trigger, partition_cols=("day",)))
     schema = T.StructType(MESSAGE_LOG_SCHEMA.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(f"{target}/data")
 
@@ -128,10 +133,11 @@ def stream_quarantine_messages(
     Reasons, in order: ``null_value``, ``corrupt``, ``no_link`` (null or '').
     """
     target = _target(spark, target, "quarantine")
-    stream = (source or table_log_source(tables_dir)).read(spark)
+    log = source or table_log_source(tables_dir)
+    stream = log.read(spark)
     bad = with_decoded(stream).withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
     out = bad.select("msg_offset", "reason", "msg_value")
-    await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint"))
+    await_stream(start_file_sink(out, f"{target}/data", f"{target}/checkpoint", trigger=log.trigger))
     return spark.read.schema("msg_offset long, reason string, msg_value string").parquet(f"{target}/data")
 
 
@@ -158,41 +164,88 @@ def score_topic_stream(
             train_cluster_model_job(spark, tables_dir, model_path)
     model = models.load_model(model_path)
     target = _target(spark, target, "scored")
-    stream = (source or table_log_source(tables_dir)).read(spark)
+    log = source or table_log_source(tables_dir)
+    stream = log.read(spark)
     docs = _decoded_usable(stream).select("msg_offset", "link", "article")
     scored = model.transform(docs).select("msg_offset", "link", F.col("prediction").cast("int").alias("prediction"))
-    await_stream(start_file_sink(scored, f"{target}/data", f"{target}/checkpoint"))
+    await_stream(start_file_sink(scored, f"{target}/data", f"{target}/checkpoint", trigger=log.trigger))
     return spark.read.schema("msg_offset long, link string, prediction int").parquet(f"{target}/data")
 
 
-def score_topic_stream_with_centers(
-    spark: SparkSession,
-    tables_dir: str,
-    category: str = DEFAULT_CATEGORY,
-    target: str | None = None,
-    source: LogSource | None = None,
-) -> DataFrame:
-    """Label each usable message with its nearest saved centre.
+def _nearest_centers(spark: SparkSession, tables_dir: str, category: str, stream: DataFrame) -> DataFrame:
+    """Usable messages of ``stream`` with the ``cluster_id`` of their nearest saved centre, and its distance.
 
     Feature weights (document frequencies) come from the stored category
-    corpus, fitted once in batch; centres are a small saved table compiled
-    into the projection, so each micro-batch is a narrow map.
+    corpus, fitted once in batch; the saved centres travel with the scoring
+    function, so each micro-batch is a narrow map.
     """
     stop_words = stop_word_list(read_stop_words(spark, tables_dir))
     corpus_docs = read_store(spark, tables_dir, category).select("article")
     feature_model = features.fit_features(corpus_docs, stop_words)
     centers = clustering.collect_centers(read_centers(spark, tables_dir))
-    target = _target(spark, target, "scored-centers")
-    stream = (source or table_log_source(tables_dir)).read(spark)
-    docs = _decoded_usable(stream).select("msg_offset", "link", "article")
+    docs = _decoded_usable(stream).select("msg_offset", "msg_timestamp", "link", "article")
     featurized = feature_model.transform(docs).select(
-        "msg_offset", "link", vector_to_array(F.col("features")).alias("features")
+        "msg_offset", "msg_timestamp", "link", vector_to_array(F.col("features")).alias("features")
     )
-    scored = clustering.assign_to_centers(featurized, centers).select("msg_offset", "link", "cluster_id", "distance")
-    await_stream(start_file_sink(scored, f"{target}/data", f"{target}/checkpoint"))
+    return clustering.assign_to_centers(featurized, centers).drop("features")
+
+
+def score_topic_stream_with_centers(
+    spark: SparkSession,
+    tables_dir: str,
+    category: str = DEFAULT_CATEGORY,
+    target: str | None = None,
+    source: LogSource | None = None,
+) -> DataFrame:
+    """Label each usable message with its nearest saved centre."""
+    target = _target(spark, target, "scored-centers")
+    log = source or table_log_source(tables_dir)
+    scored = _nearest_centers(spark, tables_dir, category, log.read(spark)).drop("msg_timestamp")
+    await_stream(start_file_sink(scored, f"{target}/data", f"{target}/checkpoint", trigger=log.trigger))
     return spark.read.schema("msg_offset long, link string, cluster_id int, distance double").parquet(f"{target}/data")
 
 
+_TOPIC_COUNT_LOG = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("cluster_id", T.IntegerType()),
+        T.StructField("n_messages", T.LongType()),
+    ]
+)
+
+
+def stream_topic_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    category: str = DEFAULT_CATEGORY,
+    target: str | None = None,
+    source: LogSource | None = None,
+) -> DataFrame:
+    """Running counts of usable messages per UTC day and nearest saved centre.
+
+    A message counts on the day of its own timestamp, however late it
+    arrives, so days never close: the state holds one count per day and
+    centre. Updated counts go to a batch log, whose latest row per key holds.
+    """
+    target = _target(spark, target, "topic-counts")
+    log = source or table_log_source(tables_dir)
+    scored = _nearest_centers(spark, tables_dir, category, log.read(spark))
+    counted = scored.groupBy(utc_day(F.col("msg_timestamp")).alias("day"), "cluster_id").agg(
+        F.count(F.lit(1)).alias("n_messages")
+    )
+    query = (
+        counted.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_batch(df, f"{target}/counts", batch_id))
+        .option("checkpointLocation", f"{target}/checkpoint")
+        .trigger(**log.trigger)
+        .start()
+    )
+    await_stream(query)
+    updates = read_batch_log(spark, f"{target}/counts", _TOPIC_COUNT_LOG)
+    latest = updates.groupBy("day", "cluster_id").agg(F.max(F.struct(BATCH_COL, "n_messages")).alias("last"))
+    return latest.select("day", "cluster_id", "last.n_messages")
+
+
 def stream_pages_to_topic(
     spark: SparkSession,
     tables_dir: str,
@@ -254,11 +307,16 @@ def publish_articles_stream(
 # Batch log of the first-offset state: per value digest, the smallest offset
 # seen so far, as updated by each micro-batch.
 _FIRST_LOG = T.StructType(
-    [T.StructField("value_digest", T.BinaryType()), T.StructField("msg_offset", T.LongType())]
+    [
+        T.StructField("value_digest", T.BinaryType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("topic_partition", T.IntegerType()),
+    ]
 )
 _LANDED = T.StructType(
     [
         T.StructField("msg_offset", T.LongType()),
+        T.StructField("topic_partition", T.IntegerType()),
         T.StructField("msg_timestamp", T.TimestampType()),
         T.StructField("msg_value", T.StringType()),
     ]
@@ -284,7 +342,8 @@ def _start_first_offsets(stream: DataFrame, log_path: str, checkpoint: str):
     firsts = (
         stream.where(F.col("msg_value").isNotNull())
         .groupBy(value_digest(F.col("msg_value")).alias("value_digest"))
-        .agg(F.min("msg_offset").alias("msg_offset"))
+        .agg(F.min(F.struct("msg_offset", "topic_partition")).alias("first"))
+        .select("value_digest", "first.*")
     )
     return (
         firsts.writeStream.outputMode("update")
@@ -296,9 +355,18 @@ def _start_first_offsets(stream: DataFrame, log_path: str, checkpoint: str):
 
 
 def read_first_offsets(spark: SparkSession, log_path: str) -> DataFrame:
-    """``(value_digest, msg_offset)``: the smallest offset of each distinct value so far."""
+    """``(value_digest, msg_offset, topic_partition)``: the first position of each distinct value so far."""
     log = read_batch_log(spark, log_path, _FIRST_LOG)
-    return log.groupBy("value_digest").agg(F.min("msg_offset").alias("msg_offset"))
+    first = F.min(F.struct("msg_offset", "topic_partition")).alias("first")
+    return log.groupBy("value_digest").agg(first).select("value_digest", "first.*")
+
+
+def first_messages(spark: SparkSession, target: str) -> DataFrame:
+    """Landed messages at the first position of their value; offsets repeat in every partition of a topic."""
+    landed = spark.read.schema(_LANDED).parquet(f"{target}/landed")
+    firsts = read_first_offsets(spark, f"{target}/first_offsets")
+    same = [landed.msg_offset == firsts.msg_offset, landed.topic_partition.eqNullSafe(firsts.topic_partition)]
+    return landed.join(firsts, same, "left_semi")
 
 
 def stream_dedupe_messages(
@@ -316,15 +384,14 @@ def stream_dedupe_messages(
     target = _target(spark, target, "dedupe")
     log = source or table_log_source(tables_dir)
     landing = start_file_sink(
-        log.read(spark).select("msg_offset", "msg_timestamp", "msg_value"),
+        log.read(spark).select(*_LANDED.names),
         f"{target}/landed",
         f"{target}/checkpoints/landed",
     )
     firsts = _start_first_offsets(log.read(spark), f"{target}/first_offsets", f"{target}/checkpoints/first_offsets")
     await_stream(landing)
     await_stream(firsts)
-    landed = spark.read.schema(_LANDED).parquet(f"{target}/landed")
-    passed = read_first_offsets(spark, f"{target}/first_offsets").join(landed, "msg_offset")
+    passed = first_messages(spark, target)
     version = write_snapshot(passed.select("msg_offset", "msg_timestamp", "msg_value"), f"{target}/passed")
     return spark.read.parquet(version)
 
@@ -335,9 +402,7 @@ def read_article_upserts(spark: SparkSession, target: str) -> DataFrame:
     Each value counts at its first offset; per link the good value with the
     greatest such offset wins.
     """
-    landed = read_batch_log(spark, f"{target}/landed", _LANDED).select("msg_offset", "msg_value")
-    firsts = read_first_offsets(spark, f"{target}/first_offsets").join(landed, "msg_offset")
-    good = with_decoded(firsts).where(bad_message_reason().isNull())
+    good = with_decoded(first_messages(spark, target)).where(bad_message_reason().isNull())
     return latest_update_per_link(good)
 
 
@@ -346,8 +411,8 @@ def topic_to_store_ingest(
 ) -> DataFrame:
     """Decode the log, quarantine bad messages and upsert valid articles by link.
 
-    One stream lands every raw message and writes bad ones (null, corrupt, or
-    missing a field) with their reason to ``quarantine``; another keeps each
+    One stream lands every raw message, one writes bad ones (null, corrupt, or
+    missing a field) with their reason to ``quarantine``, and one keeps each
     value's first offset in Spark's state store. A redelivered value keeps its
     first offset, so it never overrides a newer version. The resolved article
     table (latest good value per link) is written as a new snapshot of
@@ -355,26 +420,17 @@ def topic_to_store_ingest(
     """
     target = _target(spark, target, "ingest")
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.select("msg_offset", "msg_timestamp", "msg_value"), f"{target}/landed", batch_id)
-            decoded = with_decoded(batch).withColumn("reason", bad_message_reason())
-            bad = decoded.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "msg_value")
-            write_batch(bad, f"{target}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
-
     log = source or table_log_source(tables_dir)
-    landing = (
-        log.read(spark)
-        .writeStream.foreachBatch(land)
-        .option("checkpointLocation", f"{target}/checkpoints/landed")
-        .trigger(availableNow=True)
-        .start()
+    landing = start_file_sink(
+        log.read(spark).select(*_LANDED.names), f"{target}/landed", f"{target}/checkpoints/landed"
+    )
+    bad = with_decoded(log.read(spark)).withColumn("reason", bad_message_reason()).where("reason is not null")
+    setting_aside = start_file_sink(
+        bad.select(*_QUARANTINED.names), f"{target}/quarantine", f"{target}/checkpoints/quarantine"
     )
     firsts = _start_first_offsets(log.read(spark), f"{target}/first_offsets", f"{target}/checkpoints/first_offsets")
     await_stream(landing)
+    await_stream(setting_aside)
     await_stream(firsts)
     version = write_snapshot(read_article_upserts(spark, target), f"{target}/articles")
     return spark.read.parquet(version).select(*ARTICLE_FIELDS, "msg_offset")
@@ -382,7 +438,7 @@ def topic_to_store_ingest(
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Bad messages set aside by :func:`topic_to_store_ingest`, with their reasons."""
-    return read_batch_log(spark, f"{target}/quarantine", _QUARANTINED).drop(BATCH_COL)
+    return spark.read.schema(_QUARANTINED).parquet(f"{target}/quarantine")
 
 
 _COUNT_LOG = T.StructType(
@@ -406,7 +462,8 @@ def stream_category_counts(
     """
     target = _target(spark, target, "category-counts")
     log_path = f"{target}/counts"
-    stream = (source or table_log_source(tables_dir)).read(spark)
+    log = source or table_log_source(tables_dir)
+    stream = log.read(spark)
     counted = (
         _decoded_usable_any_link(stream)
         .where(F.col("category").isNotNull())
@@ -455,15 +512,16 @@ def stream_console_preview(
     log_path = f"{target}/shown"
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        first = decode_messages(batch, keep=("msg_offset", "msg_timestamp")).orderBy("msg_offset").limit(num_rows)
-        first = first.persist()
+        first = batch.orderBy("msg_offset").limit(num_rows)
+        first = decode_messages(first, keep=("msg_offset", "msg_timestamp")).orderBy("msg_offset").persist()
         try:
             first.show(num_rows, truncate=False)
             write_batch(first, log_path, batch_id)
         finally:
             first.unpersist()
 
-    stream = (source or table_log_source(tables_dir)).read(spark)
+    log = source or table_log_source(tables_dir)
+    stream = log.read(spark)
     query = (
         stream.writeStream.foreachBatch(show)
         .option("checkpointLocation", f"{target}/checkpoint")

@@ -108,3 +108,11 @@ def test_any_number_of_centres(spark):
     points = spark.createDataFrame([([0.1, 0.0],), ([2_400.2, 1.0],), ([9_999.0, 0.0],)], "features array<double>")
     got = clustering.assign_to_centers(points, clustering.collect_centers(centers)).collect()
     assert [r.cluster_id for r in got] == [0, 4_800, 4_998]
+
+
+def test_models_agree_with_themselves_and_counts_add_up(spark, sf001):
+    same = analysis.cluster_model_agreement(spark, sf001, new_model="cluster_centers").collect()
+    assert same and all(r.old_cluster == r.new_cluster for r in same)
+    sizes = {r.cluster_id: r.n_docs for r in analysis.cluster_sizes_given_centers(spark, sf001).collect() if r.n_docs}
+    drift = analysis.cluster_model_agreement(spark, sf001).groupBy("old_cluster").agg(F.sum("n_docs").alias("n")).collect()
+    assert {r.old_cluster: r.n for r in drift} == sizes

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
-from presswork.plans import analysis, store, vectors
+import pytest
+
+from presswork.operators import links
+from presswork.plans import analysis, crawl, store, vectors
 
 
 def _plan(df) -> str:
@@ -34,3 +37,19 @@ def test_top_terms_limit_before_the_shuffle(spark, sf001):
 def test_small_vector_table_is_broadcast(spark, sf001):
     plan = _plan(vectors.embed_texts(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("job", [crawl.walk_archive, crawl.repeated_listing_links, crawl.extraction_failures])
+def test_page_bodies_are_never_shuffled(spark, sf001, job, monkeypatch):
+    plans = []
+    latest_parsed = links.latest_parsed
+    monkeypatch.setattr(links, "latest_parsed", lambda *a: plans.append(latest_parsed(*a)) or plans[-1])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans.append(job(spark, sf001))
+        for plan in plans:
+            tree = plan._jdf.queryExecution().executedPlan().toString()
+            below = [line for line in tree.splitlines() if "html#" in line]
+            assert all("Scan" in line or "Filter" in line or "Project" in line or "ArrowEvalPython" in line for line in below)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

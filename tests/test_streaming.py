@@ -166,3 +166,48 @@ def test_store_reads_the_same_from_json(spark, sf001, workdir):
     again = read_articles(spark, os.path.join(workdir, "json"), "asia", fmt="json")
     cols = ["_id", "link", "category", "title", "author", "date", "article"]
     assert _rows(again, cols) == _rows(store.read_articles(spark, sf001), cols)
+
+
+def test_topic_counts_equal_batch(spark, sf001, workdir):
+    from presswork.functions.dates import utc_day
+
+    out = _run_twice(jobs.stream_topic_counts, spark, sf001, workdir)
+    scored = jobs.score_topic_stream_with_centers(spark, sf001).join(read_message_log(spark, sf001), "msg_offset")
+    batch = scored.groupBy(utc_day(F.col("msg_timestamp")).alias("day"), "cluster_id").agg(F.count("*").alias("n_messages"))
+    cols = ["day", "cluster_id", "n_messages"]
+    assert _rows(out, cols) == _rows(batch, cols)
+
+
+def test_dedupe_tells_partitions_with_the_same_offsets_apart(spark, sf001, workdir):
+    rows = [(0, 0, "a"), (0, 1, "b"), (1, 0, "c"), (1, 1, "a"), (2, 1, "d")]
+    log = spark.createDataFrame(rows, "msg_offset long, topic_partition int, msg_value string")
+    log.selectExpr("*", "timestamp'2015-01-01' msg_timestamp", "string(null) msg_key").write.parquet(f"{workdir}/log")
+    source = LogSource(fmt="parquet", location=f"{workdir}/log")
+    out = jobs.stream_dedupe_messages(spark, sf001, target=f"{workdir}/out", source=source)
+    assert _rows(out, ["msg_offset", "msg_value"]) == [(0, "a"), (0, "b"), (1, "c"), (2, "d")]
+
+
+def test_publishing_to_a_topic_reads_nothing_back(spark, sf001, monkeypatch):
+    from presswork.plans import store
+    from presswork.sources import messages
+
+    sent = []
+    monkeypatch.setattr(messages, "publish", lambda frame, fmt, location, *a, **k: sent.append((fmt, location)))
+    out = store.publish_articles(spark, sf001, fmt="kafka", location="news")
+    assert sent == [("kafka", "news")] and out.columns == ["_id", "msg_key", "msg_value"]
+
+
+def test_ids_travel_as_binary_headers(spark):
+    from presswork.sources.messages import _kafka_frame
+
+    for kind in ("string", "bigint"):
+        frame = _kafka_frame(spark.sql(f"SELECT cast(7 AS {kind}) AS id, string(null) msg_key, '{{}}' msg_value"), "id")
+        assert bytes(frame.first().headers[0].value) == b"7"
+
+
+def test_article_table_finds_the_empty_category(spark, workdir):
+    from presswork.sources.articles import append_articles, read_article_table
+
+    rows = spark.createDataFrame([("a", ""), ("b", None), ("c", "asia")], "link string, category string")
+    append_articles(rows, f"{workdir}/t")
+    assert [r.link for r in read_article_table(spark, f"{workdir}/t", "").collect()] == ["a"]
