@@ -21,8 +21,8 @@ def n_asia(spark, sf001):
 
 
 def test_synonym_report_laws(spark, sf001, workdir):
-    trained = {r.word: r.vector for r in vectors.train_word_vectors_job(spark, sf001, target=workdir + "/v").collect()}
-    report = vectors.synonym_report(spark, sf001).collect()
+    report = vectors.synonym_report(spark, sf001, target=workdir + "/v").collect()
+    trained = {r.word: r.vector for r in spark.read.parquet(workdir + "/v").collect()}
     probes = {r.probe_id: r.word for r in spark.read.parquet(f"{sf001}/probe_words.parquet").collect()}
     by_probe = defaultdict(list)
     for r in report:
