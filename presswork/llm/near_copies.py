@@ -8,9 +8,11 @@ size band use the same number of blocks; those near the edge of a band take part
 in both. Pairs that meet in a block are first compared by parity bits, whose
 Hamming distance is a lower bound too, and those left by their exact shingles.
 
-A group of many near copies is never expanded into pairs: each block's members
-are compared with one pivot, linked documents become one component, and only
-members still outside the pivot's component are compared again.
+A group of many near copies is not expanded into pairs: each block's members are
+compared with one pivot, linked documents become one component, and only members
+of different components are compared again. Small blocks end pair by pair. What
+large blocks leave apart is dealt anew by its rarest shingles, where texts that
+only share a common passage do not meet, and is compared until no pair is open.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.llm.stored import stored
@@ -35,7 +37,7 @@ SINGLE = 48
 # one third, so that a pair agrees in none of them less than once in a billion.
 BLOCKS = 48
 PARITY_BITS = 2048
-# Blocks with at most so many members are finally compared pair by pair.
+# Blocks with at most so many members are compared pair by pair; larger ones take so many pivots at first.
 SMALL = 50
 # Comparisons with one pivot per block before that.
 ROUNDS = 3
@@ -129,6 +131,37 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
     return close.filter(100 * shared >= PERCENT * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
 
+def _placed(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of blocks with their component; a class without links is its own."""
+    return members.join(joined, F.col("class") == F.col("node"), "left").select(*members.columns, F.coalesce("component", "class").alias("component"))
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """Members of the blocks that hold more than one component, with the number of ``members`` there."""
+    blocks = placed.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.select("key", "class", "component").join(blocks.filter("low <> high").select("key", "members"), "key")
+
+
+def _across(placed: DataFrame, others: DataFrame) -> DataFrame:
+    """``(a, b)`` pairs of classes that share a block but no component."""
+    other = others.select("key", F.col("class").alias("b"), F.col("component").alias("other"))
+    return placed.withColumnRenamed("class", "a").join(other, "key").filter("component <> other").select("a", "b")
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """``(key, class)`` for the shingles in which each set must meet those similar to it.
+
+    Similar sets share at least PERCENT of the larger one. With all shingles in
+    one order, they then share one that comes before the last PERCENT, less one,
+    of either set. Rare shingles come first, those of a single set before all.
+    """
+    each = sets.select("class", F.size("own").alias("n"), F.explode("own").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("texts")).filter("texts > 1")
+    in_order = each.join(shared, "key").groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "key"))).alias("shared"))
+    first = F.greatest(F.lit(0), F.size("shared") + 1 - F.ceil(F.col("n") * PERCENT / 100)).cast("int")
+    return in_order.select("class", F.explode(F.slice("shared", F.lit(1), first)).alias("first")).select("first.key", "class")
+
+
 def link_near_copies(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row: the smallest id reachable over links, its own included.
 
@@ -150,23 +183,41 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     sets = stored(texts.mapInArrow(_sets, "class long, own array<long>").dropDuplicates(["class"]))
 
     links = None
-    placed = members.withColumn("component", F.col("class"))
-    for turn in range(ROUNDS + 1):
-        if turn < ROUNDS:
-            order = F.struct(F.xxhash64(F.lit(turn), "component"), F.xxhash64(F.lit(turn), "class"), "class", "component")
-            pivots = placed.groupBy("key").agg(F.min(order).alias("pivot"))
-            pairs = placed.join(pivots, "key").filter("component <> pivot.component").select(F.col("class").alias("a"), F.col("pivot.class").alias("b"))
-        else:
-            few = placed.filter(F.col("members") <= SMALL)
-            other = few.select("key", F.col("class").alias("b"), F.col("component").alias("other"))
-            pairs = few.withColumnRenamed("class", "a").join(other, "key").filter("a < b and component <> other").select("a", "b")
+
+    def link(pairs: DataFrame) -> DataFrame:
+        nonlocal links
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = stored(_similar(pairs, sketches, sets))
         links = found if links is None else links.union(found)
-        joined = components(links)
-        placed = stored(
-            members.join(joined, F.col("class") == F.col("node"), "left").select("key", "class", "members", F.coalesce("component", "class").alias("component"))
-        )
+        return components(links)
+
+    placed = members.withColumn("component", F.col("class"))
+    for turn in range(ROUNDS):
+        order = F.struct(F.xxhash64(F.lit(turn), "component"), F.xxhash64(F.lit(turn), "class"), "class", "component")
+        pivots = placed.groupBy("key").agg(F.min(order).alias("pivot"))
+        pairs = placed.join(pivots, "key").filter("component <> pivot.component").select(F.col("class").alias("a"), F.col("pivot.class").alias("b"))
+        joined = link(pairs)
+        placed = stored(_placed(members, joined))
+    few = placed.filter(F.col("members") <= SMALL)
+    joined = link(_across(few, few).filter("a < b"))
+
+    # Similar classes that are still apart agree in large blocks only.
+    left = _apart(_placed(members.filter(F.col("members") > SMALL), joined)).select("class").distinct()
+    waiting = stored(_rare_shingles(sets.join(left, "class", "left_semi")))
+    taken = SMALL
+    while True:
+        placed = stored(_apart(_placed(waiting, joined)))
+        if placed.isEmpty():
+            break
+        few, many = placed.filter(F.col("members") <= SMALL), placed.filter(F.col("members") > SMALL)
+        # Members of small components first: once they are done, the rest of a block is often one component.
+        sizes = placed.select("class", "component").distinct().groupBy("component").agg(F.count("*").alias("linked"))
+        order = Window.partitionBy("key").orderBy("linked", F.xxhash64("class"), "class")
+        pivots = stored(many.join(sizes, "component").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= taken))
+        joined = link(_across(few, few).filter("a < b").union(_across(many, pivots)))
+        # A pivot has met its whole block and need not be met again.
+        waiting = many.join(pivots, ["key", "class"], "left_anti").select("key", "class")
+        taken *= 2
     grouped = stored(rows.select("doc_id", "n_shingles", "class").join(joined.withColumnRenamed("node", "class"), "class", "left"))
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))
     smallest = grouped.groupBy(group.alias("group")).agg(F.min("doc_id").alias("component_id")).filter("group is not null")

@@ -51,6 +51,20 @@ def test_copies_with_more_and_more_changes(spark):
     assert got == by_brute_force([(i + 1, t) for i, t in enumerate(texts)])
 
 
+def test_large_groups_of_differing_copies_lose_no_link(spark):
+    draw = random.Random(1)
+    texts = []
+    for size, copies, most in ((300, 400, 12), (40, 150, 3)):
+        base = [f"w{draw.randrange(10**6)}" for _ in range(size)]
+        for _ in range(copies):
+            copy = list(base)
+            for i in draw.sample(range(size), draw.randint(most // 4 + 1, most)):
+                copy[i] = f"x{draw.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    got = sorted(map(tuple, link_near_copies(documents(spark, texts)).collect()))
+    assert got == by_brute_force([(i + 1, t) for i, t in enumerate(texts)])
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_whole_table(spark, data_root, folder):
     rows = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()
