@@ -4,8 +4,9 @@ Four strict formats (mail address, IP address, card number, phone number) are
 always found. Generators with high recall then propose further spans, and
 boosted trees judge them by their form and by what stands before them. The trees
 learn from the corpus itself: a proposal that overlaps a strict match is an
-example of personal data, any other an example of harmless text. Proposals are
-taken above the score that keeps almost all wrong ones out of a held-out part.
+example of personal data. The others are not labelled: many may be personal data
+too, so the trees only rank by likeness. Proposals are taken from the score on that
+keeps nearly all known ones of their kind in a held-out part.
 The fitted trees become one SQL condition, so that texts are read in place,
 without moving rows.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.words import read_table
@@ -38,8 +39,8 @@ PROPOSED = {
 # Documents with proposals that the trees are fitted on, at most; a third of them set the threshold.
 FIT_DOCUMENTS = 4000
 TREES, DEPTH = 10, 4
-# Wrong proposals accepted among the held-out ones, as a share of all accepted.
-WRONG = 0.01
+# Share of the known proposals among the held-out ones that must be accepted.
+KEPT = 0.95
 CONTEXT = 16
 SEED = 3
 
@@ -151,14 +152,23 @@ def fit_proposals(searched: DataFrame) -> str | None:
         f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}" for weight, tree in zip(model.treeWeights, model.trees)
     ]
     score = " + ".join(trees)
-    held_out = rows.filter("pmod(draw, 3) = 0").select(F.struct("*").alias("c")).select(F.expr(score).alias("score"), "c.known")
-    best, right, wrong = None, 0, 0
-    for row in held_out.groupBy("score").agg(F.count_if("known").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect():
-        right, wrong = right + row.right, wrong + row["all"] - row.right
-        if wrong <= WRONG * (right + wrong):
-            best = row.score
+    held_out = rows.filter("pmod(draw, 3) = 0").select(F.struct("*").alias("c")).select(F.expr(score).alias("score"), "c")
+    counts = held_out.filter("c.known").groupBy("c.kind", "score").count().orderBy(F.desc("score")).collect()
     rows.unpersist()
-    return None if best is None else f"{score} >= {best!r}D"
+    if not counts:
+        return None
+
+    def limit(of: list[Row]) -> float:
+        left = KEPT * sum(row["count"] for row in of)
+        for row in of:
+            left -= row["count"]
+            if left <= 0:
+                break
+        return row.score
+
+    # A kind without known proposals takes the limit of all kinds together.
+    kinds = "".join(f" when {kind} then {limit([row for row in counts if row.kind == kind])!r}D" for kind in sorted({row.kind for row in counts}))
+    return f"{score} >= case c.kind{kinds} else {limit(counts)!r}D end"
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

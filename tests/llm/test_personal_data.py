@@ -54,6 +54,13 @@ def test_numbers_without_country_code_are_learnt_from_those_with_one(spark):
     assert row.strict == [] and [(s.start, s.end) for s in row.added] == [(5, 19)]
 
 
+def test_numbers_are_found_where_most_lack_a_country_code(spark):
+    # Made-up numbers.
+    texts = [f"call {'' if i % 4 else '+1 '}(5{i % 10}1) 555-0{i:03d} now or see 12/{i % 28 + 1:02d}/2015 and 20.{i:03d}.11" for i in range(400)]
+    rows = find_personal_data(documents(spark, texts)).select("doc.doc_id", "added").collect()
+    assert {r.doc_id: [(s.start, s.end) for s in r.added] for r in rows} == {i + 1: [(5, 19)] if i % 4 else [] for i in range(400)}
+
+
 def test_redaction(spark):
     docs = documents(spark, ["é a@b.example, +1 (648) 555-1250!", "nothing here", ""])
     found = find_personal_data(docs).select(redact(F.col("text"), F.concat("strict", "added")).alias("text")).collect()
