@@ -20,6 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.llm.stored import stored
 from presswork.llm.words import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,8 +37,8 @@ PROPOSED = {
     "phone": r"\(?(?<![0-9])[0-9]{2,4}\)?[\x20./-][0-9]{2,4}(?:[\x20./-][0-9]{2,5})++",
     "card": r"(?<![0-9])[0-9]{9,}+",
 }
-# Documents with proposals that the trees are fitted on, at most; a third of them set the threshold.
-FIT_DOCUMENTS = 4000
+# Proposals of each class, known or not, that the trees are fitted on, at most; all other known ones set the threshold.
+FIT_PROPOSALS = 8000
 TREES, DEPTH = 10, 4
 # Share of the known proposals among the held-out ones that must be accepted.
 KEPT = 0.95
@@ -139,22 +140,24 @@ def _tree_sql(lines: Iterator[str]) -> str:
 
 def fit_proposals(searched: DataFrame) -> str | None:
     """A SQL condition on a proposal ``c`` that accepts it; None if the corpus has no examples of both sorts."""
-    some = searched.filter(F.size("proposed") > 0).limit(FIT_DOCUMENTS)
-    drawn = some.select(F.xxhash64(F.lit(SEED), "text").alias("draw"), F.explode("proposed").alias("c"))
-    rows = drawn.select("draw", "c.*").persist()
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).withColumn("label", F.col("known").cast("int"))
-    learnt = assembled.filter("pmod(draw, 3) > 0")
+    draw = F.xxhash64(F.lit(SEED), "doc").alias("draw")
+    rows = stored(searched.filter(F.size("proposed") > 0).select(draw, F.explode("proposed").alias("c")).select("draw", "c.*"))
+    # Drawn by hash from the whole table, whatever the order of its rows; a third is never fitted on.
+    drawn = [rows.filter(f"known = {known} and pmod(draw, 3) > 0").orderBy("draw", "start", "kind").limit(FIT_PROPOSALS) for known in ("true", "false")]
+    chosen = drawn[0].union(drawn[1]).persist()
+    learnt = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(chosen).withColumn("label", F.col("known").cast("int"))
     if learnt.select("label").distinct().count() < 2:
-        rows.unpersist()
+        chosen.unpersist()
         return None
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(learnt)
     trees = [
         f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}" for weight, tree in zip(model.treeWeights, model.trees)
     ]
     score = " + ".join(trees)
-    held_out = rows.filter("pmod(draw, 3) = 0").select(F.struct("*").alias("c")).select(F.expr(score).alias("score"), "c")
+    last = chosen.filter("known").agg(F.max("draw")).first()[0]
+    chosen.unpersist()
+    held_out = rows.filter(F.expr("pmod(draw, 3) = 0") | (F.col("draw") > last)).select(F.struct("*").alias("c")).select(F.expr(score).alias("score"), "c")
     counts = held_out.filter("c.known").groupBy("c.kind", "score").count().orderBy(F.desc("score")).collect()
-    rows.unpersist()
     if not counts:
         return None
 

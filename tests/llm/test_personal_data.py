@@ -61,6 +61,14 @@ def test_numbers_are_found_where_most_lack_a_country_code(spark):
     assert {r.doc_id: [(s.start, s.end) for s in r.added] for r in rows} == {i + 1: [(5, 19)] if i % 4 else [] for i in range(400)}
 
 
+def test_examples_come_from_the_whole_table(spark):
+    # Made-up numbers, all behind many texts without any.
+    texts = [f"seen 12/{i % 28 + 1:02d}/2015 and 20.{i % 900 + 100}.11" for i in range(4500)]
+    texts += [f"call +1 (5{i % 10}1) 555-0{i:03d} now" for i in range(300)] + ["call (501) 555-0123 now"]
+    rows = find_personal_data(documents(spark, texts).coalesce(1)).filter("size(added) > 0").select("doc.doc_id", "added").collect()
+    assert [(r.doc_id, [(s.start, s.end) for s in r.added]) for r in rows] == [(4801, [(5, 19)])]
+
+
 def test_redaction(spark):
     docs = documents(spark, ["é a@b.example, +1 (648) 555-1250!", "nothing here", ""])
     found = find_personal_data(docs).select(redact(F.col("text"), F.concat("strict", "added")).alias("text")).collect()
