@@ -104,9 +104,14 @@ def _located(text: Column, kind: str, pattern: str, strict: bool) -> Column:
 def _found(text: Column, patterns: dict[str, str], strict: bool) -> Column:
     """All matches, in order of kind and place; texts without ``@`` or digits are not searched for them."""
     none = F.array().cast(_SPAN)
-    may = {"email": F.contains(text, F.lit("@")), "phone": text.rlike(r"\+[0-9]" if strict else "[0-9]{2}")}
+    may = {
+        "email": F.contains(text, F.lit("@")),
+        "ip": text.rlike("[0-9][.]"),
+        "card": text.rlike("[0-9][ -]?[0-9]"),
+        "phone": text.rlike(r"\+[0-9]" if strict else "[0-9]{2}"),
+    }
     lists = [
-        F.when(may.get(kind, text.rlike("[0-9]{2}|[0-9][.]")), _located(text, kind, pattern, strict)).otherwise(none)
+        F.when(may[kind], _located(text, kind, pattern, strict)).otherwise(none)
         for kind, pattern in sorted(patterns.items(), key=lambda x: KINDS.index(x[0]))
     ]
     return F.concat(*lists)

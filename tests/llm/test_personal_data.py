@@ -38,6 +38,7 @@ ODD = [
     None, "", "x", "a@b.c+d@e.f @g.h i@j", "é🙂 a.b@c-d.example, z", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.4 1..2.3.4",
     "4111 1111 1111 1111 and 4111-1111-1111-1112", "+1 (648) 555-1250. +12 +1 () 2 +++49 30 1234567", "1" * 30_000, "a" * 50_000 + "@",
     "a@" * 2000 + "b.c", "+" + "1 " * 20_000, "99999999999999999999.1.1.1", "4111111111111111" * 2, "漢 +49 (30) 1234.5678-9",
+    " ".join("4111111111111111"), "-".join("4111111111111111"),
 ]
 
 
