@@ -28,7 +28,8 @@ RULES = {
     "repeated lines": "3 * n_dup_lines > size(split(text, '\\n'))",
     "capitals": r"2 * regexp_count(text, '\\p{Lu}') > regexp_count(text, '\\p{L}')",
     "shouting": "5 * regexp_count(text, '!!') > n_words",
-    "few different words": "size(array_distinct(words)) * 20 < n_words and n_words < 1000",
+    # New words get rarer as a text goes on, so the limit grows with the root of its length.
+    "few different words": "size(array_distinct(words)) < 1.5 * sqrt(n_words)",
 }
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -40,6 +41,13 @@ def test_order_changes_no_verdict(spark):
     assert order_rules(judge_documents(docs, {}), rules) == ["capitals", "never"]
 
 
+def test_few_different_words_are_rejected_at_any_length(spark):
+    draw = random.Random(2)
+    texts = [" ".join(f"word{draw.randrange(most)}" for _ in range(n)) for n in (999, 5000) for most in (40, 4000)]
+    got = judge_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.kept) for r in got] == [(False, False), (False, True)] * 2
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_whole_table(spark, data_root, folder):
     rows = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()
