@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import ahocorasick
@@ -24,12 +25,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.llm.remembered import Remembered
 from presswork.llm.words import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Text is cut into pieces by this pattern before any bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded pieces and pair verdicts that a worker remembers.
+# Encoded pieces, and as many pair verdicts, in a generation of a worker's memory.
 MEMORY = 1 << 18
 
 
@@ -53,8 +55,9 @@ class BytePairs:
             self.matcher.add_word(token.decode("latin-1"), rank)
         self.matcher.make_automaton()
         self.pieces = regex.compile(SPLIT).findall
-        self.compatible = lru_cache(MEMORY)(self._compatible)
-        self.encode_piece = lru_cache(MEMORY)(self._encode_piece)
+        self.id_texts = [str(rank) for rank in range(max(self.tokens) + 1)]
+        self.compatible = Remembered(self._compatible, MEMORY)
+        self.encoded = Remembered(self._encode_piece, MEMORY)
 
     def _last_merge(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts that merging by rank joins last to make this token; None for bytes and for tokens it never makes."""
@@ -75,12 +78,13 @@ class BytePairs:
             until = merged[side]
         return parts if len(until) == 1 else []
 
-    def _compatible(self, left: int, right: int) -> bool:
+    def _compatible(self, pair: tuple[int, int]) -> bool:
         """Whether merging the two tokens' bytes gives these tokens again.
 
         It does unless something at the border merges before either side is
         taken into its own token; of merges of equal rank, the leftmost is first.
         """
+        left, right = pair
         befores, afters = self._edge(self.tokens[left], 1), self._edge(self.tokens[right], 0)
         rank_of, never = self.ranks.get, len(self.ranks)
         for before, taken_left in befores:
@@ -103,7 +107,7 @@ class BytePairs:
         token = longest[0]
         while True:
             end = at + sizes[token]
-            if not given_up[end] and (not found or compatible(found[-1], token)):
+            if not given_up[end] and (not found or compatible[found[-1], token]):
                 found.append(token)
                 if end == last:
                     return tuple(found)
@@ -118,7 +122,7 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of the whole text; strings of special tokens are ordinary text."""
-        return list(chain.from_iterable(map(self.encode_piece, self.pieces(text))))
+        return list(chain.from_iterable(map(self.encoded.__getitem__, self.pieces(text))))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of token ids; none for a null."""
@@ -167,12 +171,28 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return docs.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
 
 
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """Encode each text and decode its ids again: ``n_tokens``, and SHA-256 digests of the ids, joined by commas, and of the bytes.
+
+    Both happen in one step, so that ids never leave the worker.
+    """
+
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        own = _loaded(vocabulary.value)
+        token, id_text, rows = own.tokens.__getitem__, own.id_texts.__getitem__, []
+        for text in texts:
+            ids = own.encode(text.as_py() or "")
+            written, decoded = ",".join(map(id_text, ids)), b"".join(map(token, ids))
+            rows.append((len(ids), sha256(written.encode()).hexdigest(), sha256(decoded).hexdigest()))
+        names = ("n_tokens", "ids_sha256", "decoded_sha256")
+        columns = zip(*rows) if rows else ([],) * 3
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))], names=names)
+
+    return digests.asNondeterministic()(text)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document of ``documents``: token count, and digests of ids and decoded bytes."""
-    vocabulary = share_vocabulary(spark)
-    return encode_documents(read_table(spark, tables_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", round_trip(F.col("text"), share_vocabulary(spark)).alias("made")).select("doc_id", "made.*")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import os
+import struct
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
+from presswork.llm.remembered import Remembered
 from presswork.llm.stored import stored
 from presswork.llm.words import read_table
 
@@ -35,9 +37,9 @@ VOCABULARY = "word_bpe_49k.json"
 END = 0
 # Pieces of one length that are numbered in one group.
 ROWS_PER_CELL = 50_000
-# Encoded words in a generation of a worker's memory, and the longest of them in characters.
-MEMORY = 1 << 17
-LONGEST = 64
+# Encoded words in a generation of a worker's memory, of about 200 bytes each.
+MEMORY = 1 << 19
+LATIN_END = "\u0250"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -45,36 +47,30 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 class WordEncoder:
     """Token ids as little-endian 32-bit numbers.
 
-    The vocabulary joins no tokens across white space, so that words can be
-    encoded one by one and remembered: those of late, in two generations.
+    The vocabulary joins no tokens across white space, so that words can be encoded one by one and remembered.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # Small Latin letters are already in the form, and in the one part, that other words must first be brought into.
+        self.plain = Tokenizer.from_str(vocabulary)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words = Remembered(self._encode_word, MEMORY)
 
-    def word(self, word: str) -> bytes:
-        ids = self.recent.get(word)
-        if ids is not None:
-            return ids
+    def _encode_word(self, word: str) -> bytes:
         # A full stop or comma after a letter or number is a token of its own, and capitals count as small.
         if word[-1:] in (".", ",") and word[-2:-1].isalnum():
-            return self.word(word[:-1]) + self.word(word[-1])
+            return self.words[word[:-1]] + self.words[word[-1]]
         if word.isascii() and (small := word.lower()) != word:
-            return self.word(small)
-        ids = self.older.get(word)
-        if ids is None:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= LONGEST:
-            if len(self.recent) >= MEMORY:
-                self.older, self.recent = self.recent, {}
-            self.recent[word] = ids
-        return ids
+            return self.words[small]
+        plain = word.isalpha() and word.islower() and max(word) < LATIN_END
+        ids = (self.plain if plain else self.tokenizer).encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.word, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:

@@ -54,7 +54,7 @@ def test_documents_round_trip(spark, reference, odd):
 
 def test_each_text_is_encoded_once(spark, odd):
     plan = byte_pairs.document_tokens(spark, odd)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ids(text") == 1
+    assert plan.count("digests(text") == 1 and plan.count("EvalPython") == 1
 
 
 def test_nulls_and_empty_table(spark):

@@ -103,7 +103,7 @@ def test_memory_of_words_changes_nothing(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as f:
         encoder = packing.WordEncoder(f.read())
     draw = random.Random(3)
-    text = " ".join(draw.choice(["Alpha", "alpha.", "beta,", "Gamma", "d.", "Été,", ".", ",", ""]) for _ in range(500))
+    text = " ".join(draw.choice(["Alpha", "alpha.", "beta,", "Gamma", "d.", "Été,", "ßtraßeñ", "été", "ÿŉǆ", "µm", "ªº", ".", ",", ""]) for _ in range(500))
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer().encode(text, add_special_tokens=False).ids
 
 
