@@ -25,7 +25,8 @@ def _kafka_frame(messages: DataFrame, id_col: str | None) -> DataFrame:
     return messages.select(*cols)
 
 
-def _text_frame(messages: DataFrame, id_col: str | None) -> DataFrame:
+def text_envelopes(messages: DataFrame, id_col: str | None) -> DataFrame:
+    """Messages in the columns that a text folder keeps of them."""
     cols = [F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
     if id_col:
         cols.append(F.col(id_col).cast("string").alias("id"))
@@ -48,7 +49,7 @@ def publish(
             writer = writer.option("includeHeaders", "true")
         writer.save()
     elif fmt == "text":
-        _text_frame(messages, id_col).write.mode("append").options(**options).json(location)
+        text_envelopes(messages, id_col).write.mode("append").options(**options).json(location)
     else:
         raise ValueError(f"unknown message sink format {fmt!r}; use 'kafka' or 'text'")
 
@@ -68,7 +69,7 @@ def publish_stream(
         frame = _kafka_frame(messages, id_col)
         writer = frame.writeStream.format("kafka").option("topic", location).options(**options)
     elif fmt == "text":
-        frame = _text_frame(messages, id_col)
+        frame = text_envelopes(messages, id_col)
         writer = frame.writeStream.format("json").option("path", location).options(**options)
     else:
         raise ValueError(f"unknown message sink format {fmt!r}; use 'kafka' or 'text'")

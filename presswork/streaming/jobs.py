@@ -10,6 +10,7 @@ losing or repeating rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import vector_to_array
@@ -172,22 +173,30 @@ def score_topic_stream(
     return spark.read.schema("msg_offset long, link string, prediction int").parquet(f"{target}/data")
 
 
-def _nearest_centers(spark: SparkSession, tables_dir: str, category: str, stream: DataFrame) -> DataFrame:
-    """Usable messages of ``stream`` with the ``cluster_id`` of their nearest saved centre, and its distance.
+def center_labeller(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY) -> Callable[[DataFrame], DataFrame]:
+    """A function that turns an ``article`` column into the ``cluster_id`` of its nearest saved centre, and the distance.
 
     Feature weights (document frequencies) come from the stored category
     corpus, fitted once in batch; the saved centres travel with the scoring
-    function, so each micro-batch is a narrow map.
+    function, so it is a narrow map on tables and streams alike.
     """
     stop_words = stop_word_list(read_stop_words(spark, tables_dir))
     corpus_docs = read_store(spark, tables_dir, category).select("article")
     feature_model = features.fit_features(corpus_docs, stop_words)
     centers = clustering.collect_centers(read_centers(spark, tables_dir))
+
+    def label(docs: DataFrame) -> DataFrame:
+        kept = [c for c in docs.columns if c != "article"]
+        featurized = feature_model.transform(docs).select(*kept, vector_to_array(F.col("features")).alias("features"))
+        return clustering.assign_to_centers(featurized, centers).drop("features")
+
+    return label
+
+
+def _nearest_centers(spark: SparkSession, tables_dir: str, category: str, stream: DataFrame) -> DataFrame:
+    """Usable messages of ``stream`` with the ``cluster_id`` of their nearest saved centre, and its distance."""
     docs = _decoded_usable(stream).select("msg_offset", "msg_timestamp", "link", "article")
-    featurized = feature_model.transform(docs).select(
-        "msg_offset", "msg_timestamp", "link", vector_to_array(F.col("features")).alias("features")
-    )
-    return clustering.assign_to_centers(featurized, centers).drop("features")
+    return center_labeller(spark, tables_dir, category)(docs)
 
 
 def score_topic_stream_with_centers(

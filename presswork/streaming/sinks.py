@@ -7,12 +7,14 @@ and readers of the folder see only committed files.
 Results that depend on earlier batches (de-duplication, upserts, running
 counts) go through ``foreachBatch`` into a *batch log*: a Parquet table
 partitioned by ``batch_id``. A micro-batch replayed after a failure carries
-the same id; if its folder already committed the replay writes nothing, so
+the same id; if its folder is already there the replay writes nothing, so
 every batch lands once and no file is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,21 +24,27 @@ from presswork.sources.tables import path_exists
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Write one micro-batch's rows as the folder ``batch_id=<id>`` of the log at ``path``.
 
-    A micro-batch whose folder already committed (Spark's job commit wrote
-    ``_SUCCESS``) was landed by an earlier attempt, so a replay writes
-    nothing; otherwise the rows are appended. Nothing is ever overwritten or
-    deleted.
+    The rows are written to a staging folder, which readers skip, and renamed
+    when they are complete. So the batch is there as a whole or not at all; if
+    it is, an earlier attempt landed it and a replay writes nothing.
     """
-    dest = f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}"
-    if path_exists(df.sparkSession, f"{dest}/_SUCCESS"):
+    spark, root = df.sparkSession, path.rstrip("/")
+    dest = f"{root}/{BATCH_COL}={int(batch_id)}"
+    if path_exists(spark, dest):
         return
-    writer = df.write.mode("append")
+    staged = f"{root}/_staged-{uuid.uuid4().hex}"
+    writer = df.write.format(fmt)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
-    writer.parquet(dest)
+    writer.save(staged)
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(staged)
+    file_system = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not file_system.rename(source, jvm.org.apache.hadoop.fs.Path(dest)):
+        raise OSError(f"could not move the finished batch to {dest}")
 
 
 def read_batch_log(
