@@ -103,6 +103,42 @@ def top_terms(counts: DataFrame, group_col: str, k: int = 10) -> DataFrame:
     )
 
 
+def trending_terms(articles: DataFrame, k: int = 10) -> DataFrame:
+    """Per ``month``, the ``k`` terms whose share of articles rose most over the month before.
+
+    ``articles`` has ``month`` (its first day) and ``terms``. Each article counts
+    once for a term, however often it repeats it. Only rises above 0 are ranked,
+    compared as exact fractions, ties by term in code-point order; a month that
+    follows one without articles has no rows. Returns ``(month, rank, term,
+    share, previous_share)``.
+    """
+    # The empty term, which is never ranked, stands for the article itself: its count is the month's number of articles.
+    terms = F.array_union(F.coalesce("terms", F.array().cast("array<string>")), F.array(F.lit("")))
+    counts = articles.select("month", F.explode(terms).alias("term")).groupBy("month", "term").agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("long")
+    both = F.array(
+        F.struct(F.col("month"), F.col("n").alias("n"), zero.alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), zero.alias("n"), F.col("n").alias("before")),
+    )
+    shifted = counts.select("term", F.inline(both)).groupBy("month", "term").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+    months = shifted.where("term = '' AND n > 0 AND before > 0").select(
+        "month", F.col("n").alias("articles"), F.col("before").alias("articles_before")
+    )
+    # All terms of a month share both denominators, so the numerator orders their rises.
+    rise = F.col("n").cast("decimal(19,0)") * F.col("articles_before").cast("decimal(19,0)") - F.col("before").cast(
+        "decimal(19,0)"
+    ) * F.col("articles").cast("decimal(19,0)")
+    rising = shifted.where("term <> ''").join(months, "month").withColumn("rise", rise).where("rise > 0")
+    order = Window.partitionBy("month").orderBy(F.col("rise").desc(), "term")
+    return (
+        rising.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+        .select(
+            "month", "rank", "term", (F.col("n") / F.col("articles")).alias("share"), (F.col("before") / F.col("articles_before")).alias("previous_share")
+        )
+    )
+
+
 def approx_distinct_terms(terms: DataFrame, group_col: str = "category", rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-empty terms per group (0 for none)."""
     t = F.explode_outer("terms").alias("term")

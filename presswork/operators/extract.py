@@ -79,14 +79,16 @@ def paragraph_texts(parsed: DataFrame) -> DataFrame:
     return parsed.select("page_id", F.col("p.paragraphs").alias("paragraphs"))
 
 
-def extract_articles(parsed: DataFrame, strict: bool = True) -> DataFrame:
+def extract_articles(parsed: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One six-field record per page that has all three meta tags.
 
     ``link`` is the URL as fetched and ``category`` its second-to-last path
     segment. With ``strict=False`` pages lacking a tag are kept with nulls.
+    ``keep`` names further columns of the pages.
     """
     records = parsed.select(
         "page_id",
+        *keep,
         F.col("url").alias("link"),
         url_category(F.col("url")).alias("category"),
         "p.title",

@@ -20,8 +20,11 @@ from presswork.config import (
     DEFAULT_SEED,
     work_root,
 )
+from presswork.functions.dates import publication_day
 from presswork.functions.text import corpus_text
 from presswork.operators import clustering, corpus, features
+from presswork.operators.articles import dedupe_store_by_link
+from presswork.plans.store import DEDUPE_STORE_BY_LINK_SQL, PUBLICATION_DAYS_SQL
 from presswork.sources import models
 from presswork.sources.tables import read_centers, read_stop_words, read_store, stop_word_list
 
@@ -274,6 +277,15 @@ def top_terms_per_category(spark: SparkSession, tables_dir: str, top: int = 10)
     return corpus.top_terms(corpus.term_counts(terms, ["category"]), "category", top)
 
 
+def trending_terms(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The terms of each publication month whose share of articles rose most over the month before."""
+    latest = dedupe_store_by_link(read_store(spark, tables_dir))
+    month = F.trunc(publication_day(F.col("date")), "month")
+    dated = latest.select(month.alias("month"), corpus_text(F.col("article")).alias("text")).where(F.col("month").isNotNull())
+    terms = corpus.remove_stop_words(corpus.tokenize(dated), _stop_words(spark, tables_dir))
+    return corpus.trending_terms(terms, top)
+
+
 def approx_distinct_terms_per_category(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct non-stop-word terms per stored category."""
     store = read_store(spark, tables_dir)
@@ -333,6 +345,24 @@ SELECT category, rank, term, n FROM (
 WHERE rank <= 10
 """
 
+TRENDING_TERMS_SQL = f"""
+WITH stop AS (SELECT list(word) AS words FROM stop_words),
+docs AS (SELECT s._id, CAST(date_trunc('month', d.day) AS DATE) AS month, {CLEAN_TEXT_SQL} AS t
+         FROM ({DEDUPE_STORE_BY_LINK_SQL}) s JOIN ({PUBLICATION_DAYS_SQL}) d ON s._id = d._id WHERE d.day IS NOT NULL),
+totals AS (SELECT month, count(*) AS n FROM docs GROUP BY month),
+terms AS (SELECT DISTINCT _id, month, unnest(list_filter({TOKENS_SQL}, lambda x: NOT list_contains(stop.words, lower(x)))) AS term
+          FROM docs, stop),
+counts AS (SELECT month, term, count(*) AS n FROM terms WHERE term <> '' GROUP BY month, term),
+rises AS (SELECT c.month, c.term, c.n, t.n AS articles, coalesce(p.n, 0) AS before, b.n AS articles_before
+          FROM counts c JOIN totals t ON t.month = c.month
+          JOIN totals b ON b.month + INTERVAL 1 MONTH = c.month
+          LEFT JOIN counts p ON p.month = b.month AND p.term = c.term)
+SELECT month, rank, term, n / articles AS share, before / articles_before AS previous_share FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY n * articles_before - before * articles DESC, term) AS INTEGER) AS rank
+  FROM rises WHERE n * articles_before > before * articles)
+WHERE rank <= 10
+"""
+
 WRITE_CORPUS_TEXT_SQL = f"SELECT '(' || _id || ',' || {CLEAN_TEXT_SQL} || ')' AS line FROM article_store WHERE category = 'asia'"
 
 

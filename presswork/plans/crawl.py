@@ -23,6 +23,7 @@ from presswork.functions.text import url_category
 from presswork.operators import extract, links, pages as page_ops
 from presswork.operators.articles import split_valid
 from presswork.operators.messages import encode_messages
+from presswork.operators.versions import version_history
 from presswork.schemas import ARTICLE_FIELDS
 from presswork.sources import articles as store_io
 from presswork.sources import messages as msg_io
@@ -141,6 +142,13 @@ def extraction_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extraction_failures(reached)
 
 
+def article_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each fetched article with the time it was valid, so that silent edits can be traced."""
+    fetched = extract.successful_fetches(read_pages(spark, tables_dir))
+    parsed = extract.parse_pages(fetched, keep=("page_id", "url", "fetched_at"))
+    return version_history(extract.extract_articles(parsed, keep=("fetched_at",)))
+
+
 def crawled_records(pages: DataFrame, seeds: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """``(records, unreached)``: one record per reached article URL with all three tags.
 

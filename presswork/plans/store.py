@@ -185,9 +185,7 @@ CATEGORY_ARTICLE_COUNTS_SQL = """
 SELECT category, count(*) AS n_rows, count(DISTINCT link) AS n_links FROM article_store GROUP BY category
 """
 
-ARTICLES_PER_PUBLICATION_DAY_SQL = """
-SELECT day, count(*) AS n_rows, count(DISTINCT link) AS n_links FROM (
-  SELECT link, CASE
+PUBLICATION_DAYS_SQL = """SELECT _id, link, CASE
     WHEN regexp_full_match(date, '(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{1,2}, [0-9]{4}')
       THEN CAST(try_strptime(date, '%B %d, %Y') AS DATE)
     WHEN regexp_full_match(date, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4}')
@@ -195,7 +193,10 @@ SELECT day, count(*) AS n_rows, count(DISTINCT link) AS n_links FROM (
     WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
       THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE)
   END AS day
-  FROM article_store)
+  FROM article_store"""
+
+ARTICLES_PER_PUBLICATION_DAY_SQL = f"""
+SELECT day, count(*) AS n_rows, count(DISTINCT link) AS n_links FROM ({PUBLICATION_DAYS_SQL})
 GROUP BY day
 """
 
