@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from presswork.plans import analysis, crawl, store, topic, vectors
+from presswork.streaming import feed
 from presswork.streaming import jobs as streams
 
 JOBS = {
@@ -37,6 +38,7 @@ JOBS = {
     "paragraph_texts": crawl.paragraph_texts,
     "extract_articles": crawl.extract_articles,
     "extraction_failures": crawl.extraction_failures,
+    "article_version_history": crawl.article_version_history,
     "crawl_archive_to_store": crawl.crawl_archive_to_store,
     "crawl_archive_to_topic": crawl.crawl_archive_to_topic,
     "incremental_crawl_append": crawl.incremental_crawl_append,
@@ -53,6 +55,7 @@ JOBS = {
     "publish_articles": store.publish_articles,
     "write_corpus_text": store.write_corpus_text,
     "merge_articles_by_link": store.merge_articles_by_link,
+    "copy_article_collection": store.copy_article_collection,
     "join_paragraphs": analysis.join_paragraphs,
     "normalize_text": analysis.normalize_text,
     "to_corpus": analysis.to_corpus,
@@ -70,10 +73,12 @@ JOBS = {
     "train_cluster_model_job": analysis.train_cluster_model_job,
     "cluster_category_sizes": analysis.cluster_category_sizes,
     "fit_kmeans": analysis.fit_kmeans,
+    "choose_topic_count": analysis.choose_topic_count,
     "load_model": analysis.load_model,
     "category_topic_sizes": analysis.category_topic_sizes,
     "corpus_vocabulary": analysis.corpus_vocabulary,
     "top_terms_per_category": analysis.top_terms_per_category,
+    "trending_terms": analysis.trending_terms,
     "approx_distinct_terms_per_category": analysis.approx_distinct_terms_per_category,
     "document_length_quantiles": analysis.document_length_quantiles,
     "decode_messages": topic.decode_messages,
@@ -90,6 +95,7 @@ JOBS = {
     "score_topic_stream_with_centers": streams.score_topic_stream_with_centers,
     "stream_topic_counts": streams.stream_topic_counts,
     "stream_pages_to_topic": streams.stream_pages_to_topic,
+    "live_article_feed": feed.live_article_feed,
     "stream_console_preview": streams.stream_console_preview,
     "similar_words": vectors.similar_words,
     "approx_similar_words": vectors.approx_similar_words,

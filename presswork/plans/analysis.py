@@ -8,6 +8,7 @@ matched exactly at the source.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from presswork.functions.dates import publication_day
 from presswork.functions.text import corpus_text
 from presswork.operators import clustering, corpus, features
 from presswork.operators.articles import dedupe_store_by_link
+from presswork.operators.topic_counts import measure_fits
 from presswork.plans.store import DEDUPE_STORE_BY_LINK_SQL, PUBLICATION_DAYS_SQL
 from presswork.sources import models
 from presswork.sources.tables import read_centers, read_stop_words, read_store, stop_word_list
@@ -234,6 +236,27 @@ def fit_kmeans(
     return table.join(sizes.withColumnRenamed("cluster_id", "cluster"), "cluster").select("cluster", "center", "n_docs")
 
 
+def choose_topic_count(
+    spark: SparkSession,
+    tables_dir: str,
+    category: str = DEFAULT_CATEGORY,
+    counts: Sequence[int] = range(2, 21),
+    num_features: int = DEFAULT_NUM_FEATURES,
+) -> DataFrame:
+    """Centres, cost and silhouette of one category's cluster model for each number of topics, to choose it by.
+
+    All fits share one table of features. Numbers above that of the distinct vectors are left out.
+    """
+    docs, model = _fitted(spark, tables_dir, category, num_features)
+    featurized = model.transform(docs).select("features").persist()
+    distinct = clustering.distinct_vectors_up_to(featurized, max(counts, default=0))
+    fits = {k: clustering.fit_centers(featurized, k) for k in counts if 1 < k <= distinct}
+    measured = measure_fits(featurized.select(vector_to_array("features").alias("features")), fits)
+    featurized.unpersist()
+    rows = [(k, fits[k].tolist(), cost, silhouette) for k, (cost, silhouette) in measured.items()]
+    return spark.createDataFrame(rows, "k int, centers array<array<double>>, cost double, silhouette double")
+
+
 def load_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Label every stored row of every category with the saved cluster model.
 

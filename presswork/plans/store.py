@@ -18,6 +18,7 @@ from presswork.plans.topic import TOPIC_TO_STORE_INGEST_SQL
 from presswork.schemas import ARTICLE_FIELDS
 from presswork.sources import articles as store_io
 from presswork.sources import messages as msg_io
+from presswork.sources.collections import Collection, copy_collection
 from presswork.sources.tables import read_message_log, read_store
 
 
@@ -104,6 +105,18 @@ def publish_articles(
     return msg_io.read_published(spark, location, id_col="_id") if fmt == "text" else messages
 
 
+def copy_article_collection(
+    spark: SparkSession, tables_dir: str, source: Collection | None = None, target: Collection | None = None
+) -> DataFrame:
+    """Copy the article collection into a document format, or back, and fail unless the copy is complete.
+
+    By default the stored articles go to new files of JSON documents.
+    """
+    source = source or Collection(table_path(tables_dir, "article_store"), "parquet")
+    target = target or Collection(new_work_dir(spark, "collection"), "json", name="articles")
+    return copy_collection(spark, source, target)
+
+
 def write_corpus_text(
     spark: SparkSession, tables_dir: str, location: str | None = None, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
