@@ -8,11 +8,13 @@ size band use the same number of blocks; those near the edge of a band take part
 in both. Pairs that meet in a block are first compared by parity bits, whose
 Hamming distance is a lower bound too, and those left by their exact shingles.
 
-A group of many near copies is not expanded into pairs: each block's members are
-compared with one pivot, linked documents become one component, and only members
-of different components are compared again. Small blocks end pair by pair. What
-large blocks leave apart is dealt anew by its rarest shingles, where texts that
-only share a common passage do not meet, and is compared until no pair is open.
+Texts that meet in blocks, directly or through others, form a group. Small groups
+are compared pair by pair. In a large one, each text is described by its
+differences from the group's centre, the shingles that more than half of its
+texts hold. Texts a and b then differ by |Da| + |Db| - 2 |Da & Db| shingles. So if
+they link without sharing a difference, both also link to the text with the most
+room for differences, and one comparison each finds that. Other links share rare
+differences, which make smaller groups, each of at most half the texts.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.stored import stored
@@ -37,10 +39,16 @@ SINGLE = 48
 # one third, so that a pair agrees in none of them less than once in a billion.
 BLOCKS = 48
 PARITY_BITS = 2048
-# Blocks with at most so many members are compared pair by pair; larger ones take so many pivots at first.
-SMALL = 50
-# Comparisons with one pivot per block before that.
-ROUNDS = 3
+# Groups of at most so many texts are compared pair by pair.
+SMALL = 32
+# Parts that a group is dealt into where its texts are joined with what belongs to all of them.
+PARTS = 16
+# A text that fills more than this fraction of the table, one in so many rows, is not shuffled to one place.
+FREQUENT = 1000
+# Texts whose shingles are held in memory at a time.
+AT_ONCE = 500
+# An overlap of p percent leaves (100 - p) / (100 + p) of both sizes together to differ.
+SAME, OTHER = 100 - PERCENT, 100 + PERCENT
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH = "doc_id long, n_shingles long, class long, keys array<long>, parity array<long>"
@@ -82,23 +90,34 @@ def block_keys(own: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else own
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _class(own: np.ndarray) -> int:
+    """One number for all texts with these shingles."""
+    return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), signed=True)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for start in range(0, batch.num_rows, AT_ONCE):
+            yield batch.slice(start, AT_ONCE)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             own = shingles(text.as_py())
             parity = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-            group = int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), signed=True)
-            rows.append((doc_id, len(own), group, block_keys(own).view(np.int64), np.packbits(parity.astype(bool)).view(np.int64)))
+            rows.append((doc_id, len(own), _class(own), block_keys(own).view(np.int64), np.packbits(parity.astype(bool)).view(np.int64)))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
         columns = zip(*rows) if rows else ([] for _ in kinds)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "n_shingles", "class", "keys", "parity"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = pa.array([shingles(t.as_py()).view(np.int64) for t in batch.column(1)], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["class", "own"])
+    for batch in _slices(batches):
+        own = [shingles(text.as_py()) for text in batch.column(0)]
+        columns = [pa.array(map(_class, own), pa.int64()), pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["class", "own"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -118,48 +137,74 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _overlap(a: str, b: str) -> Column:
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= PERCENT * (F.size(a) + F.size(b) - shared)
+
+
 def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """Of the ``(a, b)`` pairs of classes, those that overlap enough."""
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
     distance = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    # An overlap of p percent leaves (100 - p) / (100 + p) of both sizes together to differ.
-    close = pairs.filter((100 + PERCENT) * distance <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b")
+    close = pairs.filter(OTHER * distance <= SAME * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b")
     for side in ("a", "b"):
         close = close.join(sets.select(F.col("class").alias(side), F.col("own").alias(f"own_{side}")), side)
-    shared = F.size(F.array_intersect("own_a", "own_b"))
-    return close.filter(100 * shared >= PERCENT * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
-
+    return close.filter(_overlap("own_a", "own_b")).select("a", "b")
 
-def _placed(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """Members of blocks with their component; a class without links is its own."""
-    return members.join(joined, F.col("class") == F.col("node"), "left").select(*members.columns, F.coalesce("component", "class").alias("component"))
 
+def _beside(members: DataFrame, common: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """``members`` joined with what is common to all with the same ``on``, of which one may hold much of the table."""
+    part = F.pmod(F.xxhash64("class"), F.lit(PARTS)).cast("int")
+    copies = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return members.withColumn("part", part).join(copies, [*on, "part"], how).drop("part")
 
-def _apart(placed: DataFrame) -> DataFrame:
-    """Members of the blocks that hold more than one component, with the number of ``members`` there."""
-    blocks = placed.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.select("key", "class", "component").join(blocks.filter("low <> high").select("key", "members"), "key")
 
+def _apart(groups: DataFrame, joined: DataFrame | None) -> DataFrame:
+    """``(group, class)`` rows of groups that hold texts not joined yet, with each one's ``component`` and the number of ``members``.
 
-def _across(placed: DataFrame, others: DataFrame) -> DataFrame:
-    """``(a, b)`` pairs of classes that share a block but no component."""
-    other = others.select("key", F.col("class").alias("b"), F.col("component").alias("other"))
-    return placed.withColumnRenamed("class", "a").join(other, "key").filter("component <> other").select("a", "b")
+    Of groups with the same texts, one is left.
+    """
+    placed = groups.withColumn("component", F.col("class"))
+    if joined is not None:
+        placed = groups.join(joined, F.col("class") == F.col("node"), "left").select("group", "class", F.coalesce("component", "class").alias("component"))
+    texts = placed.groupBy("group").agg(
+        F.count("*").alias("members"), F.bit_xor("class").alias("all"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    open_groups = texts.filter("low <> high").groupBy("members", "all").agg(F.min("group").alias("group")).select("group", "members")
+    return _beside(placed, open_groups, ["group"])
 
 
-def _rare_shingles(sets: DataFrame) -> DataFrame:
-    """``(key, class)`` for the shingles in which each set must meet those similar to it.
+def _differences(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Texts of each group with their ``differences`` from its centre, and the ``hub``, the text with the most room for more.
 
-    Similar sets share at least PERCENT of the larger one. With all shingles in
-    one order, they then share one that comes before the last PERCENT, less one,
-    of either set. Rare shingles come first, those of a single set before all.
+    ``room`` and ``hub_room`` say how many shingles, in units of 1 / (2 * OTHER), could still differ.
     """
-    each = sets.select("class", F.size("own").alias("n"), F.explode("own").alias("key"))
-    shared = each.groupBy("key").agg(F.count("*").alias("texts")).filter("texts > 1")
-    in_order = each.join(shared, "key").groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "key"))).alias("shared"))
-    first = F.greatest(F.lit(0), F.size("shared") + 1 - F.ceil(F.col("n") * PERCENT / 100)).cast("int")
-    return in_order.select("class", F.explode(F.slice("shared", F.lit(1), first)).alias("first")).select("first.key", "class")
+    own = large.join(sets, "class")
+    majority = own.select("group", "members", F.explode("own").alias("shingle")).groupBy("group", "members", "shingle").count().filter("2 * count > members")
+    centres = majority.groupBy("group").agg(F.collect_list("shingle").alias("centre"))
+    described = _beside(own, centres, ["group"], "left").withColumn("centre", F.coalesce("centre", F.array().cast("array<long>")))
+    differences = F.concat(F.array_except("own", "centre"), F.array_except("centre", "own"))
+    described = described.select("group", "class", F.size("own").alias("n"), differences.alias("differences"))
+    described = stored(described.withColumn("room", SAME * F.col("n") - OTHER * F.size("differences")))
+    hubs = described.groupBy("group").agg(F.max(F.struct("room", "class")).alias("best")).select("group", F.col("best.class").alias("hub"), F.col("best.room").alias("hub_room"))
+    return _beside(described, hubs, ["group"])
+
+
+def _smaller_groups(described: DataFrame) -> DataFrame:
+    """``(group, class)`` of texts that share a difference from which a link may follow.
+
+    Linked texts that the hub has not joined share at least ``wanted``
+    differences. With all differences in one order, they then share one that
+    comes before the last ``wanted``, less one, of either text. Rare ones come
+    first, those of a single text before all.
+    """
+    wanted = F.greatest(F.lit(1), F.ceil(-(F.col("room") + F.col("hub_room")) / (2 * OTHER)))
+    each = described.select("group", "class", wanted.alias("wanted"), F.explode("differences").alias("shingle"))
+    shared = each.groupBy("group", "shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    in_order = _beside(each, shared, ["group", "shingle"]).groupBy("group", "class", "wanted").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+    first = F.greatest(F.lit(0), F.size("shared") + 1 - F.col("wanted")).cast("int")
+    return in_order.select("group", "class", F.explode(F.slice("shared", F.lit(1), first)).alias("first")).select(F.xxhash64("group", "first.shingle").alias("group"), "class")
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
@@ -171,58 +216,54 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     ``component_id``. An empty table gives no rows.
     """
     rows = stored(docs.select("doc_id", "text").mapInArrow(_sketches, _SKETCH))
-    filled = rows.filter("n_shingles > 0")
     # Equal sets are one class, which one of its documents stands for.
-    classes = filled.groupBy("class").agg(F.min("doc_id").alias("first"))
-    sketches = stored(filled.join(classes, "class").filter("doc_id = first").dropDuplicates(["class"]).drop("first"))
+    sketches = stored(
+        rows.filter("n_shingles > 0")
+        .groupBy("class")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_shingles", "keys", "parity")))
+    )
     keyed = sketches.select("class", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    members = stored(keyed.join(met, "key"))
-    wanted = sketches.join(members.select("class").distinct(), "class", "left_semi").select("doc_id", "class")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("class", "text")
-    sets = stored(texts.mapInArrow(_sets, "class long, own array<long>").dropDuplicates(["class"]))
-
-    links = None
-
-    def link(pairs: DataFrame) -> DataFrame:
-        nonlocal links
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = stored(_similar(pairs, sketches, sets))
-        links = found if links is None else links.union(found)
-        return components(links)
-
-    placed = members.withColumn("component", F.col("class"))
-    for turn in range(ROUNDS):
-        order = F.struct(F.xxhash64(F.lit(turn), "component"), F.xxhash64(F.lit(turn), "class"), "class", "component")
-        pivots = placed.groupBy("key").agg(F.min(order).alias("pivot"))
-        pairs = placed.join(pivots, "key").filter("component <> pivot.component").select(F.col("class").alias("a"), F.col("pivot.class").alias("b"))
-        joined = link(pairs)
-        placed = stored(_placed(members, joined))
-    few = placed.filter(F.col("members") <= SMALL)
-    joined = link(_across(few, few).filter("a < b"))
-
-    # Similar classes that are still apart agree in large blocks only.
-    left = _apart(_placed(members.filter(F.col("members") > SMALL), joined)).select("class").distinct()
-    waiting = stored(_rare_shingles(sets.join(left, "class", "left_semi")))
-    taken = SMALL
+    met = keyed.groupBy("key").agg(F.min("class").alias("least"), F.count("*").alias("members")).filter("members > 1")
+    meetings = _beside(keyed, met, ["key"]).filter("class <> least")
+    groups = components(meetings.select(F.col("class").alias("a"), F.col("least").alias("b"))).select(F.col("component").alias("group"), F.col("node").alias("class"))
+    wanted = sketches.join(groups, "class", "left_semi")
+    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
+    texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
+    # An id may occur with other texts too; their classes are left out again.
+    sets = stored(texts.mapInArrow(_sets, "class long, own array<long>").join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"]))
+
+    links = joined = None
     while True:
-        placed = stored(_apart(_placed(waiting, joined)))
-        if placed.isEmpty():
+        apart = stored(_apart(groups, joined))
+        if apart.isEmpty():
             break
-        few, many = placed.filter(F.col("members") <= SMALL), placed.filter(F.col("members") > SMALL)
-        # Members of small components first: once they are done, the rest of a block is often one component.
-        sizes = placed.select("class", "component").distinct().groupBy("component").agg(F.count("*").alias("linked"))
-        order = Window.partitionBy("key").orderBy("linked", F.xxhash64("class"), "class")
-        pivots = stored(many.join(sizes, "component").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= taken))
-        joined = link(_across(few, few).filter("a < b").union(_across(many, pivots)))
-        # A pivot has met its whole block and need not be met again.
-        waiting = many.join(pivots, ["key", "class"], "left_anti").select("key", "class")
-        taken *= 2
-    grouped = stored(rows.select("doc_id", "n_shingles", "class").join(joined.withColumnRenamed("node", "class"), "class", "left"))
-    group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))
-    smallest = grouped.groupBy(group.alias("group")).agg(F.min("doc_id").alias("component_id")).filter("group is not null")
-    return grouped.withColumn("group", group).join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        few, large = apart.filter(F.col("members") <= SMALL), apart.filter(F.col("members") > SMALL)
+        other = few.select("group", F.col("class").alias("b"), F.col("component").alias("other"))
+        pairs = few.withColumnRenamed("class", "a").join(other, "group").filter("a < b AND component <> other").select("a", "b").distinct()
+        described = stored(_differences(large, sets))
+        hubs = described.select("hub").distinct().join(sets.select(F.col("class").alias("hub"), F.col("own").alias("hub_own")), "hub")
+        to_hub = _beside(described.filter("class <> hub").select("class", "hub").join(sets, "class"), hubs, ["hub"])
+        found = stored(_similar(pairs, sketches, sets).union(to_hub.filter(_overlap("own", "hub_own")).select("class", "hub")))
+        links = found if links is None else links.union(found)
+        joined = components(links)
+        groups = stored(_smaller_groups(described))
+    classes = sketches.select("class", "doc_id", "copies")
+    if joined is None:
+        named = classes.withColumnRenamed("doc_id", "component_id")
+    else:
+        placed = stored(classes.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")))
+        smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        named = stored(_beside(placed, smallest, ["component"]).select("class", "copies", "component_id"))
+    # Fewer than FREQUENT texts can make up so much of the table.
+    frequent = F.broadcast(named.filter(F.col("copies") * FREQUENT > rows.count()))
+    result = ["doc_id", "n_shingles", "component_id"]
+    own = rows.select("doc_id", "n_shingles", "class")
+    filled = own.filter("n_shingles > 0")
+    return (
+        filled.join(frequent, "class")
+        .select(result)
+        .union(filled.join(frequent, "class", "left_anti").join(named, "class").select(result))
+        .union(own.filter("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from llm.rows import documents, words
 from pyspark.sql import functions as F
 
+from presswork.llm import near_copies
 from presswork.llm.near_copies import link_near_copies, near_copy_groups
 
 
@@ -65,6 +66,34 @@ def test_large_groups_of_differing_copies_lose_no_link(spark):
     assert got == by_brute_force([(i + 1, t) for i, t in enumerate(texts)])
 
 
+def test_pairs_compared_grow_with_a_partly_linked_group(spark, monkeypatch):
+    draw = random.Random(7)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(100)]
+    compared = []
+    similar = near_copies._similar
+    monkeypatch.setattr(near_copies, "_similar", lambda pairs, *tables: (compared.append(pairs.count()), similar(pairs, *tables))[1])
+    counts = []
+    for copies in (250, 500):
+        texts = []
+        for _ in range(copies):
+            copy = list(base)
+            for i in draw.sample(range(100), draw.randint(1, 5)):
+                copy[i] = f"x{draw.randrange(10**6)}"
+            texts.append(" ".join(copy))
+        compared.clear()
+        got = sorted(map(tuple, link_near_copies(documents(spark, texts)).collect()))
+        assert got == by_brute_force([(i + 1, t) for i, t in enumerate(texts)])
+        counts.append(sum(compared))
+    assert counts[1] <= 3 * max(counts[0], 200)  # all pairs would be 31,125 and 124,750
+
+
+def test_one_id_with_two_texts_keeps_both_links(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    texts = [one, two, one + " more", two + " more", one + " else"]
+    got = link_near_copies(documents(spark, texts, ids=[1, 1, 2, 3, None])).collect()
+    assert sorted((r.component_id, r.n_shingles) for r in got) == [(1, 56), (1, 56), (1, 57), (1, 57), (1, 57)]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_whole_table(spark, data_root, folder):
     rows = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()
