@@ -47,8 +47,9 @@ WINDOW = 24
 FRAGMENT = 5
 # A toxic fragment occurs in toxic documents in this share of cases, and is the first to explain so many of them.
 TOXIC_SHARE, EXPLAINED = 0.95, 2
-# Span scores that a worker remembers, texts whose spans it gathers, and spans it scores at a time.
-MEMORY = 500_000
+# Bytes, roughly, of the span scores that a worker remembers, of which each takes ENTRY beside its letters.
+MEMORY, ENTRY = 32 << 20, 120
+# Texts whose spans are gathered, and spans scored, at a time.
 TEXTS = 256
 BATCH = 4096
 
@@ -146,11 +147,12 @@ class SpanMachine:
 
     def __init__(self, weights: np.ndarray, intercept: float):
         self.weights, self.intercept = weights.astype(np.float32), float(intercept)
-        self.curve = np.zeros(2)
+        self.curve = np.array([1.0, 0.0])  # toxic beyond the boundary, until calibrated
         self.known: dict[str, float] = {}
+        self.held = 0
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"known": {}, "held": 0}
 
     def margins(self, strings: list[str]) -> np.ndarray:
         """Distance of each span to the toxic side of the machine's boundary; of long ones, the most in any window."""
@@ -169,9 +171,10 @@ class SpanMachine:
     def learn(self, texts: list[set[str]]) -> None:
         """Score the spans not met before, those of like length together."""
         new = {s for own in texts for s in own if s not in self.known}
-        if len(self.known) + len(new) > MEMORY:
-            self.known = {}
+        if self.held > MEMORY:
+            self.known, self.held = {}, 0
             new = set().union(*texts)
+        self.held += sum(map(len, new)) + ENTRY * len(new)
         ordered = sorted(new, key=len)
         for i in range(0, len(ordered), BATCH):
             part = ordered[i : i + BATCH]
@@ -240,11 +243,11 @@ def fit(sample: list[tuple[str, int]], toxic_share: float = 0.5) -> SpanMachine:
     """Fit on pairs of text and label, 1 for toxic.
 
     ``toxic_share`` is the share of toxic text among the documents to be scored,
-    which the sample need not reflect. Without examples of both classes every
-    score is one half.
+    which the sample need not reflect. Without examples of both classes nothing
+    is known to be toxic, and every score is the same, below THRESHOLD.
     """
     toxic, harmless = labelled_spans(sample[::2])
-    machine = SpanMachine(np.zeros(_LETTERS**3), 0.0)
+    machine = SpanMachine(np.zeros(_LETTERS**3), -1.0)
     if not toxic or not harmless:
         return machine
     draw = np.random.default_rng(SEED)

@@ -40,8 +40,9 @@ def test_long_texts_and_long_words_are_read_to_the_end():
     assert machine.scores(["x" * 200_000])[0] < 0.5
 
 
-def test_without_examples_every_score_is_one_half():
-    assert toxicity.fit([]).scores(["a", ""]).tolist() == [0.5, 0.5]
+def test_without_examples_all_texts_score_alike_and_none_is_toxic():
+    one, other = toxicity.fit([]).scores(["a", ""])
+    assert one == other < toxicity.THRESHOLD
     assert compression.fit([]).score("a") == compression.fit([("a", 1)]).score("") == 0.5
 
 
