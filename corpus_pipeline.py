@@ -15,17 +15,30 @@ from presswork.llm.stored import stored
 from presswork.llm.words import read_table
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it; Spark ignores case in names."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity machine, fitted on the labels, does not reject."""
     machine = toxicity.fit_on_labels(docs, read_table(spark, tables_dir, "labels"))
-    score = toxicity.toxicity_score(spark, F.col("text"), machine)
-    return docs.withColumn("_score", score).filter(F.col("_score") < toxicity.THRESHOLD).drop("_score")
+    score = unused_name(docs, "score")
+    return docs.withColumn(score, toxicity.toxicity_score(spark, F.col("text"), machine)).filter(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; documents without an id stay."""
-    kept = near_copies.link_near_copies(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").union(docs.filter("doc_id is null")).select(docs.columns)
+    """Of each group of near copies, the document with the smallest id; ids may be missing or repeated."""
+    number = unused_name(docs, "number")
+    numbered = stored(docs.withColumn(number, F.monotonically_increasing_id()))
+    linked = near_copies.link_near_copies(numbered.select(F.col(number).alias("doc_id"), "text"))
+    ids = numbered.select(F.col(number).alias("place"), F.col("doc_id").alias("id"))
+    smallest = F.min(F.struct(F.col("id").isNull(), "id", "place"))
+    kept = linked.join(ids, F.col("doc_id") == F.col("place")).groupBy("component_id").agg(smallest.alias("first"))
+    return numbered.join(kept.select(F.col("first.place").alias(number)), number, "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
