@@ -8,13 +8,13 @@ size band use the same number of blocks; those near the edge of a band take part
 in both. Pairs that meet in a block are first compared by parity bits, whose
 Hamming distance is a lower bound too, and those left by their exact shingles.
 
-Texts that meet in blocks, directly or through others, form a group. Small groups
-are compared pair by pair. In a large one, each text is described by its
-differences from the group's centre, the shingles that more than half of its
-texts hold. Texts a and b then differ by |Da| + |Db| - 2 |Da & Db| shingles. So if
-they link without sharing a difference, both also link to the text with the most
-room for differences, and one comparison each finds that. Other links share rare
-differences, which make smaller groups, each of at most half the texts.
+Small blocks are compared pair by pair. Large ones that share texts form a
+group, where each text is described by its differences from the group's centre,
+the shingles that more than half of its texts hold. Texts a and b then differ by
+|Da| + |Db| - 2 |Da & Db| shingles. So if they link without sharing a difference,
+both also link to the text with the most room for differences, and one
+comparison each finds that. Other links share rare differences, which make
+smaller groups, each of at most half the texts.
 """
 
 from __future__ import annotations
@@ -75,10 +75,13 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def block_keys(own: np.ndarray) -> np.ndarray:
-    """The XOR of each block together with its place, for the first blocks in an order drawn by hash."""
+    """The XOR of each block together with its place, for the first blocks in an order drawn by hash.
+
+    Of blocks with a single shingle, similar sets share at least PERCENT, and so one that comes before the last PERCENT, less one.
+    """
     keys = []
     if len(own) * 3 <= SINGLE * 4:
-        keys.append(_mix(own))
+        keys.append(_mix(own[: len(own) + 1 - -(-len(own) * PERCENT // 100)]))
     if len(own) > SINGLE:
         band = int(np.log2(len(own) / 1.5))
         for bits in (band, band - 1) if len(own) < 2 * 2**band else (band,):
@@ -142,15 +145,26 @@ def _overlap(a: str, b: str) -> Column:
     return 100 * shared >= PERCENT * (F.size(a) + F.size(b) - shared)
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of the ``(a, b)`` pairs of classes, those that overlap enough."""
+def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``(a, b)`` pairs of classes whose parity bits allow them to overlap enough."""
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
     distance = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    close = pairs.filter(OTHER * distance <= SAME * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b")
+    return pairs.filter(OTHER * distance <= SAME * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``(a, b)`` pairs of classes that overlap enough."""
     for side in ("a", "b"):
-        close = close.join(sets.select(F.col("class").alias(side), F.col("own").alias(f"own_{side}")), side)
-    return close.filter(_overlap("own_a", "own_b")).select("a", "b")
+        pairs = pairs.join(sets.select(F.col("class").alias(side), F.col("own").alias(f"own_{side}")), side)
+    return pairs.filter(_overlap("own_a", "own_b")).select("a", "b")
+
+
+def _pairs_within(groups: DataFrame) -> DataFrame:
+    """``(a, b)`` for the members of small groups that are in different components."""
+    few = groups.filter(F.col("members") <= SMALL)
+    other = few.select("group", F.col("class").alias("b"), F.col("component").alias("other"))
+    return few.withColumnRenamed("class", "a").join(other, "group").filter("a < b AND component <> other").select("a", "b").distinct()
 
 
 def _beside(members: DataFrame, common: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -216,44 +230,46 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     ``component_id``. An empty table gives no rows.
     """
     rows = stored(docs.select("doc_id", "text").mapInArrow(_sketches, _SKETCH))
+    filled = rows.filter("n_shingles > 0")
     # Equal sets are one class, which one of its documents stands for.
     sketches = stored(
-        rows.filter("n_shingles > 0")
-        .groupBy("class")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_shingles", "keys", "parity")))
+        filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_shingles", "parity")))
     )
-    keyed = sketches.select("class", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.min("class").alias("least"), F.count("*").alias("members")).filter("members > 1")
-    meetings = _beside(keyed, met, ["key"]).filter("class <> least")
-    groups = components(meetings.select(F.col("class").alias("a"), F.col("least").alias("b"))).select(F.col("component").alias("group"), F.col("node").alias("class"))
-    wanted = sketches.join(groups, "class", "left_semi")
+    keyed = filled.select("class", F.explode("keys").alias("group"))
+    met = keyed.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least <> most").select("group")
+    blocks = stored(_apart(stored(_beside(keyed, met, ["group"]).distinct()), None))
+    pairs = stored(_close(_pairs_within(blocks), sketches))
+    # Large blocks overlap, so those that share texts become one group.
+    many = blocks.filter(F.col("members") > SMALL)
+    least = many.groupBy("group").agg(F.min("class").alias("b"))
+    groups = components(_beside(many.select("group", "class"), least, ["group"]).filter("class <> b").select(F.col("class").alias("a"), "b"))
+    groups = groups.select(F.col("component").alias("group"), F.col("node").alias("class"))
+
+    compared = pairs.select("a").union(pairs.select("b")).union(groups.select("class")).distinct().withColumnRenamed("a", "class")
+    wanted = stored(sketches.select("class", "doc_id").join(compared, "class", "left_semi"))
     ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
     # An id may occur with other texts too; their classes are left out again.
     sets = stored(texts.mapInArrow(_sets, "class long, own array<long>").join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"]))
 
-    links = joined = None
+    links = stored(_similar(pairs, sets))
+    joined = components(links)
     while True:
         apart = stored(_apart(groups, joined))
         if apart.isEmpty():
             break
-        few, large = apart.filter(F.col("members") <= SMALL), apart.filter(F.col("members") > SMALL)
-        other = few.select("group", F.col("class").alias("b"), F.col("component").alias("other"))
-        pairs = few.withColumnRenamed("class", "a").join(other, "group").filter("a < b AND component <> other").select("a", "b").distinct()
-        described = stored(_differences(large, sets))
+        described = stored(_differences(apart.filter(F.col("members") > SMALL), sets))
         hubs = described.select("hub").distinct().join(sets.select(F.col("class").alias("hub"), F.col("own").alias("hub_own")), "hub")
         to_hub = _beside(described.filter("class <> hub").select("class", "hub").join(sets, "class"), hubs, ["hub"])
-        found = stored(_similar(pairs, sketches, sets).union(to_hub.filter(_overlap("own", "hub_own")).select("class", "hub")))
-        links = found if links is None else links.union(found)
+        pairs = _close(_pairs_within(apart), sketches)
+        found = stored(_similar(pairs, sets).union(to_hub.filter(_overlap("own", "hub_own")).select("class", "hub")))
+        links = links.union(found)
         joined = components(links)
         groups = stored(_smaller_groups(described))
     classes = sketches.select("class", "doc_id", "copies")
-    if joined is None:
-        named = classes.withColumnRenamed("doc_id", "component_id")
-    else:
-        placed = stored(classes.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")))
-        smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        named = stored(_beside(placed, smallest, ["component"]).select("class", "copies", "component_id"))
+    placed = stored(classes.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")))
+    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = stored(_beside(placed, smallest, ["component"]).select("class", "copies", "component_id"))
     # Fewer than FREQUENT texts can make up so much of the table.
     frequent = F.broadcast(named.filter(F.col("copies") * FREQUENT > rows.count()))
     result = ["doc_id", "n_shingles", "component_id"]
