@@ -190,17 +190,22 @@ def _apart(groups: DataFrame, joined: DataFrame | None) -> DataFrame:
 
 
 def _differences(large: DataFrame, sets: DataFrame) -> DataFrame:
-    """Texts of each group with their ``differences`` from its centre, and the ``hub``, the text with the most room for more.
+    """Texts of each group with their ``extra`` and ``missing`` shingles, compared with its centre, and the ``hub``.
 
-    ``room`` and ``hub_room`` say how many shingles, in units of 1 / (2 * OTHER), could still differ.
+    The hub is the text with the most ``room`` for further differences, in units
+    of 1 / (2 * OTHER) shingles. ``beyond`` is the least number of shingles outside
+    the centre that the text shares with any similar one.
     """
     own = large.join(sets, "class")
     majority = own.select("group", "members", F.explode("own").alias("shingle")).groupBy("group", "members", "shingle").count().filter("2 * count > members")
     centres = majority.groupBy("group").agg(F.collect_list("shingle").alias("centre"))
     described = _beside(own, centres, ["group"], "left").withColumn("centre", F.coalesce("centre", F.array().cast("array<long>")))
-    differences = F.concat(F.array_except("own", "centre"), F.array_except("centre", "own"))
-    described = described.select("group", "class", F.size("own").alias("n"), differences.alias("differences"))
-    described = stored(described.withColumn("room", SAME * F.col("n") - OTHER * F.size("differences")))
+    described = described.select(
+        "group", "class", F.size("own").alias("n"), F.array_except("own", "centre").alias("extra"), F.array_except("centre", "own").alias("missing")
+    )
+    room = SAME * F.col("n") - OTHER * (F.size("extra") + F.size("missing"))
+    beyond = F.ceil(F.col("n") * PERCENT / 100) - (F.col("n") - F.size("extra"))
+    described = stored(described.withColumns({"room": room, "beyond": beyond}))
     hubs = described.groupBy("group").agg(F.max(F.struct("room", "class")).alias("best")).select("group", F.col("best.class").alias("hub"), F.col("best.room").alias("hub_room"))
     return _beside(described, hubs, ["group"])
 
@@ -208,17 +213,34 @@ def _differences(large: DataFrame, sets: DataFrame) -> DataFrame:
 def _smaller_groups(described: DataFrame) -> DataFrame:
     """``(group, class)`` of texts that share a difference from which a link may follow.
 
-    Linked texts that the hub has not joined share at least ``wanted``
-    differences. With all differences in one order, they then share one that
-    comes before the last ``wanted``, less one, of either text. Rare ones come
-    first, those of a single text before all.
+    Of two linked texts that the hub has not joined, one may lie far from the
+    centre: it holds less than PERCENT of its shingles there, and the two share at
+    least ``beyond`` extra ones. Two texts near the centre share at least
+    ``wanted`` extra or missing ones. With all differences in one order, texts
+    that share so many also share one that comes before the last so many, less
+    one, of either. Rare ones come first, those of a single text before all.
     """
+    far = F.col("beyond") > 0
     wanted = F.greatest(F.lit(1), F.ceil(-(F.col("room") + F.col("hub_room")) / (2 * OTHER)))
-    each = described.select("group", "class", wanted.alias("wanted"), F.explode("differences").alias("shingle"))
-    shared = each.groupBy("group", "shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
-    in_order = _beside(each, shared, ["group", "shingle"]).groupBy("group", "class", "wanted").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
-    first = F.greatest(F.lit(0), F.size("shared") + 1 - F.col("wanted")).cast("int")
-    return in_order.select("group", "class", F.explode(F.slice("shared", F.lit(1), first)).alias("first")).select(F.xxhash64("group", "first.shingle").alias("group"), "class")
+    marked = F.concat(
+        F.transform("extra", lambda x: F.struct(x.alias("shingle"), F.lit(True).alias("extra"))),
+        F.when(far, F.array().cast("array<struct<shingle: long, extra: boolean>>")).otherwise(
+            F.transform("missing", lambda x: F.struct(x.alias("shingle"), F.lit(False).alias("extra")))
+        ),
+    )
+    least = F.when(far, F.col("beyond")).otherwise(wanted)
+    each = described.select("group", "class", far.alias("far"), least.alias("least"), F.inline(marked))
+    shared = each.groupBy("group", "shingle").agg(F.count("*").alias("texts"), F.max("far").alias("any_far")).filter("texts > 1")
+    in_order = (
+        _beside(each, shared, ["group", "shingle"])
+        .groupBy("group", "class", "far", "least")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle", "extra", "any_far"))).alias("shared"))
+    )
+    first = F.greatest(F.lit(0), F.size("shared") + 1 - F.col("least")).cast("int")
+    # A text near the centre may meet a far one in any extra shingle.
+    others = F.filter(F.slice("shared", first + 1, F.size("shared")), lambda x: ~F.col("far") & x["extra"] & x["any_far"])
+    chosen = F.concat(F.slice("shared", F.lit(1), first), others)
+    return in_order.select("group", "class", F.explode(chosen).alias("chosen")).select(F.xxhash64("group", "chosen.shingle").alias("group"), "class")
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
