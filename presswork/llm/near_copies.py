@@ -8,7 +8,9 @@ size band use the same number of blocks; those near the edge of a band take part
 in both. Pairs that meet in a block are first compared by parity bits, whose
 Hamming distance is a lower bound too, and those left by their exact shingles.
 
-Small blocks are compared pair by pair. Large ones that share texts form a
+Small blocks are compared pair by pair. Long texts that link agree in several
+blocks, so one that is in fewer large blocks than that only shares a passage with
+the others there, and is left out of these. Large blocks that share texts form a
 group, where each text is described by its differences from the group's centre,
 the shingles that more than half of its texts hold. Texts a and b then differ by
 |Da| + |Db| - 2 |Da & Db| shingles. So if they link without sharing a difference,
@@ -36,9 +38,14 @@ PERCENT = 75
 # Up to so many shingles, each is a block of its own; larger sets have 1.5 to 3 shingles in a block.
 SINGLE = 48
 # Blocks compared per document. At three quarters overlap, a block agrees with a chance of over
-# one third, so that a pair agrees in none of them less than once in a billion.
-BLOCKS = 48
+# one third, so that a pair agrees in fewer than AGREEING of them about once in ten billion.
+BLOCKS = 64
+AGREEING = 3
+# From so many shingles on, every band has that many blocks.
+LONG = 3 * BLOCKS
 PARITY_BITS = 2048
+# Longs of the parity bits folded together, which travel with the members of small groups.
+FOLDED = 4
 # Groups of at most so many texts are compared pair by pair.
 SMALL = 32
 # Parts that a group is dealt into where its texts are joined with what belongs to all of them.
@@ -51,7 +58,7 @@ AT_ONCE = 500
 SAME, OTHER = 100 - PERCENT, 100 + PERCENT
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SKETCH = "doc_id long, n_shingles long, class long, keys array<long>, parity array<long>"
+_SKETCH = "doc_id long, n_shingles long, class long, keys array<long>, parity array<long>, folded array<long>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -110,10 +117,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             own = shingles(text.as_py())
             parity = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-            rows.append((doc_id, len(own), _class(own), block_keys(own).view(np.int64), np.packbits(parity.astype(bool)).view(np.int64)))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            parity = np.packbits(parity.astype(bool)).view(np.int64)
+            folded = np.bitwise_xor.reduce(parity.reshape(-1, FOLDED))
+            rows.append((doc_id, len(own), _class(own), block_keys(own).view(np.int64), parity, folded))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3)
         columns = zip(*rows) if rows else ([] for _ in kinds)
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "n_shingles", "class", "keys", "parity"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "n_shingles", "class", "keys", "parity", "folded"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,11 +169,34 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.filter(_overlap("own_a", "own_b")).select("a", "b")
 
 
-def _pairs_within(groups: DataFrame) -> DataFrame:
-    """``(a, b)`` for the members of small groups that are in different components."""
-    few = groups.filter(F.col("members") <= SMALL)
-    other = few.select("group", F.col("class").alias("b"), F.col("component").alias("other"))
-    return few.withColumnRenamed("class", "a").join(other, "group").filter("a < b AND component <> other").select("a", "b").distinct()
+def _as_side(members: DataFrame, side: str) -> DataFrame:
+    """``members`` with their ``class`` named ``side``, and ``side`` added to the names of what else is compared."""
+    names = {"class": side} | {c: f"{c}_{side}" for c in ("component", "n_shingles", "folded")}
+    return members.withColumnsRenamed(names)
+
+
+def _may_overlap() -> Column:
+    """Whether the sizes and folded parity bits of ``a`` and ``b`` allow them to overlap enough."""
+    n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    distance = sum(F.bit_count(F.col("folded_a")[i].bitwiseXOR(F.col("folded_b")[i])) for i in range(FOLDED))
+    return (PERCENT * n_a <= 100 * n_b) & (PERCENT * n_b <= 100 * n_a) & (OTHER * distance <= SAME * (n_a + n_b))
+
+
+def _pairs_within(groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``(a, b)`` for the members of small groups that are in different components and may overlap enough."""
+    few = groups.filter(F.col("members") <= SMALL).select("group", "class", "component")
+    few = few.join(sketches.select("class", "n_shingles", "folded"), "class")
+    pairs = _as_side(few, "a").join(_as_side(few, "b"), "group").filter("a < b AND component_a <> component_b")
+    return pairs.filter(_may_overlap()).select("a", "b").distinct()
+
+
+def _pairs_with_hubs(described: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``(class, hub)`` for the members of large groups that may overlap enough with the group's hub."""
+    sizes = sketches.select("class", "n_shingles", "folded")
+    hubs = _as_side(described.select(F.col("hub").alias("class")).distinct().join(sizes, "class"), "b").withColumnRenamed("b", "hub")
+    members = described.filter("class <> hub").select("class", "hub").join(sizes, "class")
+    members = members.withColumnsRenamed({"n_shingles": "n_shingles_a", "folded": "folded_a"})
+    return _beside(members, hubs, ["hub"]).filter(_may_overlap()).select("class", "hub").distinct()
 
 
 def _beside(members: DataFrame, common: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -177,7 +209,7 @@ def _beside(members: DataFrame, common: DataFrame, on: list[str], how: str = "in
 def _apart(groups: DataFrame, joined: DataFrame | None) -> DataFrame:
     """``(group, class)`` rows of groups that hold texts not joined yet, with each one's ``component`` and the number of ``members``.
 
-    Of groups with the same texts, one is left.
+    Of groups with the same texts, one is left, and ``alike`` counts them.
     """
     placed = groups.withColumn("component", F.col("class"))
     if joined is not None:
@@ -185,7 +217,8 @@ def _apart(groups: DataFrame, joined: DataFrame | None) -> DataFrame:
     texts = placed.groupBy("group").agg(
         F.count("*").alias("members"), F.bit_xor("class").alias("all"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    open_groups = texts.filter("low <> high").groupBy("members", "all").agg(F.min("group").alias("group")).select("group", "members")
+    open_groups = texts.filter("low <> high").groupBy("members", "all").agg(F.min("group").alias("group"), F.count("*").alias("alike"))
+    open_groups = open_groups.select("group", "members", "alike")
     return _beside(placed, open_groups, ["group"])
 
 
@@ -255,14 +288,16 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     filled = rows.filter("n_shingles > 0")
     # Equal sets are one class, which one of its documents stands for.
     sketches = stored(
-        filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_shingles", "parity")))
+        filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_shingles", "parity", "folded")))
     )
     keyed = filled.select("class", F.explode("keys").alias("group"))
     met = keyed.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least <> most").select("group")
     blocks = stored(_apart(stored(_beside(keyed, met, ["group"]).distinct()), None))
-    pairs = stored(_close(_pairs_within(blocks), sketches))
-    # Large blocks overlap, so those that share texts become one group.
+    pairs = stored(_close(_pairs_within(blocks, sketches), sketches))
     many = blocks.filter(F.col("members") > SMALL)
+    agreeing = many.groupBy("class").agg(F.sum("alike").alias("agreeing")).join(sketches.select("class", "n_shingles"), "class")
+    many = many.join(agreeing.filter((F.col("n_shingles") < LONG) | (F.col("agreeing") >= AGREEING)).select("class"), "class")
+    # Large blocks overlap, so those that share texts become one group.
     least = many.groupBy("group").agg(F.min("class").alias("b"))
     groups = components(_beside(many.select("group", "class"), least, ["group"]).filter("class <> b").select(F.col("class").alias("a"), "b"))
     groups = groups.select(F.col("component").alias("group"), F.col("node").alias("class"))
@@ -281,9 +316,10 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         if apart.isEmpty():
             break
         described = stored(_differences(apart.filter(F.col("members") > SMALL), sets))
+        near_hub = _pairs_with_hubs(described, sketches)
         hubs = described.select("hub").distinct().join(sets.select(F.col("class").alias("hub"), F.col("own").alias("hub_own")), "hub")
-        to_hub = _beside(described.filter("class <> hub").select("class", "hub").join(sets, "class"), hubs, ["hub"])
-        pairs = _close(_pairs_within(apart), sketches)
+        to_hub = _beside(near_hub.join(sets, "class"), hubs, ["hub"])
+        pairs = _close(_pairs_within(apart, sketches), sketches)
         found = stored(_similar(pairs, sets).union(to_hub.filter(_overlap("own", "hub_own")).select("class", "hub")))
         links = links.union(found)
         joined = components(links)
