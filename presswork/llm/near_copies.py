@@ -154,18 +154,26 @@ def _overlap(a: str, b: str) -> Column:
     return 100 * shared >= PERCENT * (F.size(a) + F.size(b) - shared)
 
 
+def _named_in(table: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """Rows of ``table`` whose class is in that column of ``pairs``; where these are few, the others are not shuffled."""
+    return table.join(pairs.select(F.col(side).alias("class")).distinct(), "class", "left_semi")
+
+
 def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The ``(a, b)`` pairs of classes whose parity bits allow them to overlap enough."""
+    """The stored ``(a, b)`` pairs of classes whose parity bits allow them to overlap enough."""
+    given = pairs
     for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
+        named = _named_in(sketches.select("class", "n_shingles", "parity"), given, side)
+        pairs = pairs.join(named.withColumnsRenamed({"class": side, "n_shingles": f"n_{side}", "parity": f"parity_{side}"}), side)
     distance = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     return pairs.filter(OTHER * distance <= SAME * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``(a, b)`` pairs of classes that overlap enough."""
+    """The stored ``(a, b)`` pairs of classes that overlap enough."""
+    given = pairs
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("class").alias(side), F.col("own").alias(f"own_{side}")), side)
+        pairs = pairs.join(_named_in(sets, given, side).withColumnsRenamed({"class": side, "own": f"own_{side}"}), side)
     return pairs.filter(_overlap("own_a", "own_b")).select("a", "b")
 
 
@@ -293,7 +301,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     keyed = filled.select("class", F.explode("keys").alias("group"))
     met = keyed.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least <> most").select("group")
     blocks = stored(_apart(stored(_beside(keyed, met, ["group"]).distinct()), None))
-    pairs = stored(_close(_pairs_within(blocks, sketches), sketches))
+    pairs = stored(_close(stored(_pairs_within(blocks, sketches)), sketches))
     many = blocks.filter(F.col("members") > SMALL)
     agreeing = many.groupBy("class").agg(F.sum("alike").alias("agreeing")).join(sketches.select("class", "n_shingles"), "class")
     many = many.join(agreeing.filter((F.col("n_shingles") < LONG) | (F.col("agreeing") >= AGREEING)).select("class"), "class")
@@ -316,10 +324,10 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         if apart.isEmpty():
             break
         described = stored(_differences(apart.filter(F.col("members") > SMALL), sets))
-        near_hub = _pairs_with_hubs(described, sketches)
-        hubs = described.select("hub").distinct().join(sets.select(F.col("class").alias("hub"), F.col("own").alias("hub_own")), "hub")
+        near_hub = stored(_pairs_with_hubs(described, sketches))
+        hubs = _named_in(sets, near_hub, "hub").withColumnsRenamed({"class": "hub", "own": "hub_own"})
         to_hub = _beside(near_hub.join(sets, "class"), hubs, ["hub"])
-        pairs = _close(_pairs_within(apart, sketches), sketches)
+        pairs = stored(_close(stored(_pairs_within(apart, sketches)), sketches))
         found = stored(_similar(pairs, sets).union(to_hub.filter(_overlap("own", "hub_own")).select("class", "hub")))
         links = links.union(found)
         joined = components(links)
