@@ -132,6 +132,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["class", "own"])
 
 
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ``(group, class)`` rows sorted by both, those of groups with several classes.
+
+    The groups at either end of a batch may go on in another one and are kept.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        group, own = (batch.column(i).to_numpy() for i in range(2))
+        new = np.r_[True, (group[1:] != group[:-1]) | (own[1:] != own[:-1])]
+        group, own = group[new], own[new]
+        same = group[1:] == group[:-1]
+        kept = np.r_[False, same] | np.r_[same, False] | np.isin(group, group[[0, -1]])
+        yield pa.RecordBatch.from_arrays([pa.array(group[kept]), pa.array(own[kept])], names=["group", "class"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for all nodes of ``(a, b)`` links: the smallest node that each can reach."""
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
@@ -298,9 +314,9 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     sketches = stored(
         filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_shingles", "parity", "folded")))
     )
-    keyed = filled.select("class", F.explode("keys").alias("group"))
-    met = keyed.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least <> most").select("group")
-    blocks = stored(_apart(stored(_beside(keyed, met, ["group"]).distinct()), None))
+    # Most blocks belong to one text. Sorted by range, these are dropped after a single shuffle, and a block of very many texts is spread out.
+    keyed = filled.select(F.explode("keys").alias("group"), "class").repartitionByRange("group", "class").sortWithinPartitions("group", "class")
+    blocks = stored(_apart(stored(keyed.mapInArrow(_repeated, "group long, class long")).distinct(), None))
     pairs = stored(_close(stored(_pairs_within(blocks, sketches)), sketches))
     many = blocks.filter(F.col("members") > SMALL)
     agreeing = many.groupBy("class").agg(F.sum("alike").alias("agreeing")).join(sketches.select("class", "n_shingles"), "class")

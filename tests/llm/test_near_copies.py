@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from llm.rows import documents, words
 from pyspark.sql import functions as F
@@ -104,3 +105,14 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     got = link_near_copies(documents(spark, ["a b"] * 3 + ["c d"], ids=[4, 4, 2, None])).collect()
     assert sorted(map(tuple, got), key=str) == [(2, 1, 2), (4, 1, 2), (4, 1, 2), (None, 1, None)]
     assert link_near_copies(documents(spark, [])).count() == 0
+
+
+def test_blocks_of_one_text_are_dropped_and_shared_ones_kept_across_batches():
+    rows = [(1, 5), (2, 3), (2, 3), (3, 1), (3, 4), (3, 4), (4, 9), (5, 1), (5, 2), (6, 6), (7, 7)]
+    shared = {(3, 1), (3, 4), (5, 1), (5, 2)}
+    for size in range(1, len(rows) + 1):
+        parts = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=["group", "class"]) for part in parts]
+        kept = {tuple(row.values()) for batch in near_copies._repeated(iter(batches)) for row in batch.to_pylist()}
+        assert shared <= kept <= set(rows)
+    assert kept == shared | {(1, 5), (7, 7)}
