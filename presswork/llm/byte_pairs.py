@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
@@ -33,6 +34,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces, and as many pair verdicts, in a generation of a worker's memory.
 MEMORY = 1 << 18
+# Texts whose ids a worker holds at a time as Python numbers, which take many times the space of the text.
+AT_ONCE = 100
 
 
 class BytePairs:
@@ -124,6 +127,12 @@ class BytePairs:
         """Token ids of the whole text; strings of special tokens are ordinary text."""
         return list(chain.from_iterable(map(self.encoded.__getitem__, self.pieces(text))))
 
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Token ids of each text, ``AT_ONCE`` texts at a time; a null or empty text has none."""
+        for texts in batches:
+            for start in range(0, len(texts), AT_ONCE):
+                yield pa.array([self.encode(t.as_py() or "") for t in texts.slice(start, AT_ONCE)], pa.list_(pa.int32()))
+
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of token ids; none for a null."""
         tokens = pa.LargeListArray.from_arrays(lists.offsets.cast(pa.int64()), self.by_rank.take(lists.values))
@@ -148,9 +157,8 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     """Token ids of each text, as ``array<int>``; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        own = _loaded(vocabulary.value)
-        return pa.array((own.encode(t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _loaded(vocabulary.value).encode_batches(batches)
 
     # Declared non-deterministic so that the optimizer never copies the call: each text is encoded once.
     return ids.asNondeterministic()(text)

@@ -62,3 +62,11 @@ def test_nulls_and_empty_table(spark):
     rows = byte_pairs.encode_documents(documents(spark, [None, "", "a"], ids=[None, 2, 2]), vocabulary).collect()
     assert [len(r.ids) for r in rows] == [0, 0, 1]
     assert byte_pairs.encode_documents(documents(spark, []), vocabulary).count() == 0
+
+
+def test_ids_leave_a_worker_in_small_batches(lines, reference):
+    own, size = byte_pairs.BytePairs(lines), byte_pairs.AT_ONCE
+    texts = pa.array(["it's one", None] * size + ["two"])
+    made = list(own.encode_batches(iter([texts, texts[:0]])))
+    assert [len(batch) for batch in made] == [size, size, 1]
+    assert [ids for batch in made for ids in batch.to_pylist()] == [reference.encode_ordinary(t or "") for t in texts.to_pylist()]
