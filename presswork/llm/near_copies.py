@@ -8,24 +8,21 @@ size band use the same number of blocks; those near the edge of a band take part
 in both. Pairs that meet in a block are first compared by parity bits, whose
 Hamming distance is a lower bound too, and those left by their exact shingles.
 
-Small blocks are compared pair by pair. Long texts that link agree in several
-blocks, so one that is in fewer large blocks than that only shares a passage with
-the others there, and is left out of these. Large blocks that share texts form a
-group, where each text is described by its differences from the group's centre,
-the shingles that more than half of its texts hold. Texts a and b then differ by
-|Da| + |Db| - 2 |Da & Db| shingles. So if they link without sharing a difference,
-both also link to the text with the most room for differences, and one
-comparison each finds that. Other links share rare differences, which make
-smaller groups, each of at most half the texts.
+Small blocks are compared pair by pair. Of a large block, only texts that are not
+in one component yet are compared, by their parity bits and inside one worker. Of
+the pairs that these allow, just enough to connect the block go on to the exact
+comparison. What this leaves apart is compared once more in full, so that no link
+between components is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +34,15 @@ SHINGLE = 5
 PERCENT = 75
 # Up to so many shingles, each is a block of its own; larger sets have 1.5 to 3 shingles in a block.
 SINGLE = 48
-# Blocks compared per document. At three quarters overlap, a block agrees with a chance of over
-# one third, so that a pair agrees in fewer than AGREEING of them about once in ten billion.
+# Blocks compared per document. At three quarters overlap, a block agrees with a chance of over one third.
 BLOCKS = 64
-AGREEING = 3
-# From so many shingles on, every band has that many blocks.
-LONG = 3 * BLOCKS
 PARITY_BITS = 2048
 # Longs of the parity bits folded together, which travel with the members of small groups.
 FOLDED = 4
-# Groups of at most so many texts are compared pair by pair.
+# Blocks of at most so many texts are compared pair by pair.
 SMALL = 32
+# Larger blocks are dealt into parts of about so many texts, and any two parts meet in one worker.
+PART = 2048
 # Parts that a group is dealt into where its texts are joined with what belongs to all of them.
 PARTS = 16
 # A text that fills more than this fraction of the table, one in so many rows, is not shuffled to one place.
@@ -214,13 +209,50 @@ def _pairs_within(groups: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.filter(_may_overlap()).select("a", "b").distinct()
 
 
-def _pairs_with_hubs(described: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``(class, hub)`` for the members of large groups that may overlap enough with the group's hub."""
-    sizes = sketches.select("class", "n_shingles", "folded")
-    hubs = _as_side(described.select(F.col("hub").alias("class")).distinct().join(sizes, "class"), "b").withColumnRenamed("b", "hub")
-    members = described.filter("class <> hub").select("class", "hub").join(sizes, "class")
-    members = members.withColumnsRenamed({"n_shingles": "n_shingles_a", "folded": "folded_a"})
-    return _beside(members, hubs, ["hub"]).filter(_may_overlap()).select("class", "hub").distinct()
+def _pairs_allowed(every: bool) -> Callable[[tuple, pa.Table], pa.Table]:
+    """A function that finds pairs in two parts of a block, or in one, whose sizes and parity bits allow them to overlap enough.
+
+    It gives ``every`` such pair of different components, or as few as connect the
+    components that have one, those with the least distance first.
+    """
+
+    def pairs(key: tuple, texts: pa.Table) -> pa.Table:
+        across = key[1] != key[2]
+        texts = texts.sort_by("n_shingles")
+        own, sizes, part = (texts[c].to_numpy() for c in ("class", "n_shingles", "part"))
+        component = texts["component"].to_numpy().copy()
+        parity = pc.list_flatten(texts["parity"]).to_numpy().view(np.uint64).reshape(len(own), -1)
+        ends = np.searchsorted(sizes, sizes * 100 // PERCENT, side="right")
+        a, b = [own[:0]], [own[:0]]
+        for i, end in enumerate(ends):
+            apart = component[i + 1 : end] != component[i]
+            if across:
+                apart &= part[i + 1 : end] != part[i]
+            others = np.flatnonzero(apart) + i + 1
+            if not len(others):
+                continue
+            distance = np.bitwise_count(parity[others] ^ parity[i]).sum(axis=1, dtype=np.int64)
+            near = OTHER * distance <= SAME * (sizes[others] + sizes[i])
+            others, distance = others[near], distance[near]
+            if not every and len(others):
+                others = others[np.argsort(distance, kind="stable")]
+                met, first = np.unique(component[others], return_index=True)
+                others = others[first]
+                component[np.isin(component, met)] = component[i]
+            a.append(np.minimum(own[i], own[others]))
+            b.append(np.maximum(own[i], own[others]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return pairs
+
+
+def _pairs_in_large(blocks: DataFrame, sketches: DataFrame, every: bool) -> DataFrame:
+    """``(a, b)`` for texts of large blocks that are in different components and may overlap enough; see :func:`_pairs_allowed`."""
+    parts = F.ceil(F.col("members") / PART)
+    dealt = blocks.withColumn("part", F.pmod(F.xxhash64("class"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    met = dealt.select("group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "class", "component")
+    texts = met.join(sketches.select("class", "n_shingles", "parity"), "class")
+    return texts.groupBy("group", "low", "high").applyInArrow(_pairs_allowed(every), "a long, b long").distinct()
 
 
 def _beside(members: DataFrame, common: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -230,74 +262,29 @@ def _beside(members: DataFrame, common: DataFrame, on: list[str], how: str = "in
     return members.withColumn("part", part).join(copies, [*on, "part"], how).drop("part")
 
 
-def _apart(groups: DataFrame, joined: DataFrame | None) -> DataFrame:
-    """``(group, class)`` rows of groups that hold texts not joined yet, with each one's ``component`` and the number of ``members``.
+def _apart(blocks: DataFrame, joined: DataFrame | None) -> DataFrame:
+    """``(group, class)`` rows of blocks that hold texts not joined yet, with each one's ``component`` and the number of ``members``.
 
-    Of groups with the same texts, one is left, and ``alike`` counts them.
+    Of blocks with the same texts, one is left.
     """
-    placed = groups.withColumn("component", F.col("class"))
+    placed = blocks.withColumn("component", F.col("class"))
     if joined is not None:
-        placed = groups.join(joined, F.col("class") == F.col("node"), "left").select("group", "class", F.coalesce("component", "class").alias("component"))
+        placed = blocks.join(joined, F.col("class") == F.col("node"), "left").select("group", "class", F.coalesce("component", "class").alias("component"))
     texts = placed.groupBy("group").agg(
         F.count("*").alias("members"), F.bit_xor("class").alias("all"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    open_groups = texts.filter("low <> high").groupBy("members", "all").agg(F.min("group").alias("group"), F.count("*").alias("alike"))
-    open_groups = open_groups.select("group", "members", "alike")
-    return _beside(placed, open_groups, ["group"])
+    open_blocks = texts.filter("low <> high").groupBy("members", "all").agg(F.min("group").alias("group")).select("group", "members")
+    return _beside(placed, open_blocks, ["group"])
 
 
-def _differences(large: DataFrame, sets: DataFrame) -> DataFrame:
-    """Texts of each group with their ``extra`` and ``missing`` shingles, compared with its centre, and the ``hub``.
-
-    The hub is the text with the most ``room`` for further differences, in units
-    of 1 / (2 * OTHER) shingles. ``beyond`` is the least number of shingles outside
-    the centre that the text shares with any similar one.
-    """
-    own = large.join(sets, "class")
-    majority = own.select("group", "members", F.explode("own").alias("shingle")).groupBy("group", "members", "shingle").count().filter("2 * count > members")
-    centres = majority.groupBy("group").agg(F.collect_list("shingle").alias("centre"))
-    described = _beside(own, centres, ["group"], "left").withColumn("centre", F.coalesce("centre", F.array().cast("array<long>")))
-    described = described.select(
-        "group", "class", F.size("own").alias("n"), F.array_except("own", "centre").alias("extra"), F.array_except("centre", "own").alias("missing")
-    )
-    room = SAME * F.col("n") - OTHER * (F.size("extra") + F.size("missing"))
-    beyond = F.ceil(F.col("n") * PERCENT / 100) - (F.col("n") - F.size("extra"))
-    described = stored(described.withColumns({"room": room, "beyond": beyond}))
-    hubs = described.groupBy("group").agg(F.max(F.struct("room", "class")).alias("best")).select("group", F.col("best.class").alias("hub"), F.col("best.room").alias("hub_room"))
-    return _beside(described, hubs, ["group"])
-
-
-def _smaller_groups(described: DataFrame) -> DataFrame:
-    """``(group, class)`` of texts that share a difference from which a link may follow.
-
-    Of two linked texts that the hub has not joined, one may lie far from the
-    centre: it holds less than PERCENT of its shingles there, and the two share at
-    least ``beyond`` extra ones. Two texts near the centre share at least
-    ``wanted`` extra or missing ones. With all differences in one order, texts
-    that share so many also share one that comes before the last so many, less
-    one, of either. Rare ones come first, those of a single text before all.
-    """
-    far = F.col("beyond") > 0
-    wanted = F.greatest(F.lit(1), F.ceil(-(F.col("room") + F.col("hub_room")) / (2 * OTHER)))
-    marked = F.concat(
-        F.transform("extra", lambda x: F.struct(x.alias("shingle"), F.lit(True).alias("extra"))),
-        F.when(far, F.array().cast("array<struct<shingle: long, extra: boolean>>")).otherwise(
-            F.transform("missing", lambda x: F.struct(x.alias("shingle"), F.lit(False).alias("extra")))
-        ),
-    )
-    least = F.when(far, F.col("beyond")).otherwise(wanted)
-    each = described.select("group", "class", far.alias("far"), least.alias("least"), F.inline(marked))
-    shared = each.groupBy("group", "shingle").agg(F.count("*").alias("texts"), F.max("far").alias("any_far")).filter("texts > 1")
-    in_order = (
-        _beside(each, shared, ["group", "shingle"])
-        .groupBy("group", "class", "far", "least")
-        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle", "extra", "any_far"))).alias("shared"))
-    )
-    first = F.greatest(F.lit(0), F.size("shared") + 1 - F.col("least")).cast("int")
-    # A text near the centre may meet a far one in any extra shingle.
-    others = F.filter(F.slice("shared", first + 1, F.size("shared")), lambda x: ~F.col("far") & x["extra"] & x["any_far"])
-    chosen = F.concat(F.slice("shared", F.lit(1), first), others)
-    return in_order.select("group", "class", F.explode(chosen).alias("chosen")).select(F.xxhash64("group", "chosen.shingle").alias("group"), "class")
+def _shingle_sets(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(class, own)``: the shingles of the texts in the stored ``(a, b)`` pairs."""
+    compared = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    wanted = stored(sketches.select("class", "doc_id").join(compared, "class", "left_semi"))
+    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
+    texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
+    # An id may occur with other texts too; their classes are left out again.
+    return stored(texts.mapInArrow(_sets, "class long, own array<long>").join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"]))
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
@@ -318,36 +305,16 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     keyed = filled.select(F.explode("keys").alias("group"), "class").repartitionByRange("group", "class").sortWithinPartitions("group", "class")
     blocks = stored(_apart(stored(keyed.mapInArrow(_repeated, "group long, class long")).distinct(), None))
     pairs = stored(_close(stored(_pairs_within(blocks, sketches)), sketches))
-    many = blocks.filter(F.col("members") > SMALL)
-    agreeing = many.groupBy("class").agg(F.sum("alike").alias("agreeing")).join(sketches.select("class", "n_shingles"), "class")
-    many = many.join(agreeing.filter((F.col("n_shingles") < LONG) | (F.col("agreeing") >= AGREEING)).select("class"), "class")
-    # Large blocks overlap, so those that share texts become one group.
-    least = many.groupBy("group").agg(F.min("class").alias("b"))
-    groups = components(_beside(many.select("group", "class"), least, ["group"]).filter("class <> b").select(F.col("class").alias("a"), "b"))
-    groups = groups.select(F.col("component").alias("group"), F.col("node").alias("class"))
-
-    compared = pairs.select("a").union(pairs.select("b")).union(groups.select("class")).distinct().withColumnRenamed("a", "class")
-    wanted = stored(sketches.select("class", "doc_id").join(compared, "class", "left_semi"))
-    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
-    texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
-    # An id may occur with other texts too; their classes are left out again.
-    sets = stored(texts.mapInArrow(_sets, "class long, own array<long>").join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"]))
-
-    links = stored(_similar(pairs, sets))
+    links = stored(_similar(pairs, _shingle_sets(pairs, sketches, docs)))
     joined = components(links)
-    while True:
-        apart = stored(_apart(groups, joined))
-        if apart.isEmpty():
+    large = blocks.filter(F.col("members") > SMALL).select("group", "class")
+    # A pair that connects two components may fail the exact comparison where another one does not. Few are left for the last time.
+    for every in (False, False, True):
+        pairs = stored(_pairs_in_large(_apart(large, joined), sketches, every))
+        if pairs.isEmpty():
             break
-        described = stored(_differences(apart.filter(F.col("members") > SMALL), sets))
-        near_hub = stored(_pairs_with_hubs(described, sketches))
-        hubs = _named_in(sets, near_hub, "hub").withColumnsRenamed({"class": "hub", "own": "hub_own"})
-        to_hub = _beside(near_hub.join(sets, "class"), hubs, ["hub"])
-        pairs = stored(_close(stored(_pairs_within(apart, sketches)), sketches))
-        found = stored(_similar(pairs, sets).union(to_hub.filter(_overlap("own", "hub_own")).select("class", "hub")))
-        links = links.union(found)
+        links = links.union(stored(_similar(pairs, _shingle_sets(pairs, sketches, docs))))
         joined = components(links)
-        groups = stored(_smaller_groups(described))
     classes = sketches.select("class", "doc_id", "copies")
     placed = stored(classes.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -88,6 +88,30 @@ def test_pairs_compared_grow_with_a_partly_linked_group(spark, monkeypatch):
     assert counts[1] <= 3 * max(counts[0], 200)  # all pairs would be 31,125 and 124,750
 
 
+def test_a_large_group_hands_on_no_more_pairs_than_connect_it(spark, monkeypatch):
+    draw = random.Random(3)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(100)]
+    texts = []
+    for _ in range(240):
+        copy = list(base)
+        for i in draw.sample(range(100), draw.randint(2, 5)):
+            copy[i] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(near_copies, "PART", 50)  # the group is dealt into several parts
+    rows, stored = [], near_copies.stored
+
+    def counted(df):
+        table = stored(df)
+        if table.columns in (["a", "b"], ["group", "class"]):
+            rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_copies, "stored", counted)
+    got = sorted(map(tuple, link_near_copies(documents(spark, texts)).collect()))
+    assert got == by_brute_force([(i + 1, t) for i, t in enumerate(texts)])
+    assert max(rows[1:]) <= 15 * len(texts)  # the first are the blocks themselves; all pairs are 28,680
+
+
 def test_one_id_with_two_texts_keeps_both_links(spark):
     one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
     texts = [one, two, one + " more", two + " more", one + " else"]
