@@ -128,10 +128,16 @@ class BytePairs:
         return list(chain.from_iterable(map(self.encoded.__getitem__, self.pieces(text))))
 
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """Token ids of each text, ``AT_ONCE`` texts at a time; a null or empty text has none."""
+        """Token ids of each text, ``AT_ONCE`` texts at a time; a null or empty text has none.
+
+        What was remembered is dropped at the end, as workers live on and serve other steps.
+        """
         for texts in batches:
             for start in range(0, len(texts), AT_ONCE):
                 yield pa.array([self.encode(t.as_py() or "") for t in texts.slice(start, AT_ONCE)], pa.list_(pa.int32()))
+        self.encoded.forget()
+        self.compatible.forget()
+        pa.default_memory_pool().release_unused()
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of token ids; none for a null."""

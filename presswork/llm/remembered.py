@@ -19,6 +19,11 @@ class Remembered(dict):
         super().__init__()
         self.make, self.size, self.older = make, size, {}
 
+    def forget(self) -> None:
+        """Drop all results; they are made again when they are asked for."""
+        self.clear()
+        self.older = {}
+
     def __missing__(self, key: Hashable):
         value = self.older.get(key)
         if value is None:

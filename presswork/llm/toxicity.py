@@ -15,6 +15,7 @@ from __future__ import annotations
 import pickle
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -192,6 +193,13 @@ class SpanMachine:
     def scores(self, texts: list[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.curve[0] * self.margins_of_texts(texts) + self.curve[1], -30, 30)))
 
+    def score_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The score of each text; a null counts as empty. Known spans are dropped at the end, as workers live on and serve other steps."""
+        for texts in batches:
+            yield pa.array(self.scores([t or "" for t in texts.to_pylist()]), pa.float64())
+        self.known, self.held = {}, 0
+        pa.default_memory_pool().release_unused()
+
 
 def _fragments(span: str) -> set[str]:
     closed = f"^{span}$"
@@ -276,9 +284,8 @@ def toxicity_score(spark: SparkSession, text: Column, machine: SpanMachine) -> C
     shared = spark.sparkContext.broadcast(pickle.dumps(machine))
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        own = _loaded(shared.value)
-        return pa.array(own.scores([t or "" for t in texts.to_pylist()]), pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _loaded(shared.value).score_batches(batches)
 
     return score(text)
 

@@ -70,3 +70,10 @@ def test_ids_leave_a_worker_in_small_batches(lines, reference):
     made = list(own.encode_batches(iter([texts, texts[:0]])))
     assert [len(batch) for batch in made] == [size, size, 1]
     assert [ids for batch in made for ids in batch.to_pylist()] == [reference.encode_ordinary(t or "") for t in texts.to_pylist()]
+
+
+def test_a_worker_keeps_no_pieces_after_its_last_batch(lines):
+    own = byte_pairs.BytePairs(lines)
+    made = own.encode_batches(iter([pa.array([f"unusual{i}words" for i in range(50)])]))
+    assert next(made) and len(own.encoded) > 50
+    assert not list(made) and not own.encoded and not own.compatible and not own.encoded.older
