@@ -10,9 +10,9 @@ Hamming distance is a lower bound too, and those left by their exact shingles.
 
 Small blocks are compared pair by pair. Of a large block, only texts that are not
 in one component yet are compared, by their parity bits and inside one worker. Of
-the pairs that these allow, just enough to connect the block go on to the exact
-comparison. What this leaves apart is compared once more in full, so that no link
-between components is missed.
+the pairs that these allow, just enough to connect their texts go on to the exact
+comparison. Where one of these fails, the others that it stood for are compared
+too, so that no link between components is missed.
 """
 
 from __future__ import annotations
@@ -184,7 +184,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The stored ``(a, b)`` pairs of classes that overlap enough."""
     given = pairs
     for side in ("a", "b"):
-        pairs = pairs.join(_named_in(sets, given, side).withColumnsRenamed({"class": side, "own": f"own_{side}"}), side)
+        own = _named_in(sets, given, side).dropDuplicates(["class"])
+        pairs = pairs.join(own.withColumnsRenamed({"class": side, "own": f"own_{side}"}), side)
     return pairs.filter(_overlap("own_a", "own_b")).select("a", "b")
 
 
@@ -241,18 +242,26 @@ def _pairs_allowed(every: bool) -> Callable[[tuple, pa.Table], pa.Table]:
                 component[np.isin(component, met)] = component[i]
             a.append(np.minimum(own[i], own[others]))
             b.append(np.maximum(own[i], own[others]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pa.table({"group": np.full(len(a), key[0].as_py()), "a": a, "b": b})
 
     return pairs
 
 
-def _pairs_in_large(blocks: DataFrame, sketches: DataFrame, every: bool) -> DataFrame:
-    """``(a, b)`` for texts of large blocks that are in different components and may overlap enough; see :func:`_pairs_allowed`."""
+def _pairs_in_large(blocks: DataFrame, sketches: DataFrame, every: bool, across: bool = True) -> DataFrame:
+    """``(group, a, b)`` for texts of large blocks that are in different components and may overlap enough; see :func:`_pairs_allowed`.
+
+    Unless ``across``, texts meet only those of their own part, which differs from block to block.
+    """
     parts = F.ceil(F.col("members") / PART)
-    dealt = blocks.withColumn("part", F.pmod(F.xxhash64("class"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    dealt = blocks.withColumn("part", F.pmod(F.xxhash64("class", "group"), parts))
+    if across:
+        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    else:
+        dealt = dealt.withColumn("other", F.col("part"))
     met = dealt.select("group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "class", "component")
     texts = met.join(sketches.select("class", "n_shingles", "parity"), "class")
-    return texts.groupBy("group", "low", "high").applyInArrow(_pairs_allowed(every), "a long, b long").distinct()
+    return texts.groupBy("group", "low", "high").applyInArrow(_pairs_allowed(every), "group long, a long, b long")
 
 
 def _beside(members: DataFrame, common: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -278,13 +287,11 @@ def _apart(blocks: DataFrame, joined: DataFrame | None) -> DataFrame:
 
 
 def _shingle_sets(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(class, own)``: the shingles of the texts in the stored ``(a, b)`` pairs."""
+    """``(class, own)``: the shingles of the texts in the stored ``(a, b)`` pairs; some may repeat, or belong to other texts with the same ids."""
     compared = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    wanted = stored(sketches.select("class", "doc_id").join(compared, "class", "left_semi"))
-    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
+    ids = stored(sketches.join(compared, "class", "left_semi").select(F.col("doc_id").alias("wanted_id")).distinct())
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
-    # An id may occur with other texts too; their classes are left out again.
-    return stored(texts.mapInArrow(_sets, "class long, own array<long>").join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"]))
+    return stored(texts.mapInArrow(_sets, "class long, own array<long>"))
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
@@ -307,14 +314,25 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     pairs = stored(_close(stored(_pairs_within(blocks, sketches)), sketches))
     links = stored(_similar(pairs, _shingle_sets(pairs, sketches, docs)))
     joined = components(links)
-    large = blocks.filter(F.col("members") > SMALL).select("group", "class")
-    # A pair that connects two components may fail the exact comparison where another one does not. Few are left for the last time.
+    large = blocks.filter(F.col("members") > SMALL)
+    # Texts of very large blocks first meet in one part each, which joins most of those that are alike.
+    largest = large.filter(F.col("members") > PART).select("group", "class")
+    if not largest.isEmpty():
+        pairs = stored(_pairs_in_large(_apart(largest, joined), sketches, every=False, across=False).select("a", "b").distinct())
+        links = links.union(stored(_similar(pairs, _shingle_sets(pairs, sketches, docs))))
+        joined = components(links)
+    large = large.select("group", "class")
     for every in (False, False, True):
-        pairs = stored(_pairs_in_large(_apart(large, joined), sketches, every))
+        found = stored(_pairs_in_large(_apart(large, joined), sketches, every))
+        pairs = stored(found.select("a", "b").distinct())
         if pairs.isEmpty():
             break
-        links = links.union(stored(_similar(pairs, _shingle_sets(pairs, sketches, docs))))
+        similar = stored(_similar(pairs, _shingle_sets(pairs, sketches, docs)))
+        links = links.union(similar)
         joined = components(links)
+        # A pair that connects two components may fail where another one does not. Blocks without such pairs are done.
+        failed = stored(found.join(similar, ["a", "b"], "left_anti").select("group").distinct())
+        large = large.join(failed, "group", "left_semi")
     classes = sketches.select("class", "doc_id", "copies")
     placed = stored(classes.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

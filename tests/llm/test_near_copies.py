@@ -112,6 +112,28 @@ def test_a_large_group_hands_on_no_more_pairs_than_connect_it(spark, monkeypatch
     assert max(rows[1:]) <= 15 * len(texts)  # the first are the blocks themselves; all pairs are 28,680
 
 
+def test_parts_of_a_large_group_are_joined_before_all_of_them_meet(spark, monkeypatch):
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    texts = []
+    for _ in range(300):
+        copy = list(base)
+        copy[draw.randrange(200)] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(near_copies, "PART", 40)
+    met, pairs_in_large = [], near_copies._pairs_in_large
+
+    def counted(blocks, sketches, every, across=True):
+        met.append((across, blocks.count()))
+        return pairs_in_large(blocks, sketches, every, across)
+
+    monkeypatch.setattr(near_copies, "_pairs_in_large", counted)
+    got = sorted(map(tuple, link_near_copies(documents(spark, texts)).collect()))
+    assert got == by_brute_force([(i + 1, t) for i, t in enumerate(texts)])
+    assert met[0][0] is False and met[0][1] > 0
+    assert all(rows == 0 for across, rows in met if across)
+
+
 def test_one_id_with_two_texts_keeps_both_links(spark):
     one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
     texts = [one, two, one + " more", two + " more", one + " else"]
